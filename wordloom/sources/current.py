@@ -29,21 +29,25 @@ def current_rows(uploads: DataFrame) -> DataFrame:
     """Rows of each path's latest upload, an exactly repeated row once.
 
     ``uploads`` needs ``path``, ``loaded_at`` and ``line_offset``; other
-    columns are carried along. Rows equal in those three are copies, so the
-    dedupe keeps any one of them. The dedupe runs first and shuffles on the
-    full version key, which spreads a hot path over all tasks. The filter to
-    the latest version is then a semi join against a table with one row per
-    path: adaptive execution broadcasts it when its measured size is under the
-    broadcast threshold, and otherwise sort-merges it, splitting a skewed
-    path's partition.
+    columns are carried along and must be functions of those three (copies
+    are exact), so a plain ``distinct`` removes repeats. That dedupe hashes
+    whole rows, which spreads a hot path evenly over all tasks.
+
+    The deduped rows are then joined to the table of latest versions, which
+    has one row per path. Adaptive execution measures that table at run time
+    and broadcasts it when it is under the broadcast threshold; beyond that it
+    sort-merges on ``(path, loaded_at)`` and splits the partitions of a hot
+    path, since nothing after the join relies on that partitioning.
     """
-    deduped = uploads.dropDuplicates(list(VERSION_KEY))
+    columns = uploads.columns
+    deduped = uploads.distinct()
     latest = latest_versions(uploads)
-    return deduped.join(
+    joined = deduped.join(
         latest,
         (deduped["path"] == latest["path"]) & (deduped["loaded_at"] == latest["latest_loaded_at"]),
-        "left_semi",
+        "inner",
     )
+    return joined.select(*[deduped[c] for c in columns])
 
 
 def current_lines(uploads: DataFrame) -> DataFrame:
@@ -54,7 +58,8 @@ def current_lines(uploads: DataFrame) -> DataFrame:
 def distinct_log_lines(log: DataFrame) -> DataFrame:
     """One row per ``(path, line_offset)`` of a log table.
 
-    Redelivered rows are exact copies, so any one is kept. Callers should
-    select the columns they need first so the shuffle carries only those.
+    Redelivered rows are exact copies, so ``distinct`` over the selected
+    columns keeps one of each. Callers select the key and the values they
+    need first, so the shuffle carries only those.
     """
-    return log.dropDuplicates(list(LOG_LINE_KEY))
+    return log.distinct()
