@@ -47,3 +47,11 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table from a folder of tables."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def stream_location(tables_dir: str, name: str) -> str:
+    """A glob matching a table stored as one Parquet file or as a folder of them.
+
+    Spark's file stream source needs a folder or a glob, not a single file.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parquet*"
