@@ -21,11 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import (
-    ASCII_LETTER,
     ASCII_WORD,
     DIGIT_RUN,
     NOT_LETTER_OR_DIGIT,
-    UNICODE_LETTER,
     as_decimal,
     ascii_words,
     count_matches,
@@ -42,6 +40,18 @@ WORD_END = "(?![a-zA-Z])"
 DECIMAL = "decimal(38,0)"
 
 
+NOT_LETTER_RUN = r"\P{L}+"
+
+
+def _kept_length(line: Column, drop_runs: str) -> Column:
+    """Code points left after deleting the runs matching ``drop_runs``.
+
+    Deleting the gaps between letters makes one regex match per gap instead of
+    one per letter, which is the cheaper way to count the letters of a line.
+    """
+    return F.length(F.regexp_replace(line, drop_runs, "")).cast("long")
+
+
 def _digit_total(line: Column) -> Column:
     zero = F.lit(0).cast(DECIMAL)
     return F.aggregate(digit_runs(line), zero, lambda acc, d: (acc + as_decimal(d)).cast(DECIMAL))
@@ -63,7 +73,7 @@ MEASURES: dict[str, Callable[[Column], Column]] = {
     "nonempty_lines": lambda line: (F.length(line) > 0).cast("long"),
     "bytes": lambda line: F.octet_length(line).cast("long"),
     "words": lambda line: count_matches(line, ASCII_WORD),
-    "ascii_letters": lambda line: count_matches(line, ASCII_LETTER),
+    "ascii_letters": lambda line: _kept_length(line, "[^a-zA-Z]+"),
     "sentences": sentence_pieces,
     "worded_sentences": worded_sentence_pieces,
     "non_alnum": lambda line: count_matches(line, NOT_LETTER_OR_DIGIT),
@@ -73,8 +83,10 @@ MEASURES: dict[str, Callable[[Column], Column]] = {
     "two_vowel_words": lambda line: count_matches(
         line, WORD_START + CONSONANT + "*" + VOWEL + CONSONANT + "*" + VOWEL + "[a-zA-Z]*"
     ),
-    "vowel_letters": lambda line: count_matches(F.lower(line), "[aeiou]"),
-    "unicode_letters": lambda line: count_matches(F.lower(line), UNICODE_LETTER),
+    "vowel_letters": lambda line: (F.length(F.lower(line)) - F.length(F.translate(F.lower(line), "aeiou", ""))).cast(
+        "long"
+    ),
+    "unicode_letters": lambda line: _kept_length(F.lower(line), NOT_LETTER_RUN),
     "numbers": lambda line: count_matches(line, DIGIT_RUN),
     "number_total": _digit_total,
     "number_max": _digit_max,
