@@ -44,6 +44,11 @@ def test_vocabulary_laws(spark, folder):
     assert corpus.upper_case_lines(spark, folder).count() == corpus.line_count(spark, folder).first()[0]
 
 
+def test_sentence_histogram_sums_to_sentence_count(spark, folder):
+    pieces = total(corpus.sentence_length_histogram(spark, folder), "pieces")
+    assert pieces == corpus.sentence_count(spark, folder).first()[0]
+
+
 def test_keyed_validation_partitions_the_lines(spark, folder):
     current = keyed.current_readings(spark, folder).count()
     parsed = keyed.parse_reading_lines(spark, folder).count()

@@ -7,7 +7,7 @@ import pytest
 from conftest import assert_same_rows, duck_over, tables_dir
 from wordloom.jobs import corpus, corpus_sql, keyed, keyed_sql, logs, logs_sql
 
-ORDERED = {"alphabetical_word_sort", "anagram_groups", "top_frequent_words", "most_frequent_word"}
+ORDERED = {"inverted_index_postings", "alphabetical_word_sort", "anagram_groups", "top_frequent_words", "most_frequent_word"}
 
 CASES = {
     "word_count": (corpus.word_count, corpus_sql.WORD_COUNT),
@@ -52,6 +52,8 @@ CASES = {
     "top_words_per_file": (corpus.top_words_per_file, corpus_sql.TOP_WORDS_PER_FILE),
     "inverted_index": (corpus.inverted_index, corpus_sql.INVERTED_INDEX),
     "tf_idf_per_file": (corpus.tf_idf_per_file, corpus_sql.TF_IDF_PER_FILE),
+    "inverted_index_postings": (corpus.inverted_index_postings, corpus_sql.INVERTED_INDEX_POSTINGS),
+    "sentence_length_histogram": (corpus.sentence_length_histogram, corpus_sql.SENTENCE_LENGTH_HISTOGRAM),
     "alphabetical_word_sort": (corpus.alphabetical_word_sort, corpus_sql.ALPHABETICAL_WORD_SORT),
     "anagram_groups": (corpus.anagram_groups, corpus_sql.ANAGRAM_GROUPS),
     "anagram_sets": (corpus.anagram_sets, corpus_sql.ANAGRAM_SETS),

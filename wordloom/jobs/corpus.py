@@ -213,6 +213,14 @@ def inverted_index(spark, tables_dir):
     return perfile.inverted_index(lines(spark, tables_dir))
 
 
+def inverted_index_postings(spark, tables_dir):
+    return perfile.inverted_index_postings(lines(spark, tables_dir))
+
+
+def sentence_length_histogram(spark, tables_dir):
+    return stats.sentence_length_histogram(lines(spark, tables_dir))
+
+
 def tf_idf_per_file(spark, tables_dir):
     return perfile.tf_idf_per_file(lines(spark, tables_dir))
 

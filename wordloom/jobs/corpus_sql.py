@@ -248,3 +248,12 @@ APPROX_TOP_WORDS = _with(
     """SELECT word, CAST(count(*) AS DOUBLE) AS estimate FROM lower_words GROUP BY word
     HAVING count(*) >= 0.001 * (SELECT count(*) FROM lower_words)"""
 )
+
+INVERTED_INDEX_POSTINGS = _with(
+    "SELECT word, path, count(*) AS n FROM lower_words GROUP BY word, path ORDER BY word, path"
+)
+
+SENTENCE_LENGTH_HISTOGRAM = _with(
+    r"""SELECT CAST(len(regexp_extract_all(piece, '[a-zA-Z]+')) AS BIGINT) AS words, count(*) AS pieces
+    FROM pieces WHERE regexp_matches(piece, '[^\x00-\x20]') GROUP BY 1"""
+)

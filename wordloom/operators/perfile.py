@@ -122,3 +122,13 @@ def tf_idf_per_file(lines: DataFrame) -> DataFrame:
         (F.col("tf") * F.ln(n_docs / F.col("df"))).cast("double").alias("tf_idf"),
     )
 
+
+
+def inverted_index_postings(lines: DataFrame) -> DataFrame:
+    """One posting per lowercased word and path that holds it: ``(word, path, n)``.
+
+    Sorted by word, then path. Each row is bounded, however many files share a
+    word, and the range sort on both columns spreads a common word over tasks.
+    """
+    postings = path_word_counts(lines)
+    return postings.select("word", "path", F.col("tf").alias("n")).orderBy("word", "path")

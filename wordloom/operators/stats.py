@@ -264,6 +264,20 @@ def longest_word_per_line(lines: DataFrame) -> DataFrame:
     return _keyed_on(LONGEST_WORD_PER_LINE, lines)
 
 
+def sentence_length_histogram(lines: DataFrame) -> DataFrame:
+    """Non-blank sentence pieces per number of ASCII words in them: ``(words, pieces)``.
+
+    Pieces are those of :func:`sentence_count`, so the pieces sum to it; a piece
+    of only digits or symbols has 0 words.
+    """
+    pieces = lines.select(F.explode(F.split("line", "[.!?]", -1)).alias("piece")).where(
+        F.col("piece").rlike(r"[^\x00-\x20]")
+    )
+    return pieces.groupBy(count_matches("piece", ASCII_WORD).alias("words")).agg(
+        F.count(F.lit(1)).alias("pieces")
+    )
+
+
 def upper_case_lines(lines: DataFrame) -> DataFrame:
     """Each line uppercased with the full Unicode mapping (ß gives SS): ``(line)``."""
     return lines.select(F.upper("line").alias("line"))
