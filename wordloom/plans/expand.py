@@ -10,27 +10,43 @@ EXPAND_CHUNK = 4096
 
 
 def repeat_rows(counted: DataFrame, count_col: str, order_cols: list[str] | None = None,
-                chunk: int = EXPAND_CHUNK) -> DataFrame:
+                chunk: int = EXPAND_CHUNK, levels: int = 3) -> DataFrame:
     """Turn rows carrying a count back into that many copies of the row.
 
     Occurrence-level outputs (every occurrence of the shortest word, every word
     with its anagram signature) are produced from the aggregated vocabulary, so
-    only one row per distinct value crosses the network. A count is first cut
-    into chunks of at most ``chunk`` copies; when ``order_cols`` is given the
-    chunks are range-sorted on ``order_cols`` plus the chunk number, so one hot
-    value is spread over many tasks and the copies come out in global order.
-    No row ever holds an array longer than ``chunk``.
+    only one row per distinct value crosses the network before expansion.
+
+    A count ``n`` is cut into ``ceil(n / chunk)`` chunks of at most ``chunk``
+    copies. The range of chunk numbers is split ``levels`` times into at most
+    ``chunk`` pieces, so no row ever builds an array longer than ``chunk`` and a
+    count of up to ``chunk ** (levels + 1)`` copies is expanded. After the
+    first split the pieces are hash-spread over the shuffle partitions, so one
+    hot value is expanded by many tasks. With ``order_cols`` the chunks are
+    range-sorted on ``order_cols`` plus the chunk number, and the copies come
+    out in that global order.
     """
-    chunks = counted.select(
-        *[c for c in counted.columns if c != count_col],
-        F.col(count_col),
-        F.explode(F.sequence(F.lit(0), F.floor((F.col(count_col) - 1) / chunk).cast("int"))).alias("_chunk"),
+    keep = [c for c in counted.columns if c != count_col]
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = F.col(count_col).cast("long")
+    ranges = counted.select(
+        *keep, n.alias("_n"), F.lit(0).cast("long").alias("_lo"), F.ceil(n / chunk).cast("long").alias("_hi")
     )
+    for level in range(levels, 0, -1):
+        unit = chunk ** (level - 1)
+        pieces = F.sequence(F.lit(0).cast("long"), F.ceil((F.col("_hi") - F.col("_lo")) / unit).cast("long") - 1)
+        ranges = ranges.select(*keep, "_n", "_lo", "_hi", F.explode(pieces).alias("_j")).select(
+            *keep,
+            "_n",
+            (F.col("_lo") + F.col("_j") * unit).alias("_lo"),
+            F.least(F.col("_hi"), F.col("_lo") + (F.col("_j") + 1) * unit).alias("_hi"),
+        )
+        if level == levels:
+            ranges = ranges.repartition(tasks, *keep, "_lo")
     if order_cols:
-        chunks = chunks.orderBy(*order_cols, "_chunk")
-    size = F.least(F.lit(chunk).cast("long"), F.col(count_col) - F.col("_chunk").cast("long") * chunk)
-    keep = [c for c in counted.columns if c != count_col]
-    return chunks.select(*keep, F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_copy")).drop("_copy")
+        ranges = ranges.orderBy(*order_cols, "_lo")
+    size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_lo") * chunk).cast("int")
+    return ranges.select(*keep, F.explode(F.array_repeat(F.lit(0), size)).alias("_copy")).drop("_copy")
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
