@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.patterns import dotted_quads, email_domains, log_level
 from wordloom.operators import logs
-from wordloom.plans.expand import top_k_per_group
 from wordloom.sources.current import LOG_LINE_KEY, distinct_log_lines
 from wordloom.sources.tables import ACCESS_LOG_LINES, APP_LOG_LINES, read_table
 
@@ -48,15 +47,7 @@ def log_level_count_per_service(spark, tables_dir):
 
 def error_share_by_service_day(spark, tables_dir):
     """Share of ERROR and FATAL lines among leveled lines per service and event day."""
-    rows = _leveled_lines(spark, tables_dir, "service", "logged_at").where(F.col("logged_at").isNotNull())
-    return (
-        rows.groupBy("service", F.to_date("logged_at").alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("leveled"),
-            F.count(F.when(F.col("level").isin(*logs.ERROR_LEVELS), 1)).alias("errors"),
-        )
-        .withColumn("share", (F.col("errors") / F.col("leveled")).cast("double"))
-    )
+    return logs.error_share(_leveled_lines(spark, tables_dir, "service", "logged_at"))
 
 
 def _distinct_with_quads(spark, tables_dir, *keep: str) -> DataFrame:
@@ -78,19 +69,12 @@ def _daily_quads(spark, tables_dir) -> DataFrame:
 
 def top_client_ips_per_day(spark, tables_dir, k: int = 10):
     """The ``k`` most frequent dotted quads per event day."""
-    counted = _daily_quads(spark, tables_dir).groupBy("day", "ip").agg(F.count(F.lit(1)).alias("n"))
-    return top_k_per_group(counted, ["day"], [F.desc("n"), F.asc("ip")], k).select(
-        "day", "ip", "n", F.col("rank").cast("int")
-    )
+    return logs.top_ips(_daily_quads(spark, tables_dir), k)
 
 
 def approx_distinct_clients_per_day(spark, tables_dir):
     """Estimated distinct dotted quads per event day."""
-    return (
-        _daily_quads(spark, tables_dir)
-        .groupBy("day")
-        .agg(F.approx_count_distinct("ip", 0.01).cast("double").alias("estimate"))
-    )
+    return logs.distinct_ips_estimate(_daily_quads(spark, tables_dir))
 
 
 def email_domain_count_in_logs(spark, tables_dir):

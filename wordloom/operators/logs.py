@@ -36,11 +36,12 @@ def log_level_count_per_service(lines: DataFrame) -> DataFrame:
     return leveled(lines, "service").groupBy("service", "level").agg(_n())
 
 
-def error_share_by_service_day(lines: DataFrame) -> DataFrame:
-    """Share of ERROR and FATAL among leveled lines per service and event day."""
-    rows = leveled(lines.where(F.col("logged_at").isNotNull()), "service", "logged_at")
+def error_share(leveled_rows: DataFrame) -> DataFrame:
+    """Per service and event day of ``(service, logged_at, level)`` rows: leveled lines,
+    ERROR and FATAL lines, and their share."""
     return (
-        rows.groupBy("service", F.to_date("logged_at").alias("day"))
+        leveled_rows.where(F.col("logged_at").isNotNull())
+        .groupBy("service", F.to_date("logged_at").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("leveled"),
             F.count(F.when(F.col("level").isin(*ERROR_LEVELS), 1)).alias("errors"),
@@ -49,6 +50,11 @@ def error_share_by_service_day(lines: DataFrame) -> DataFrame:
     )
 
 
+def error_share_by_service_day(lines: DataFrame) -> DataFrame:
+    """Share of ERROR and FATAL among leveled lines per service and event day."""
+    return error_share(leveled(lines, "service", "logged_at"))
+
+
 def ip_address_count(lines: DataFrame) -> DataFrame:
     """Occurrences of every dotted quad in the lines: ``(ip, n)``."""
     return lines.select(F.explode(dotted_quads("line")).alias("ip")).groupBy("ip").agg(_n())
@@ -61,17 +67,27 @@ def daily_ips(lines: DataFrame) -> DataFrame:
     )
 
 
-def top_client_ips_per_day(lines: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent dotted quads per event day, ties by ip."""
-    counted = daily_ips(lines).groupBy("day", "ip").agg(_n())
+def top_ips(day_ip_rows: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent addresses per day of ``(day, ip)`` rows, ties by ip."""
+    counted = day_ip_rows.groupBy("day", "ip").agg(_n())
     return top_k_per_group(counted, ["day"], [F.desc("n"), F.asc("ip")], k).select(
         "day", "ip", "n", F.col("rank").cast("int")
     )
 
 
+def distinct_ips_estimate(day_ip_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct addresses per day of ``(day, ip)`` rows."""
+    return day_ip_rows.groupBy("day").agg(F.approx_count_distinct("ip", rsd).cast("double").alias("estimate"))
+
+
+def top_client_ips_per_day(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent dotted quads per event day, ties by ip."""
+    return top_ips(daily_ips(lines), k)
+
+
 def approx_distinct_clients_per_day(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct dotted quads per event day."""
-    return daily_ips(lines).groupBy("day").agg(F.approx_count_distinct("ip", rsd).cast("double").alias("estimate"))
+    return distinct_ips_estimate(daily_ips(lines), rsd)
 
 
 def email_domain_count(lines: DataFrame) -> DataFrame:
