@@ -252,6 +252,14 @@ def test_key_value_parsing(spark):
     }
 
 
+def test_key_value_options(spark):
+    texts = ["a,1,2", "b,3", "c,x"]
+    assert_same_rows(rows(keyed.parse_key_value(lines_df(spark, texts), extra_fields=True)), [("a", 1), ("b", 3)])
+    with pytest.raises(Exception):
+        keyed.parse_key_value(lines_df(spark, texts), on_error="fail").collect()
+    assert rows(keyed.parse_key_value(lines_df(spark, ["a,1", "b,2,3"]), on_error="fail")) == [("a", 1)]
+
+
 def test_stop_words_are_the_classic_nineteen():
     assert len(STOP_WORDS) == 19 and "the" in STOP_WORDS and "not" not in STOP_WORDS
 

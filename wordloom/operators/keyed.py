@@ -30,15 +30,23 @@ def _fields(line: Column) -> Column:
     return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
 
 
-def with_parse(lines: DataFrame, line: str = "line") -> DataFrame:
+def with_parse(lines: DataFrame, line: str = "line", extra_fields: bool = False,
+               on_error: str = "drop") -> DataFrame:
     """Add ``_key``, ``_value`` and ``_reason`` columns parsed from ``line``.
 
     ``_reason`` is NULL for a valid line, else ``field_count`` or ``bad_value``.
+    With ``extra_fields`` a line of two or more fields is kept and its first
+    two are used. With ``on_error="fail"`` a two-field line whose value is not
+    a 64-bit integer fails the job instead of being set aside.
     """
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
     fields = _fields(F.col(line))
-    two = F.size(fields) == 2
+    two = (F.size(fields) >= 2) if extra_fields else (F.size(fields) == 2)
     raw_value = jtrim(F.get(fields, 1))
     value = F.when(raw_value.rlike(INTEGER), raw_value.try_cast("long"))
+    if on_error == "fail":
+        value = F.when(two, F.coalesce(value, F.raise_error(F.concat(F.lit("not an integer: "), F.col(line)))))
     reason = F.when(~two, F.lit(FIELD_COUNT)).when(value.isNull(), F.lit(BAD_VALUE))
     return lines.select(
         "*",
@@ -49,9 +57,9 @@ def with_parse(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def parse_key_value(lines: DataFrame, key: str = "key", value: str = "value",
-                    keep: Iterable[str] = ()) -> DataFrame:
+                    keep: Iterable[str] = (), extra_fields: bool = False, on_error: str = "drop") -> DataFrame:
     """Valid lines as typed ``(keep..., key, value)`` rows; others are left out."""
-    parsed = with_parse(lines)
+    parsed = with_parse(lines, extra_fields=extra_fields, on_error=on_error)
     return parsed.where(F.col("_reason").isNull()).select(
         *keep, F.col("_key").alias(key), F.col("_value").alias(value)
     )
