@@ -266,12 +266,13 @@ def approx_distinct_word_count(spark, tables_dir):
 def corpus_summary(spark, tables_dir):
     """One row: files, lines, words, distinct words, sentences, average word length.
 
-    Line-level totals come from per-line measures; the distinct-word count is a
-    scalar subquery over the same current lines.
+    Line-level totals come from per-line measures of the current lines; the
+    distinct-word count is a scalar subquery over the same lines, which reuses
+    their dedupe shuffle, so the text is scanned and shuffled once.
     """
-    names = ("lines", "words", "ascii_letters", "sentences")
-    m = measured(spark, tables_dir, names)
-    distinct_words = stats.distinct_word_count(lines(spark, tables_dir)).scalar()
+    current = lines(spark, tables_dir)
+    m = measure(current, ("lines", "words", "ascii_letters", "sentences"), keep=("path",))
+    distinct_words = stats.distinct_word_count(current).scalar()
     totals = m.agg(
         F.count_distinct("path").cast("long").alias("files"),
         F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"),
