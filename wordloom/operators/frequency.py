@@ -105,15 +105,20 @@ def even_odd_word_lengths(lines: DataFrame) -> DataFrame:
     return words(lines).groupBy(kind.alias("kind")).agg(_n())
 
 
+# After every run of non-letters becomes one space, each word start that is
+# followed by another word captures the pair, through a zero-width lookahead.
+BIGRAM_AT_WORD_START = "(?<![a-z])(?=([a-z]+ [a-z]+))"
+
+
 def bigram_count(lines: DataFrame) -> DataFrame:
-    """Occurrences of adjacent lowercased word pairs of one line, joined by a space."""
-    t = lines.select(ascii_words("line").alias("t")).where(F.size("t") > 1)
-    pairs = F.zip_with(
-        F.slice("t", 1, F.size("t") - 1),
-        F.slice("t", 2, F.size("t") - 1),
-        lambda a, b: F.lower(F.concat_ws(" ", a, b)),
-    )
-    return t.select(F.explode(pairs).alias("bigram")).groupBy("bigram").agg(_n())
+    """Occurrences of adjacent lowercased word pairs of one line, joined by a space.
+
+    Lowercasing happens after the non-letters are replaced, so it only ever sees
+    ASCII letters and cannot create new word characters.
+    """
+    spaced = F.lower(F.regexp_replace("line", "[^a-zA-Z]+", " "))
+    pairs = F.regexp_extract_all(spaced, F.lit(BIGRAM_AT_WORD_START), 1)
+    return lines.select(F.explode(pairs).alias("bigram")).groupBy("bigram").agg(_n())
 
 
 def palindromes(lines: DataFrame) -> DataFrame:
