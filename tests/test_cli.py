@@ -22,3 +22,20 @@ def test_runs_a_job(spark, scratch_dir):
     text = [line for p in sorted(os.listdir(out)) if p.startswith("part-")
             for line in open(os.path.join(out, p)).read().splitlines()]
     assert [t.split("\t")[0] for t in text] == ["the", "of", "and"]
+
+
+def test_parse_job_writes_parsed_and_rejected(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "parsed")
+    cli.run(spark, "parse_salary_lines", tables_dir("sf0.001"), out)
+    parsed = spark.read.parquet(os.path.join(out, "outcome=parsed"))
+    rejected = spark.read.parquet(os.path.join(out, "outcome=rejected"))
+    from wordloom.jobs import keyed
+
+    assert parsed.count() == keyed.parse_salary_lines(spark, tables_dir("sf0.001")).count()
+    assert rejected.count() == keyed.salary_line_validation(spark, tables_dir("sf0.001")).count()
+    assert rejected.where("reason IS NULL").count() == 0
+
+
+def test_keyed_job_reports_left_out_lines(spark, scratch_dir, capsys):
+    cli.run(spark, "max_salary", tables_dir("sf0.001"), os.path.join(scratch_dir, "max"))
+    assert "left out" in capsys.readouterr().err

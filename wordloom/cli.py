@@ -4,7 +4,9 @@
 
 The output folder must not exist. Results are written as ``key<TAB>value``
 lines in key order, as ``label<TAB>value`` for one-number results, or as bare
-values for jobs that return words or lines. ``K`` is accepted by the top-k
+values for jobs that return words or lines. The keyed aggregates report how many
+lines they left out; ``parse_reading_lines`` and ``parse_salary_lines`` write
+the parsed rows and the rejected lines as two partitions of one Parquet table. ``K`` is accepted by the top-k
 jobs only. A wrong argument count prints the usage and exits with status 2.
 """
 
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from wordloom.jobs import corpus, keyed, logs
 from wordloom.jobs.export import export_word_count
 from wordloom.session import build_session
+from wordloom.sources.tables import READING_LINES, SALARY_LINES
 from wordloom.sinks.text import write_key_value_text, write_labeled_value, write_lines
 
 
@@ -29,6 +32,7 @@ class Job:
     style: str = "keyed"  # keyed, label, lines or ranked
     label: str = ""
     takes_k: bool = False
+    parses: str | None = None  # the keyed table whose left-out lines are reported
 
 
 JOBS: dict[str, Job] = {
@@ -78,14 +82,14 @@ JOBS: dict[str, Job] = {
     "shortest_words": Job(corpus.shortest_words, "lines"),
     "upper_case_lines": Job(corpus.upper_case_lines, "lines"),
     # Keyed numeric records.
-    "max_temperature": Job(keyed.max_temperature),
-    "min_temperature": Job(keyed.min_temperature),
-    "average_temperature": Job(keyed.average_temperature),
-    "temperature_summary_by_year": Job(keyed.temperature_summary_by_year),
-    "average_salary": Job(keyed.average_salary),
-    "max_salary": Job(keyed.max_salary),
-    "total_salary": Job(keyed.total_salary),
-    "salary_summary_by_dept": Job(keyed.salary_summary_by_dept),
+    "max_temperature": Job(keyed.max_temperature, parses=READING_LINES),
+    "min_temperature": Job(keyed.min_temperature, parses=READING_LINES),
+    "average_temperature": Job(keyed.average_temperature, parses=READING_LINES),
+    "temperature_summary_by_year": Job(keyed.temperature_summary_by_year, parses=READING_LINES),
+    "average_salary": Job(keyed.average_salary, parses=SALARY_LINES),
+    "max_salary": Job(keyed.max_salary, parses=SALARY_LINES),
+    "total_salary": Job(keyed.total_salary, parses=SALARY_LINES),
+    "salary_summary_by_dept": Job(keyed.salary_summary_by_dept, parses=SALARY_LINES),
     # Logs.
     "log_level_count": Job(logs.log_level_count),
     "ip_address_count": Job(logs.ip_address_count),
@@ -94,11 +98,19 @@ JOBS: dict[str, Job] = {
 USAGE = "usage: python -m wordloom.cli JOB INPUT_TABLES_DIR OUTPUT_DIR [K]"
 
 
+# Jobs that write tables rather than text: the parsed rows and quarantine of a keyed table.
+PARSE_JOBS = {"parse_reading_lines": READING_LINES, "parse_salary_lines": SALARY_LINES}
+SPECIAL_JOBS = ("word_count_single_file_export", *PARSE_JOBS)
+
+
 def run(spark: SparkSession, name: str, tables_dir: str, output: str, k: int | None = None) -> None:
     """Run job ``name`` over ``tables_dir`` and write its text output to ``output``."""
     if name == "word_count_single_file_export":
         export_word_count(spark, tables_dir, output)
         return
+    if name in PARSE_JOBS:
+        keyed.write_parsed_and_rejected(spark, tables_dir, PARSE_JOBS[name], output)
+        return
     job = JOBS[name]
     df = job.run(spark, tables_dir, k) if (job.takes_k and k is not None) else job.run(spark, tables_dir)
     if job.style == "label":
@@ -109,13 +121,16 @@ def run(spark: SparkSession, name: str, tables_dir: str, output: str, k: int | N
         write_key_value_text(df, output, order=[F.desc("n"), F.asc("word")], single_file=True)
     else:
         write_key_value_text(df, output, order=[c for c in df.columns[:-1]] or None)
+    if job.parses:
+        left_out = keyed.rejected_count(spark, tables_dir, job.parses)
+        print(f"{left_out} lines of {job.parses} left out; the validation jobs list them", file=sys.stderr)
 
 
 def main(argv: list[str] | None = None) -> int:
     args = list(sys.argv[1:] if argv is None else argv)
-    if len(args) < 1 or (args[0] not in JOBS and args[0] != "word_count_single_file_export"):
+    if len(args) < 1 or (args[0] not in JOBS and args[0] not in SPECIAL_JOBS):
         print(USAGE, file=sys.stderr)
-        print("jobs: " + " ".join(sorted([*JOBS, "word_count_single_file_export"])), file=sys.stderr)
+        print("jobs: " + " ".join(sorted([*JOBS, *SPECIAL_JOBS])), file=sys.stderr)
         return 2
     takes_k = args[0] in JOBS and JOBS[args[0]].takes_k
     if len(args) not in ((3, 4) if takes_k else (3,)):

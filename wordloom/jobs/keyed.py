@@ -10,6 +10,7 @@ validation jobs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordloom.operators import keyed
 from wordloom.sources.current import current_lines
@@ -46,6 +47,31 @@ def salary_line_validation(spark, tables_dir):
     return keyed.rejected_lines(current_salaries(spark, tables_dir))
 
 
+def write_parsed_and_rejected(spark, tables_dir: str, table: str, output: str) -> None:
+    """Parse a keyed table's current lines once and write both outcomes.
+
+    ``<output>/outcome=parsed`` holds ``(path, line_offset, key, value)`` rows;
+    ``<output>/outcome=rejected`` holds ``(path, line_offset, line, reason)``,
+    the quarantine of lines the keyed jobs leave out. One pass writes both.
+    """
+    parsed = keyed.with_parse(current_lines(read_table(spark, tables_dir, table)))
+    out = parsed.select(
+        "path",
+        "line_offset",
+        F.when(F.col("_reason").isNotNull(), F.col("line")).alias("line"),
+        F.col("_key").alias("key"),
+        F.when(F.col("_reason").isNull(), F.col("_value")).alias("value"),
+        F.col("_reason").alias("reason"),
+        F.when(F.col("_reason").isNull(), "parsed").otherwise("rejected").alias("outcome"),
+    )
+    out.write.mode("errorifexists").partitionBy("outcome").parquet(output)
+
+
+def rejected_count(spark, tables_dir: str, table: str) -> int:
+    """Number of current lines of a keyed table that the parser leaves out."""
+    return keyed.rejected_lines(current_lines(read_table(spark, tables_dir, table))).count()
+
+
 def _temps(spark, tables_dir):
     return keyed.parse_key_value(current_readings(spark, tables_dir), "year", "value")
 
