@@ -24,3 +24,12 @@ def test_top_k_per_group_numbers_from_one(spark):
     got = sorted(map(tuple, top_k_per_group(df, ["g"], [F.desc("n"), F.asc("k")], 2).collect()))
     assert got == [("x", "a", 3, 1), ("x", "b", 3, 2), ("y", "d", 2, 1)]
     assert top_k_per_group(df, ["g"], [F.desc("n")], 0).count() == 0
+
+
+def test_a_hot_value_is_expanded_by_many_tasks(spark):
+    df = spark.createDataFrame([("hot", 200000), ("cold", 3)], "w string, n long")
+    out = repeat_rows(df, "n", chunk=100)
+    sizes = out.rdd.glom().map(len).collect()
+    assert sum(sizes) == 200003
+    assert sum(1 for s in sizes if s > 0) >= 4
+    assert max(sizes) < 200000

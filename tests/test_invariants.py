@@ -154,3 +154,23 @@ def test_heavy_hitters_respect_the_threshold(spark, folder):
             assert word in got and abs(got[word] - n) <= 0.01 * n
         if n < 0.0005 * w:
             assert word not in got
+
+
+def test_current_lines_without_broadcast(spark, folder):
+    """The sort-merge form used when the latest-upload table is too big to broadcast."""
+    expected = sorted(corpus.word_count(spark, folder).collect())
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    old = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = corpus.word_count(spark, folder)
+        got = sorted(df.collect())
+        assert "SortMergeJoin" in plan_text(df)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got == expected

@@ -57,3 +57,43 @@ def test_hourly_stream_sets_late_rows_aside(spark, scratch_dir):
     assert late_rows.count() == raw.where(late).count()
     on_time_leveled = leveled(raw.where(~late), "path").count()
     assert sum(r["n"] for r in counts.collect()) == on_time_leveled
+
+
+def _arrival_files(spark, raw, folder, parts=5):
+    """Write a log table as several files in arrival order, one per slice of received_at."""
+    cuts = raw.agg(F.percentile_approx("received_at", [i / parts for i in range(1, parts)])).first()[0]
+    bounds = [None, *cuts, None]
+    for i in range(parts):
+        part = raw
+        if bounds[i] is not None:
+            part = part.where(F.col("received_at") > bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.where(F.col("received_at") <= bounds[i + 1])
+        part.coalesce(1).write.parquet(f"{folder}/part={i}")
+
+
+def test_hourly_stream_over_many_micro_batches(spark, scratch_dir):
+    folder = tables_dir("sf0.01")
+    raw = read_table(spark, folder, "app_log_lines")
+    source = os.path.join(scratch_dir, "source")
+    _arrival_files(spark, raw, source)
+    got = jobs.log_level_count_hourly_stream(
+        spark, source, os.path.join(scratch_dir, "state"), max_files_per_trigger=1
+    )
+    rows = distinct_log_lines(raw)
+    late = F.col("logged_at").isNull() | (F.col("received_at") - F.col("logged_at") > F.expr("INTERVAL 2 HOURS"))
+    expected = (
+        leveled(rows.where(~late), "logged_at")
+        .groupBy(F.date_trunc("hour", "logged_at").alias("window_start"), "level")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    assert_same_rows(got.collect(), expected.collect())
+
+
+def test_level_stream_over_many_micro_batches(spark, scratch_dir):
+    folder = tables_dir("sf0.01")
+    raw = read_table(spark, folder, "app_log_lines")
+    source = os.path.join(scratch_dir, "source")
+    _arrival_files(spark, raw, source)
+    got = jobs.log_level_count_stream(spark, source, os.path.join(scratch_dir, "state"), max_files_per_trigger=1)
+    assert_same_rows(got.collect(), logs.log_level_count(spark, folder).collect())

@@ -20,11 +20,12 @@ def repeat_rows(counted: DataFrame, count_col: str, order_cols: list[str] | None
     A count ``n`` is cut into ``ceil(n / chunk)`` chunks of at most ``chunk``
     copies. The range of chunk numbers is split ``levels`` times into at most
     ``chunk`` pieces, so no row ever builds an array longer than ``chunk`` and a
-    count of up to ``chunk ** (levels + 1)`` copies is expanded. After the
-    first split the pieces are hash-spread over the shuffle partitions, so one
-    hot value is expanded by many tasks. With ``order_cols`` the chunks are
-    range-sorted on ``order_cols`` plus the chunk number, and the copies come
-    out in that global order.
+    count of up to ``chunk ** (levels + 1)`` copies is expanded. Before the last
+    split, when each row stands for at most ``chunk`` chunks, the rows are
+    hash-spread over the shuffle partitions, so one hot value is expanded by
+    many tasks. With ``order_cols`` the chunks are instead range-sorted on
+    ``order_cols`` plus the chunk number, which spreads them as well, and the
+    copies come out in that global order.
     """
     keep = [c for c in counted.columns if c != count_col]
     tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -33,6 +34,10 @@ def repeat_rows(counted: DataFrame, count_col: str, order_cols: list[str] | None
         *keep, n.alias("_n"), F.lit(0).cast("long").alias("_lo"), F.ceil(n / chunk).cast("long").alias("_hi")
     )
     for level in range(levels, 0, -1):
+        if level == 1 and not order_cols:
+            # Each row now stands for at most ``chunk`` chunks: spread the rows of a
+            # hot value over all tasks before the last split and the expansion.
+            ranges = ranges.repartition(tasks, *keep, "_lo")
         unit = chunk ** (level - 1)
         pieces = F.sequence(F.lit(0).cast("long"), F.ceil((F.col("_hi") - F.col("_lo")) / unit).cast("long") - 1)
         ranges = ranges.select(*keep, "_n", "_lo", "_hi", F.explode(pieces).alias("_j")).select(
@@ -41,8 +46,6 @@ def repeat_rows(counted: DataFrame, count_col: str, order_cols: list[str] | None
             (F.col("_lo") + F.col("_j") * unit).alias("_lo"),
             F.least(F.col("_hi"), F.col("_lo") + (F.col("_j") + 1) * unit).alias("_hi"),
         )
-        if level == levels:
-            ranges = ranges.repartition(tasks, *keep, "_lo")
     if order_cols:
         ranges = ranges.orderBy(*order_cols, "_lo")
     size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_lo") * chunk).cast("int")

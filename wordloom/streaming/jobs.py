@@ -74,9 +74,9 @@ LEVEL_COUNT_SCHEMA = "level string, n bigint"
 
 
 def log_level_count_stream(spark: SparkSession, source: str, state_dir: str, dedupe_delay: str = "1 day",
-                           available_now: bool = True) -> DataFrame:
+                           available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the per-level count stream and return the current counts ``(level, n)``."""
-    stream = read_stream(spark, source, APP_LOG_SCHEMA)
+    stream = read_stream(spark, source, APP_LOG_SCHEMA, max_files_per_trigger)
     rows = (
         stream.select("path", "line_offset", event_time("received_at").alias("arrived"), log_level("line").alias("level"))
         .where(F.col("level").isNotNull())
@@ -94,9 +94,9 @@ WORD_COUNT_SCHEMA = "word string, n bigint"
 
 
 def word_count_stream(spark: SparkSession, source: str, state_dir: str, dedupe_delay: str = "1 day",
-                      available_now: bool = True) -> DataFrame:
+                      available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the word-count stream over all file versions and return ``(word, n)``."""
-    stream = read_stream(spark, source, UPLOAD_SCHEMA)
+    stream = read_stream(spark, source, UPLOAD_SCHEMA, max_files_per_trigger)
     rows = (
         stream.select("path", "line_offset", "line", event_time("loaded_at").alias("landed"))
         .withWatermark("landed", dedupe_delay)
@@ -130,7 +130,8 @@ HOURLY_LEVEL_SCHEMA = "window_start timestamp_ntz, level string, n bigint"
 
 
 def log_level_count_hourly_stream(spark: SparkSession, source: str, state_dir: str,
-                                  lateness: str = DEFAULT_LATENESS, available_now: bool = True) -> DataFrame:
+                                  lateness: str = DEFAULT_LATENESS, available_now: bool = True,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly per-level counts of on-time log lines; late lines go to ``<state>/late``.
 
     A line is late when its event time is missing or more than ``lateness``
@@ -138,7 +139,7 @@ def log_level_count_hourly_stream(spark: SparkSession, source: str, state_dir: s
     so an on-time line is never behind it, and an hour's state is dropped once
     the watermark passes the hour's end.
     """
-    stream = read_stream(spark, source, APP_LOG_SCHEMA)
+    stream = read_stream(spark, source, APP_LOG_SCHEMA, max_files_per_trigger)
     on_time, late_rows = _on_time_and_late(stream, lateness)
     counts = (
         on_time.select("event_time", log_level("line").alias("level"))
@@ -160,9 +161,10 @@ HOURLY_IP_SCHEMA = "window_start timestamp_ntz, ip string, n bigint"
 
 
 def ip_hits_per_hour_stream(spark: SparkSession, source: str, state_dir: str,
-                            lateness: str = DEFAULT_LATENESS, available_now: bool = True) -> DataFrame:
+                            lateness: str = DEFAULT_LATENESS, available_now: bool = True,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly dotted-quad counts of on-time access lines; late lines go to ``<state>/late``."""
-    stream = read_stream(spark, source, ACCESS_LOG_SCHEMA)
+    stream = read_stream(spark, source, ACCESS_LOG_SCHEMA, max_files_per_trigger)
     on_time, late_rows = _on_time_and_late(stream, lateness)
     counts = (
         on_time.select("event_time", F.explode(dotted_quads("line")).alias("ip"))
