@@ -39,3 +39,12 @@ def test_parse_job_writes_parsed_and_rejected(spark, scratch_dir):
 def test_keyed_job_reports_left_out_lines(spark, scratch_dir, capsys):
     cli.run(spark, "max_salary", tables_dir("sf0.001"), os.path.join(scratch_dir, "max"))
     assert "left out" in capsys.readouterr().err
+
+
+def test_sorted_jobs_keep_their_order(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "groups")
+    cli.run(spark, "anagram_groups", tables_dir("sf0.001"), out)
+    text = [line for p in sorted(os.listdir(out)) if p.startswith("part-")
+            for line in open(os.path.join(out, p), encoding="utf-8").read().splitlines()]
+    pairs = [tuple(t.split("\t")) for t in text]
+    assert pairs == sorted(pairs, key=lambda p: (p[0].encode(), p[1].encode()))

@@ -17,7 +17,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordloom.jobs import corpus, keyed, logs
 from wordloom.jobs.export import export_word_count
@@ -29,7 +28,7 @@ from wordloom.sinks.text import write_key_value_text, write_labeled_value, write
 @dataclass(frozen=True)
 class Job:
     run: Callable[..., DataFrame]
-    style: str = "keyed"  # keyed, label, lines or ranked
+    style: str = "keyed"  # keyed, sorted (already in output order), label or lines
     label: str = ""
     takes_k: bool = False
     parses: str | None = None  # the keyed table whose left-out lines are reported
@@ -51,8 +50,8 @@ JOBS: dict[str, Job] = {
     "stop_word_filter": Job(corpus.stop_word_filter),
     "repeated_words": Job(corpus.repeated_words),
     "words_ending_with_s": Job(corpus.words_ending_with_s),
-    "alphabetical_word_sort": Job(corpus.alphabetical_word_sort),
-    "anagram_groups": Job(corpus.anagram_groups),
+    "alphabetical_word_sort": Job(corpus.alphabetical_word_sort, style="sorted"),
+    "anagram_groups": Job(corpus.anagram_groups, style="sorted"),
     "email_domain_count": Job(corpus.email_domain_count),
     "word_count_per_file": Job(corpus.word_count_per_file),
     "total_words_per_file": Job(corpus.total_words_per_file),
@@ -61,7 +60,7 @@ JOBS: dict[str, Job] = {
     "longest_word_per_line": Job(corpus.longest_word_per_line),
     "numbers_per_line": Job(corpus.numbers_per_line),
     "most_frequent_word": Job(corpus.most_frequent_word),
-    "top_frequent_words": Job(corpus.top_frequent_words, style="ranked", takes_k=True),
+    "top_frequent_words": Job(corpus.top_frequent_words, style="sorted", takes_k=True),
     # One number under a label.
     "line_count": Job(corpus.line_count, "label", "total lines"),
     "total_word_count": Job(corpus.total_word_count, "label", "total words"),
@@ -117,8 +116,8 @@ def run(spark: SparkSession, name: str, tables_dir: str, output: str, k: int | N
         write_labeled_value(df, job.label, output)
     elif job.style == "lines":
         write_lines(df, output)
-    elif job.style == "ranked":
-        write_key_value_text(df, output, order=[F.desc("n"), F.asc("word")], single_file=True)
+    elif job.style == "sorted":
+        write_key_value_text(df, output, order=[])
     else:
         write_key_value_text(df, output, order=[c for c in df.columns[:-1]] or None)
     if job.parses:
