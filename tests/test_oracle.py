@@ -54,6 +54,7 @@ CASES = {
     "tf_idf_per_file": (corpus.tf_idf_per_file, corpus_sql.TF_IDF_PER_FILE),
     "inverted_index_postings": (corpus.inverted_index_postings, corpus_sql.INVERTED_INDEX_POSTINGS),
     "sentence_length_histogram": (corpus.sentence_length_histogram, corpus_sql.SENTENCE_LENGTH_HISTOGRAM),
+    "upload_profile": (corpus.upload_profile, corpus_sql.UPLOAD_PROFILE),
     "alphabetical_word_sort": (corpus.alphabetical_word_sort, corpus_sql.ALPHABETICAL_WORD_SORT),
     "anagram_groups": (corpus.anagram_groups, corpus_sql.ANAGRAM_GROUPS),
     "anagram_sets": (corpus.anagram_sets, corpus_sql.ANAGRAM_SETS),

@@ -221,6 +221,11 @@ def sentence_length_histogram(spark, tables_dir):
     return stats.sentence_length_histogram(lines(spark, tables_dir))
 
 
+def upload_profile(spark, tables_dir):
+    """What each upload of the corpus brought: lines, words and distinct words."""
+    return perfile.upload_profile(corpus(spark, tables_dir))
+
+
 def tf_idf_per_file(spark, tables_dir):
     return perfile.tf_idf_per_file(lines(spark, tables_dir))
 

@@ -257,3 +257,17 @@ SENTENCE_LENGTH_HISTOGRAM = _with(
     r"""SELECT CAST(len(regexp_extract_all(piece, '[a-zA-Z]+')) AS BIGINT) AS words, count(*) AS pieces
     FROM pieces WHERE regexp_matches(piece, '[^\x00-\x20]') GROUP BY 1"""
 )
+
+UPLOAD_PROFILE = r"""
+WITH rows AS (SELECT DISTINCT load_id, path, loaded_at, line_offset, line FROM corpus_lines),
+totals AS (
+    SELECT load_id, path, loaded_at, count(*) AS lines,
+           CAST(coalesce(sum(len(regexp_extract_all(line, '[a-zA-Z]+'))), 0) AS BIGINT) AS words
+    FROM rows GROUP BY 1, 2, 3
+),
+vocab AS (
+    SELECT load_id, count(DISTINCT lower(w)) AS distinct_words
+    FROM (SELECT load_id, unnest(regexp_extract_all(line, '[a-zA-Z]+')) AS w FROM rows) GROUP BY 1
+)
+SELECT t.load_id, t.path, t.loaded_at, t.lines, t.words, coalesce(v.distinct_words, 0) AS distinct_words
+FROM totals t LEFT JOIN vocab v ON t.load_id = v.load_id"""

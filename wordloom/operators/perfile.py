@@ -132,3 +132,29 @@ def inverted_index_postings(lines: DataFrame) -> DataFrame:
     """
     postings = path_word_counts(lines)
     return postings.select("word", "path", F.col("tf").alias("n")).orderBy("word", "path")
+
+
+def upload_profile(uploads: DataFrame) -> DataFrame:
+    """Profile of each upload of an upload table, its repeated rows once.
+
+    ``(load_id, path, loaded_at, lines, words, distinct_words)``: an upload is
+    one version of one file, so this shows what every load brought, replaced
+    versions included. Counts are per-line sums; the distinct words are
+    counted from distinct (upload, word) pairs, which partial aggregation
+    reduces in each task before the shuffle.
+    """
+    rows = uploads.select("load_id", "path", "loaded_at", "line_offset", "line").distinct()
+    totals = rows.groupBy("load_id", "path", "loaded_at").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum(F.regexp_count("line", F.lit("[a-zA-Z]+"))), F.lit(0)).cast("long").alias("words"),
+    )
+    vocab = (
+        lower_words(rows, "load_id")
+        .select("load_id", "word")
+        .distinct()
+        .groupBy("load_id")
+        .agg(F.count(F.lit(1)).alias("distinct_words"))
+    )
+    return totals.join(vocab, "load_id", "left").select(
+        "load_id", "path", "loaded_at", "lines", "words", F.coalesce("distinct_words", F.lit(0)).alias("distinct_words")
+    )

@@ -5,6 +5,10 @@ run only tokenizes the files that changed: the words of a path's new upload
 are added and the words of the upload it replaces are subtracted. A word whose
 count drops to zero disappears.
 
+The words of a replaced upload are read back from the upload table, which
+keeps every upload of a path; a table that drops replaced uploads needs a
+full recount instead.
+
 The counts (one row per word) and the held upload of each path are written
 together as a new numbered version and then recorded in an append-only commit
 log. Readers use the latest committed version; a run that stops before its
