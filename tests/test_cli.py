@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from conftest import tables_dir
 from wordloom import cli
 
@@ -48,3 +50,24 @@ def test_sorted_jobs_keep_their_order(spark, scratch_dir):
             for line in open(os.path.join(out, p), encoding="utf-8").read().splitlines()]
     pairs = [tuple(t.split("\t")) for t in text]
     assert pairs == sorted(pairs, key=lambda p: (p[0].encode(), p[1].encode()))
+
+
+def _lines(folder):
+    return [line for p in sorted(os.listdir(folder)) if p.startswith("part-")
+            for line in open(os.path.join(folder, p), encoding="utf-8").read().splitlines()]
+
+
+@pytest.mark.parametrize("name", sorted(cli.JOBS))
+def test_every_job_writes_its_text(spark, scratch_dir, name):
+    out = os.path.join(scratch_dir, name)
+    cli.run(spark, name, tables_dir("sf0.001"), out)
+    text = _lines(out)
+    job = cli.JOBS[name]
+    if job.style == "label":
+        assert len(text) == 1 and text[0].startswith(job.label + "\t")
+    elif job.style == "keyed" and text:
+        first = [t.split("\t")[0] for t in text]
+        if name in ("word_length_count",):
+            assert [int(x) for x in first] == sorted(int(x) for x in first)
+        else:
+            assert first == sorted(first, key=lambda w: w.encode())
