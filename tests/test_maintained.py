@@ -41,3 +41,16 @@ def test_older_upload_is_ignored(spark, scratch_dir):
     refresh_word_count(spark, df.where(F.col("load_id") == 2), root)
     got = refresh_word_count(spark, df, root)
     assert sorted(map(tuple, got.collect())) == [("new", 1), ("words", 1)]
+
+
+def test_operators_over_the_snapshot_match_the_jobs(spark, scratch_dir):
+    from wordloom.jobs import corpus
+    from wordloom.operators import frequency, perfile
+    from wordloom.tables.snapshot import read_snapshot
+
+    folder = tables_dir(SCALE)
+    root = os.path.join(scratch_dir, "snapshot")
+    refresh_snapshot(spark, read_table(spark, folder, "corpus_lines"), root, buckets=8)
+    current = read_snapshot(spark, root)
+    assert_same_rows(frequency.word_count(current).collect(), corpus.word_count(spark, folder).collect())
+    assert_same_rows(perfile.file_statistics(current).collect(), corpus.file_statistics(spark, folder).collect())
