@@ -67,14 +67,16 @@ def refresh_snapshot(spark: SparkSession, uploads: DataFrame, root: str, buckets
     stage = f"{root}/staging/{uuid.uuid4().hex}"
     newer.write.parquet(f"{stage}/newer")
     newer = spark.read.schema(NEWER_SCHEMA).parquet(f"{stage}/newer")
-    touched = newer.select("bucket").distinct()
+    # At most ``buckets`` small integers: filtering on them prunes the old
+    # snapshot to the touched bucket folders before anything is read.
+    touched = sorted(r[0] for r in newer.select("bucket").distinct().collect())
 
-    old_lines = _read_or_empty(spark, lines_at, UPLOAD_SCHEMA).join(touched, "bucket", "left_semi")
+    old_lines = _read_or_empty(spark, lines_at, UPLOAD_SCHEMA).where(F.col("bucket").isin(touched))
     kept = old_lines.join(newer.select("path"), "path", "left_anti")
     fresh = rows_of(uploads.select(*LINE_COLUMNS), newer).withColumn("bucket", bucket_of("path", buckets))
     kept.select(*LINE_COLUMNS, "bucket").unionByName(fresh).write.parquet(f"{stage}/lines")
 
-    old_held = held.join(touched, "bucket", "left_semi").join(newer.select("path"), "path", "left_anti")
+    old_held = held.where(F.col("bucket").isin(touched)).join(newer.select("path"), "path", "left_anti")
     old_held.unionByName(newer.select("path", "loaded_at", "bucket")).write.parquet(f"{stage}/held")
 
     _overwrite_buckets(spark.read.schema(UPLOAD_SCHEMA + ", bucket int").parquet(f"{stage}/lines"), lines_at)
