@@ -81,18 +81,22 @@ def _salaries(spark, tables_dir):
 
 
 def max_temperature(spark, tables_dir):
+    """Highest valid temperature per year: ``(year, maximum)``."""
     return keyed.aggregate_by_key(_temps(spark, tables_dir), ["maximum"], key="year")
 
 
 def min_temperature(spark, tables_dir):
+    """Lowest valid temperature per year: ``(year, minimum)``."""
     return keyed.aggregate_by_key(_temps(spark, tables_dir), ["minimum"], key="year")
 
 
 def average_temperature(spark, tables_dir):
+    """Mean of the valid temperatures per year, unrounded: ``(year, average)``."""
     return keyed.aggregate_by_key(_temps(spark, tables_dir), ["average"], key="year")
 
 
 def temperature_summary_by_year(spark, tables_dir):
+    """Sum, count, maximum, minimum and mean temperature per year in one pass."""
     return keyed.aggregate_by_key(_temps(spark, tables_dir), keyed.AGGREGATES, key="year")
 
 
@@ -105,20 +109,25 @@ def temperature_range_per_station_year(spark, tables_dir):
 
 
 def approx_temperature_quantiles_by_year(spark, tables_dir):
+    """Count and approximate 10th, 50th and 90th percentile temperature per year."""
     return keyed.approx_quantiles_by_key(_temps(spark, tables_dir), key="year")
 
 
 def average_salary(spark, tables_dir):
+    """Mean valid salary per department, unrounded: ``(dept, average)``."""
     return keyed.aggregate_by_key(_salaries(spark, tables_dir), ["average"], key="dept")
 
 
 def max_salary(spark, tables_dir):
+    """Highest valid salary per department: ``(dept, maximum)``."""
     return keyed.aggregate_by_key(_salaries(spark, tables_dir), ["maximum"], key="dept")
 
 
 def total_salary(spark, tables_dir):
+    """Exact sum of valid salaries per department, negatives included: ``(dept, total)``."""
     return keyed.aggregate_by_key(_salaries(spark, tables_dir), ["total"], key="dept")
 
 
 def salary_summary_by_dept(spark, tables_dir):
+    """Sum, count, maximum, minimum and mean salary per department in one pass."""
     return keyed.aggregate_by_key(_salaries(spark, tables_dir), keyed.AGGREGATES, key="dept")
