@@ -94,3 +94,29 @@ def test_labeled_and_value_sinks(spark, scratch_dir):
     words = spark.createDataFrame([("a",), ("b",)], "word string")
     write_lines(words, os.path.join(scratch_dir, "w"))
     assert sorted(_read_folder(os.path.join(scratch_dir, "w"))[1]) == ["a", "b"]
+
+
+def test_offsets_round_trip_the_corpus_table(spark, scratch_dir):
+    """Files rebuilt from the current corpus lines read back with the table's offsets."""
+    rows = current_lines(read_table(spark, tables_dir("sf0.001"), "corpus_lines")).collect()
+    by_path: dict[str, list] = {}
+    for path, offset, line in rows:
+        by_path.setdefault(path, []).append((offset, line))
+    expected = []
+    for path, lines in by_path.items():
+        lines.sort()
+        data = bytearray()
+        for i, (offset, line) in enumerate(lines):
+            assert len(data) == offset
+            data += line.encode("utf-8")
+            gap = lines[i + 1][0] - offset - len(line.encode("utf-8")) if i + 1 < len(lines) else 1
+            data += b"\r\n" if gap == 2 else b"\n"
+            expected.append((path, offset, line))
+        target = os.path.join(scratch_dir, path.lstrip("/"))
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(bytes(data))
+    got = read_lines_with_offset(spark, scratch_dir, recursive=True).collect()
+    prefix = "file:" + scratch_dir
+    got = sorted((p[len(prefix):] if p.startswith(prefix) else p, o, line) for p, o, line in got)
+    assert got == sorted(expected)
