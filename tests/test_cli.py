@@ -71,3 +71,27 @@ def test_every_job_writes_its_text(spark, scratch_dir, name):
             assert [int(x) for x in first] == sorted(int(x) for x in first)
         else:
             assert first == sorted(first, key=lambda w: w.encode())
+
+
+def test_text_mode_runs_on_plain_files(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "in")
+    os.makedirs(os.path.join(src, "sub"))
+    with open(os.path.join(src, "a.txt"), "w") as fh:
+        fh.write("Hadoop powers big data applications.\n")
+    with open(os.path.join(src, "sub", "b.txt"), "w") as fh:
+        fh.write("MapReduce is a powerful tool in distributed computing.\n")
+    cli.run_text(spark, "total_word_count", src, os.path.join(scratch_dir, "tw"))
+    assert _lines(os.path.join(scratch_dir, "tw")) == ["total words\t13"]
+    cli.run_text(spark, "top_frequent_words", src, os.path.join(scratch_dir, "top"), 2)
+    assert _lines(os.path.join(scratch_dir, "top")) == ["a\t1", "applications\t1"]
+    temps = os.path.join(scratch_dir, "temps")
+    os.makedirs(temps)
+    with open(os.path.join(temps, "t.csv"), "w") as fh:
+        fh.write("year,temp\n2010,45\n2010,38\n2011,41\n2011,50\n2012,29\n2012,44\n2012,\n")
+    cli.run_text(spark, "max_temperature", temps, os.path.join(scratch_dir, "max"))
+    assert _lines(os.path.join(scratch_dir, "max")) == ["2010\t45", "2011\t50", "2012\t44"]
+
+
+def test_text_mode_argument_counts():
+    assert cli.main(["word_count", "--text", "in"]) == 2
+    assert cli.main(["word_count_single_file_export", "--text", "in", "out"]) == 2

@@ -1,13 +1,17 @@
 """Command line: run one job over a folder of tables and write its text output.
 
     python -m wordloom.cli JOB INPUT_TABLES_DIR OUTPUT_DIR [K]
+    python -m wordloom.cli JOB --text INPUT_TEXT OUTPUT_DIR [K]
 
 The output folder must not exist. Results are written as ``key<TAB>value``
 lines in key order, as ``label<TAB>value`` for one-number results, or as bare
 values for jobs that return words or lines. The keyed aggregates report how many
 lines they left out; ``parse_reading_lines`` and ``parse_salary_lines`` write
 the parsed rows and the rejected lines as two partitions of one Parquet table. ``K`` is accepted by the top-k
-jobs only. A wrong argument count prints the usage and exits with status 2.
+jobs only. With ``--text`` the input is a plain text file or a folder tree of
+them, read as lines with their byte offsets, and the job's operator runs on
+those lines directly. A wrong argument count prints the usage and exits with
+status 2.
 """
 
 from __future__ import annotations
@@ -17,11 +21,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordloom.jobs import corpus, keyed, logs
+from wordloom.operators import frequency, perfile, ranking, stats
+from wordloom.operators import keyed as keyed_ops
+from wordloom.operators import logs as logs_ops
 from wordloom.jobs.export import export_word_count
 from wordloom.session import build_session
 from wordloom.sources.tables import READING_LINES, SALARY_LINES
+from wordloom.sources.text_files import read_lines_with_offset
 from wordloom.sinks.text import write_key_value_text, write_labeled_value, write_lines
 
 
@@ -94,7 +103,32 @@ JOBS: dict[str, Job] = {
     "ip_address_count": Job(logs.ip_address_count),
 }
 
-USAGE = "usage: python -m wordloom.cli JOB INPUT_TABLES_DIR OUTPUT_DIR [K]"
+USAGE = "usage: python -m wordloom.cli JOB [--text] INPUT OUTPUT_DIR [K]"
+
+KEYED_OPERATORS = {
+    "max_temperature": ("year", ["maximum"]),
+    "min_temperature": ("year", ["minimum"]),
+    "average_temperature": ("year", ["average"]),
+    "temperature_summary_by_year": ("year", list(keyed_ops.AGGREGATES)),
+    "average_salary": ("dept", ["average"]),
+    "max_salary": ("dept", ["maximum"]),
+    "total_salary": ("dept", ["total"]),
+    "salary_summary_by_dept": ("dept", list(keyed_ops.AGGREGATES)),
+}
+
+
+def text_operator(name: str) -> Callable[..., DataFrame]:
+    """The operator of job ``name`` as a function of a lines DataFrame."""
+    if name in KEYED_OPERATORS:
+        key, aggs = KEYED_OPERATORS[name]
+        return lambda lines: keyed_ops.aggregate_by_key(keyed_ops.parse_key_value(lines, key, "value"), aggs, key=key)
+    if name == "count_words_by_length":
+        return lambda lines: frequency.count_tokens_by(lines, key=lambda w: F.length(w).cast("long"))
+    for module in (frequency, stats, perfile, ranking, logs_ops):
+        op = getattr(module, name, None)
+        if callable(op):
+            return op
+    raise KeyError(name)
 
 
 # Jobs that write tables rather than text: the parsed rows and quarantine of a keyed table.
@@ -102,6 +136,26 @@ PARSE_JOBS = {"parse_reading_lines": READING_LINES, "parse_salary_lines": SALARY
 SPECIAL_JOBS = ("word_count_single_file_export", *PARSE_JOBS)
 
 
+def run_text(spark: SparkSession, name: str, text_input: str, output: str, k: int | None = None) -> None:
+    """Run job ``name`` over plain text files and write its text output to ``output``."""
+    job = JOBS[name]
+    lines = read_lines_with_offset(spark, text_input, recursive=True)
+    op = text_operator(name)
+    df = op(lines, k) if (job.takes_k and k is not None) else op(lines)
+    _write(df, job, output)
+
+
+def _write(df: DataFrame, job: Job, output: str) -> None:
+    if job.style == "label":
+        write_labeled_value(df, job.label, output)
+    elif job.style == "lines":
+        write_lines(df, output)
+    elif job.style == "sorted":
+        write_key_value_text(df, output, order=[])
+    else:
+        write_key_value_text(df, output, order=[c for c in df.columns[:-1]] or None)
+
+
 def run(spark: SparkSession, name: str, tables_dir: str, output: str, k: int | None = None) -> None:
     """Run job ``name`` over ``tables_dir`` and write its text output to ``output``."""
     if name == "word_count_single_file_export":
@@ -112,14 +166,7 @@ def run(spark: SparkSession, name: str, tables_dir: str, output: str, k: int | N
         return
     job = JOBS[name]
     df = job.run(spark, tables_dir, k) if (job.takes_k and k is not None) else job.run(spark, tables_dir)
-    if job.style == "label":
-        write_labeled_value(df, job.label, output)
-    elif job.style == "lines":
-        write_lines(df, output)
-    elif job.style == "sorted":
-        write_key_value_text(df, output, order=[])
-    else:
-        write_key_value_text(df, output, order=[c for c in df.columns[:-1]] or None)
+    _write(df, job, output)
     if job.parses:
         left_out = keyed.rejected_count(spark, tables_dir, job.parses)
         print(f"{left_out} lines of {job.parses} left out; the validation jobs list them", file=sys.stderr)
@@ -127,7 +174,11 @@ def run(spark: SparkSession, name: str, tables_dir: str, output: str, k: int | N
 
 def main(argv: list[str] | None = None) -> int:
     args = list(sys.argv[1:] if argv is None else argv)
-    if len(args) < 1 or (args[0] not in JOBS and args[0] not in SPECIAL_JOBS):
+    text = "--text" in args[1:2]
+    if text:
+        args.pop(1)
+    known = (args[0] in JOBS) if text else (args[0] in JOBS or args[0] in SPECIAL_JOBS) if args else False
+    if not known:
         print(USAGE, file=sys.stderr)
         print("jobs: " + " ".join(sorted([*JOBS, *SPECIAL_JOBS])), file=sys.stderr)
         return 2
@@ -137,7 +188,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     k = int(args[3]) if len(args) == 4 else None
     spark = build_session(app_name=f"wordloom-{args[0]}")
-    run(spark, args[0], args[1], args[2], k)
+    (run_text if text else run)(spark, args[0], args[1], args[2], k)
     return 0
 
 
