@@ -95,3 +95,16 @@ def test_text_mode_runs_on_plain_files(spark, scratch_dir):
 def test_text_mode_argument_counts():
     assert cli.main(["word_count", "--text", "in"]) == 2
     assert cli.main(["word_count_single_file_export", "--text", "in", "out"]) == 2
+
+
+def test_stateful_jobs_resume_from_their_state(spark, scratch_dir):
+    table = os.path.join(tables_dir("sf0.001"), "corpus_lines.parquet")
+    state = os.path.join(scratch_dir, "state")
+    first = cli.STATEFUL_JOBS["incremental_word_count"](spark, table, state)
+    again = cli.STATEFUL_JOBS["incremental_word_count"](spark, table, state)
+    assert sorted(first.collect()) == sorted(again.collect())
+    counts = cli.STATEFUL_JOBS["streaming_log_level_count"](
+        spark, os.path.join(tables_dir("sf0.001"), "app_log_lines.parquet"), os.path.join(scratch_dir, "s")
+    )
+    assert counts.count() > 0
+    assert cli.main(["corpus_snapshot_refresh", table]) == 2

@@ -2,6 +2,7 @@
 
     python -m wordloom.cli JOB INPUT_TABLES_DIR OUTPUT_DIR [K]
     python -m wordloom.cli JOB --text INPUT_TEXT OUTPUT_DIR [K]
+    python -m wordloom.cli STATEFUL_JOB INPUT_TABLE STATE_DIR
 
 The output folder must not exist. Results are written as ``key<TAB>value``
 lines in key order, as ``label<TAB>value`` for one-number results, or as bare
@@ -12,6 +13,10 @@ jobs only. With ``--text`` the input is a plain text file or a folder tree of
 them, read as lines with their byte offsets, and the job's operator runs on
 those lines directly. A wrong argument count prints the usage and exits with
 status 2.
+
+Stateful jobs (the streams, the snapshot refresh and the incremental word
+count) take the table's location and a state folder; each run resumes from
+the state, processes what is new, and leaves the results in the state folder.
 """
 
 from __future__ import annotations
@@ -31,6 +36,9 @@ from wordloom.jobs.export import export_word_count
 from wordloom.session import build_session
 from wordloom.sources.tables import READING_LINES, SALARY_LINES
 from wordloom.sources.text_files import read_lines_with_offset
+from wordloom.streaming import jobs as streams
+from wordloom.tables.incremental import refresh_word_count
+from wordloom.tables.snapshot import refresh_snapshot
 from wordloom.sinks.text import write_key_value_text, write_labeled_value, write_lines
 
 
@@ -103,7 +111,7 @@ JOBS: dict[str, Job] = {
     "ip_address_count": Job(logs.ip_address_count),
 }
 
-USAGE = "usage: python -m wordloom.cli JOB [--text] INPUT OUTPUT_DIR [K]"
+USAGE = "usage: python -m wordloom.cli JOB [--text] INPUT OUTPUT_DIR [K] | STATEFUL_JOB INPUT_TABLE STATE_DIR"
 
 KEYED_OPERATORS = {
     "max_temperature": ("year", ["maximum"]),
@@ -136,6 +144,25 @@ PARSE_JOBS = {"parse_reading_lines": READING_LINES, "parse_salary_lines": SALARY
 SPECIAL_JOBS = ("word_count_single_file_export", *PARSE_JOBS)
 
 
+def _stream(fn):
+    return lambda spark, source, state: fn(spark, source.rstrip("/") + "*", state)
+
+
+def _refresh(fn):
+    return lambda spark, table, state: fn(spark, spark.read.parquet(table), state)
+
+
+# Jobs that keep state across runs: INPUT_TABLE STATE_DIR.
+STATEFUL_JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
+    "streaming_log_level_count": _stream(streams.log_level_count_stream),
+    "streaming_word_count": _stream(streams.word_count_stream),
+    "log_level_count_hourly_stream": _stream(streams.log_level_count_hourly_stream),
+    "ip_hits_per_hour_stream": _stream(streams.ip_hits_per_hour_stream),
+    "corpus_snapshot_refresh": _refresh(refresh_snapshot),
+    "incremental_word_count": _refresh(refresh_word_count),
+}
+
+
 def run_text(spark: SparkSession, name: str, text_input: str, output: str, k: int | None = None) -> None:
     """Run job ``name`` over plain text files and write its text output to ``output``."""
     job = JOBS[name]
@@ -174,13 +201,21 @@ def run(spark: SparkSession, name: str, tables_dir: str, output: str, k: int | N
 
 def main(argv: list[str] | None = None) -> int:
     args = list(sys.argv[1:] if argv is None else argv)
+    if args and args[0] in STATEFUL_JOBS:
+        if len(args) != 3:
+            print(USAGE, file=sys.stderr)
+            return 2
+        spark = build_session(app_name=f"wordloom-{args[0]}")
+        result = STATEFUL_JOBS[args[0]](spark, args[1], args[2])
+        print(f"{args[0]}: {result.count()} rows in the current result", file=sys.stderr)
+        return 0
     text = "--text" in args[1:2]
     if text:
         args.pop(1)
     known = (args[0] in JOBS) if text else (args[0] in JOBS or args[0] in SPECIAL_JOBS) if args else False
     if not known:
         print(USAGE, file=sys.stderr)
-        print("jobs: " + " ".join(sorted([*JOBS, *SPECIAL_JOBS])), file=sys.stderr)
+        print("jobs: " + " ".join(sorted([*JOBS, *SPECIAL_JOBS, *STATEFUL_JOBS])), file=sys.stderr)
         return 2
     takes_k = args[0] in JOBS and JOBS[args[0]].takes_k
     if len(args) not in ((3, 4) if takes_k else (3,)):
