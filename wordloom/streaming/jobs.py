@@ -84,9 +84,9 @@ def log_level_count_stream(spark: SparkSession, source: str, state_dir: str, ded
         .dropDuplicates(["path", "line_offset", "arrived"])
     )
     counts = rows.groupBy("level").agg(F.count(F.lit(1)).alias("n"))
-    sink = Changelog(f"{state_dir}/counts")
+    sink = Changelog(f"{state_dir}/counts", ["level"], LEVEL_COUNT_SCHEMA)
     _finish([_start(counts, sink, state_dir, "level_counts", available_now)], available_now)
-    return sink.current(spark, ["level"], LEVEL_COUNT_SCHEMA)
+    return sink.current(spark)
 
 
 # Running word count over every file version as it lands.
@@ -103,9 +103,9 @@ def word_count_stream(spark: SparkSession, source: str, state_dir: str, dedupe_d
         .dropDuplicates(["path", "line_offset", "landed"])
     )
     counts = rows.select(F.explode(ascii_words("line")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    sink = Changelog(f"{state_dir}/counts")
+    sink = Changelog(f"{state_dir}/counts", ["word"], WORD_COUNT_SCHEMA)
     _finish([_start(counts, sink, state_dir, "word_counts", available_now)], available_now)
-    return sink.current(spark, ["word"], WORD_COUNT_SCHEMA)
+    return sink.current(spark)
 
 
 def _on_time_and_late(stream: DataFrame, lateness: str) -> tuple[DataFrame, DataFrame]:
@@ -148,13 +148,13 @@ def log_level_count_hourly_stream(spark: SparkSession, source: str, state_dir: s
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "level", "n")
     )
-    sink = Changelog(f"{state_dir}/counts")
+    sink = Changelog(f"{state_dir}/counts", ["window_start", "level"], HOURLY_LEVEL_SCHEMA)
     queries = [
         _start(counts, sink, state_dir, "hourly_levels", available_now),
         _start_append(late_rows, f"{state_dir}/late", state_dir, "late_rows", available_now),
     ]
     _finish(queries, available_now)
-    return sink.current(spark, ["window_start", "level"], HOURLY_LEVEL_SCHEMA)
+    return sink.current(spark)
 
 
 HOURLY_IP_SCHEMA = "window_start timestamp_ntz, ip string, n bigint"
@@ -172,10 +172,10 @@ def ip_hits_per_hour_stream(spark: SparkSession, source: str, state_dir: str,
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "ip", "n")
     )
-    sink = Changelog(f"{state_dir}/counts")
+    sink = Changelog(f"{state_dir}/counts", ["window_start", "ip"], HOURLY_IP_SCHEMA)
     queries = [
         _start(counts, sink, state_dir, "hourly_ips", available_now),
         _start_append(late_rows, f"{state_dir}/late", state_dir, "late_rows", available_now),
     ]
     _finish(queries, available_now)
-    return sink.current(spark, ["window_start", "ip"], HOURLY_IP_SCHEMA)
+    return sink.current(spark)
