@@ -15,6 +15,7 @@ from wordloom.functions.text import STOP_WORDS, as_decimal, base_name, digit_run
 from wordloom.operators.frequency import lower_words
 from wordloom.operators.stats import measure
 from wordloom.plans.expand import top_k_per_group
+from wordloom.session import fresh_folder
 
 FILE_STATISTICS_MEASURES = ("lines", "nonempty_lines", "words", "bytes", "numbers")
 
@@ -107,11 +108,18 @@ def tf_idf_per_file(lines: DataFrame) -> DataFrame:
     """Term frequency, document frequency and tf-idf of each word per path.
 
     ``tf_idf = tf * ln(N / df)`` with N the number of paths holding a word.
+    The postings (one row per path and word) feed three uses: the rows, the
+    document frequency of each word and the document count. They are written
+    once to a table below ``spark.checkpoint.dir`` and read back for all
+    three, so the text is tokenized and shuffled once and the lineage is cut.
     The document frequencies (one row per word) are joined back to the
     postings; adaptive execution broadcasts them when small and otherwise
     splits the partitions of very common words.
     """
-    postings = path_word_counts(lines)
+    spark = lines.sparkSession
+    folder = fresh_folder(spark, "tf_idf_postings")
+    path_word_counts(lines).write.parquet(folder)
+    postings = spark.read.schema("path string, word string, tf bigint").parquet(folder)
     df_ = postings.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_docs = postings.agg(F.count_distinct("path")).scalar()
     return postings.join(df_, "word").select(
@@ -123,7 +131,6 @@ def tf_idf_per_file(lines: DataFrame) -> DataFrame:
     )
 
 
-
 def inverted_index_postings(lines: DataFrame) -> DataFrame:
     """One posting per lowercased word and path that holds it: ``(word, path, n)``.
 
