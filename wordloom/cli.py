@@ -6,17 +6,17 @@
 
 The output folder must not exist. Results are written as ``key<TAB>value``
 lines in key order, as ``label<TAB>value`` for one-number results, or as bare
-values for jobs that return words or lines. The keyed aggregates report how many
-lines they left out; ``parse_reading_lines`` and ``parse_salary_lines`` write
-the parsed rows and the rejected lines as two partitions of one Parquet table. ``K`` is accepted by the top-k
-jobs only. With ``--text`` the input is a plain text file or a folder tree of
-them, read as lines with their byte offsets, and the job's operator runs on
-those lines directly. A wrong argument count prints the usage and exits with
-status 2.
-
-Stateful jobs (the streams, the snapshot refresh and the incremental word
-count) take the table's location and a state folder; each run resumes from
-the state, processes what is new, and leaves the results in the state folder.
+values for jobs that return words or lines. ``K`` is accepted by the top-k jobs
+only. The keyed aggregates report how many lines they left out;
+``parse_reading_lines`` and ``parse_salary_lines`` write the parsed rows and
+the rejected lines as two partitions of one Parquet table.
+
+With ``--text`` the input is a plain text file or a folder tree of them, read
+as lines with their byte offsets, and the job's operator runs on those lines
+directly. Stateful jobs (the streams, the snapshot refresh and the incremental
+word count) take the table's location and a state folder; each run resumes
+from the state, processes what is new, and leaves the results in the state
+folder. A wrong argument count prints the usage and exits with status 2.
 """
 
 from __future__ import annotations
@@ -29,17 +29,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.jobs import corpus, keyed, logs
+from wordloom.jobs.export import export_word_count
 from wordloom.operators import frequency, perfile, ranking, stats
 from wordloom.operators import keyed as keyed_ops
 from wordloom.operators import logs as logs_ops
-from wordloom.jobs.export import export_word_count
 from wordloom.session import build_session
+from wordloom.sinks.text import write_key_value_text, write_labeled_value, write_lines
 from wordloom.sources.tables import READING_LINES, SALARY_LINES
 from wordloom.sources.text_files import read_lines_with_offset
 from wordloom.streaming import jobs as streams
 from wordloom.tables.incremental import refresh_word_count
 from wordloom.tables.snapshot import refresh_snapshot
-from wordloom.sinks.text import write_key_value_text, write_labeled_value, write_lines
 
 
 @dataclass(frozen=True)
