@@ -87,6 +87,7 @@ def test_text_mode_runs_on_plain_files(spark, scratch_dir):
     temps = os.path.join(scratch_dir, "temps")
     os.makedirs(temps)
     with open(os.path.join(temps, "t.csv"), "w") as fh:
+        # A header and an empty value, made up for the test, are left out.
         fh.write("year,temp\n2010,45\n2010,38\n2011,41\n2011,50\n2012,29\n2012,44\n2012,\n")
     cli.run_text(spark, "max_temperature", temps, os.path.join(scratch_dir, "max"))
     assert _lines(os.path.join(scratch_dir, "max")) == ["2010\t45", "2011\t50", "2012\t44"]

@@ -13,6 +13,8 @@ from conftest import assert_same_rows
 from wordloom.functions.text import STOP_WORDS
 from wordloom.operators import frequency, keyed, logs, perfile, ranking, stats
 
+# All sample lines below are made up for the tests, including the e-mail
+# addresses, log messages and network addresses.
 PROSE = ["Hadoop powers big data applications.", "MapReduce is a powerful tool in distributed computing."]
 NUMBERS = ["Order 200 units for 5 each and 3 free", "Payment of 500 received"]
 NUMBERS95 = ["Order 200 units for $95 each and 3 free", "Payment of 500 received"]
@@ -241,6 +243,7 @@ def test_top_k_bounds(spark):
 
 
 def test_key_value_parsing(spark):
+    # Deliberately malformed CSV lines, made up for the test.
     texts = [" a , -1 ", "b,2,,", "c,", "d,1,2", ",+5", "", "e,045", "f,1.5", "g,NA",
              "h,9223372036854775808", "﻿i,3", "j,٣"]
     parsed = rows(keyed.parse_key_value(lines_df(spark, texts)))
