@@ -120,3 +120,8 @@ def test_offsets_round_trip_the_corpus_table(spark, scratch_dir):
     prefix = "file:" + scratch_dir
     got = sorted((p[len(prefix):] if p.startswith(prefix) else p, o, line) for p, o, line in got)
     assert got == sorted(expected)
+
+
+def test_plain_lines_end_at_lf_crlf_and_cr(spark, scratch_dir):
+    _write_files(scratch_dir, {"mixed.txt": b"a\rb\r\nc\n\nd"})
+    assert sorted(r.line for r in read_lines(spark, scratch_dir).collect()) == ["", "a", "b", "c", "d"]
