@@ -131,7 +131,9 @@ def test_approximate_clients_per_day(spark, folder):
         assert abs(got[d] - e) <= 0.05 * e
 
 
-def test_approximate_quantiles_are_within_rank_bounds(spark, folder):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_quantiles_are_within_rank_bounds(spark, scale):
+    folder = tables_dir(scale)
     values: dict[str, list[int]] = {}
     for _, _, year, v in keyed.parse_reading_lines(spark, folder).collect():
         values.setdefault(year, []).append(v)
