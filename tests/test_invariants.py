@@ -99,7 +99,9 @@ def test_current_lines_dedupe_by_hash_before_join(spark, folder):
     assert "SortAggregate" not in text
 
 
-def test_approximate_distinct_counts(spark, folder):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_distinct_counts(spark, scale):
+    folder = tables_dir(scale)
     exact = corpus.distinct_word_count(spark, folder).first()[0]
     est = corpus.approx_distinct_word_count(spark, folder).first()[0]
     assert abs(est - exact) <= 0.05 * exact
@@ -117,7 +119,9 @@ def test_approximate_distinct_counts(spark, folder):
         assert abs(got[f] - e) <= 0.05 * e, f
 
 
-def test_approximate_clients_per_day(spark, folder):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_clients_per_day(spark, scale):
+    folder = tables_dir(scale)
     exact = dict(
         duck_over(folder).execute(
             r"""SELECT CAST(logged_at AS DATE), count(DISTINCT ip) FROM (
@@ -147,7 +151,9 @@ def test_approximate_quantiles_are_within_rank_bounds(spark, scale):
             assert min(abs(r - target) for r in ranks) <= max(1, 0.01 * n), (year, q)
 
 
-def test_heavy_hitters_respect_the_threshold(spark, folder):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_heavy_hitters_respect_the_threshold(spark, scale):
+    folder = tables_dir(scale)
     counts = dict(corpus.alphabetical_word_sort(spark, folder).collect())
     w = sum(counts.values())
     got = dict(corpus.approx_top_words(spark, folder, 0.001).collect())
