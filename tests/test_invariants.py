@@ -182,3 +182,24 @@ def test_current_lines_without_broadcast(spark, folder):
             else:
                 spark.conf.set(k, v)
     assert got == expected
+
+
+def _batch_jobs():
+    import inspect
+
+    found = []
+    for module in (corpus, keyed, logs):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
+                if name not in ("corpus", "lines", "measured", "app_log", "access_log", "current_readings",
+                                "current_salaries", "write_parsed_and_rejected", "rejected_count"):
+                    found.append((module.__name__.rsplit(".", 1)[1], name, fn))
+    return found
+
+
+@pytest.mark.parametrize("module, name, fn", _batch_jobs(), ids=lambda v: v if isinstance(v, str) else "")
+def test_every_batch_job_plans_without_python_or_sort_aggregates(spark, module, name, fn):
+    text = plan_text(fn(spark, tables_dir("sf0.001")))
+    assert "EvalPython" not in text and "PythonUDF" not in text
+    assert "SortAggregate" not in text
