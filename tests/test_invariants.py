@@ -203,3 +203,40 @@ def test_every_batch_job_plans_without_python_or_sort_aggregates(spark, module,
     text = plan_text(fn(spark, tables_dir("sf0.001")))
     assert "EvalPython" not in text and "PythonUDF" not in text
     assert "SortAggregate" not in text
+
+
+def test_a_hot_path_is_split_when_the_join_cannot_broadcast(spark):
+    """One path holds over a third of the rows; the sort-merge join splits its partition."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    when = F.lit("2026-03-02 00:00:00").cast("timestamp_ntz")
+    hot = spark.range(300000).select(
+        F.lit("/hot/wiki.txt").alias("path"), (F.col("id") * 40).alias("line_offset"),
+        F.concat(F.lit("alpha beta "), F.col("id").cast("string")).alias("line"), when.alias("loaded_at"),
+        F.lit(1).cast("long").alias("load_id"),
+    )
+    cold = spark.range(500000).select(
+        F.concat(F.lit("/cold/f"), (F.col("id") % 20000).cast("string")).alias("path"),
+        (F.col("id") * 30).alias("line_offset"), F.lit("delta").alias("line"), when.alias("loaded_at"),
+        F.lit(2).cast("long").alias("load_id"),
+    )
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = frequency.word_count(current_lines(hot.unionByName(cold)))
+        counts = dict(df.collect())
+        assert "skew=true" in plan_text(df)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert counts == {"alpha": 300000, "beta": 300000, "delta": 500000}
