@@ -41,287 +41,287 @@ def _stat(spark: SparkSession, tables_dir: str, stat: LineStatistic, keep: tuple
 
 
 # Word frequencies.
-def word_count(spark, tables_dir):
+def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each ASCII word, case kept: ``(word, n)``."""
     return frequency.word_count(lines(spark, tables_dir))
 
 
-def case_insensitive_word_count(spark, tables_dir):
+def case_insensitive_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each lowercased Unicode letter-and-digit token."""
     return frequency.case_insensitive_word_count(lines(spark, tables_dir))
 
 
-def word_length_count(spark, tables_dir):
+def word_length_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram of Unicode token lengths in code points: ``(word_length, n)``."""
     return frequency.word_length_count(lines(spark, tables_dir))
 
 
-def character_count(spark, tables_dir):
+def character_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each Unicode letter of the lowercased lines: ``(letter, n)``."""
     return frequency.character_count(lines(spark, tables_dir))
 
 
-def first_letter_count(spark, tables_dir):
+def first_letter_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ASCII words per lowercased first letter: ``(letter, n)``."""
     return frequency.first_letter_count(lines(spark, tables_dir))
 
 
-def last_letter_count(spark, tables_dir):
+def last_letter_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ASCII words per lowercased last letter: ``(letter, n)``."""
     return frequency.last_letter_count(lines(spark, tables_dir))
 
 
-def reverse_word_count(spark, tables_dir):
+def reverse_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each ASCII word spelled backwards, case kept."""
     return frequency.reverse_word_count(lines(spark, tables_dir))
 
 
-def even_odd_word_lengths(spark, tables_dir):
+def even_odd_word_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ASCII words of even and of odd length; a kind with no word has no row."""
     return frequency.even_odd_word_lengths(lines(spark, tables_dir))
 
 
-def bigram_count(spark, tables_dir):
+def bigram_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of adjacent lowercased word pairs of one line, joined by a space."""
     return frequency.bigram_count(lines(spark, tables_dir))
 
 
-def palindromes(spark, tables_dir):
+def palindromes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words equal to their reverse ignoring case; groups keep the word's case."""
     return frequency.palindromes(lines(spark, tables_dir))
 
 
-def stop_word_filter(spark, tables_dir):
+def stop_word_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of lowercased words outside the stop-word list."""
     return frequency.stop_word_filter(lines(spark, tables_dir))
 
 
-def repeated_words(spark, tables_dir):
+def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowercased words counted at least twice over all lines (a HAVING filter)."""
     return frequency.repeated_words(lines(spark, tables_dir))
 
 
-def words_ending_with_s(spark, tables_dir):
+def words_ending_with_s(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each lowercased word whose last letter is s."""
     return frequency.words_ending_with_s(lines(spark, tables_dir))
 
 
-def count_words_by_length(spark, tables_dir):
+def count_words_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Example use of the generic counter: ASCII words grouped by their length."""
     return frequency.count_tokens_by(lines(spark, tables_dir), key=lambda w: F.length(w).cast("long"))
 
 
-def word_count_per_file(spark, tables_dir):
+def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each lowercased word per file (base name of ``path``)."""
     return frequency.word_count_per_file(lines(spark, tables_dir))
 
 
-def email_domain_count(spark, tables_dir):
+def email_domain_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of loosely cleaned e-mail domains: ``(domain, n)``."""
     return logs.email_domain_count(lines(spark, tables_dir))
 
 
 # Totals and averages from per-line measures.
-def line_count(spark, tables_dir):
+def line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All lines, blank ones included: ``(n)``."""
     return _stat(spark, tables_dir, stats.LINE_COUNT)
 
 
-def total_word_count(spark, tables_dir):
+def total_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All ASCII word occurrences: ``(n)``."""
     return _stat(spark, tables_dir, stats.TOTAL_WORD_COUNT)
 
 
-def sentence_count(spark, tables_dir):
+def sentence_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-blank pieces between '.', '!', '?' and line ends: ``(n)``."""
     return _stat(spark, tables_dir, stats.SENTENCE_COUNT)
 
 
-def space_punctuation_count(spark, tables_dir):
+def space_punctuation_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Code points that are neither Unicode letters nor decimal digits: ``(n)``."""
     return _stat(spark, tables_dir, stats.SPACE_PUNCTUATION_COUNT)
 
 
-def words_starting_with_vowel(spark, tables_dir):
+def words_starting_with_vowel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ASCII words whose first letter is a vowel in either case: ``(n)``."""
     return _stat(spark, tables_dir, stats.WORDS_STARTING_WITH_VOWEL)
 
 
-def capitalized_word_count(spark, tables_dir):
+def capitalized_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ASCII words whose first letter is A-Z: ``(n)``."""
     return _stat(spark, tables_dir, stats.CAPITALIZED_WORD_COUNT)
 
 
-def consonant_ending_word_count(spark, tables_dir):
+def consonant_ending_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ASCII words whose last letter is not a vowel: ``(n)``."""
     return _stat(spark, tables_dir, stats.CONSONANT_ENDING_WORD_COUNT)
 
 
-def words_with_two_vowels(spark, tables_dir):
+def words_with_two_vowels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ASCII words with at least two vowels, repeats included: ``(n)``."""
     return _stat(spark, tables_dir, stats.WORDS_WITH_TWO_VOWELS)
 
 
-def average_word_length(spark, tables_dir):
+def average_word_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean length of ASCII word occurrences; NULL without words: ``(average)``."""
     return _stat(spark, tables_dir, stats.AVERAGE_WORD_LENGTH)
 
 
-def average_words_per_sentence(spark, tables_dir):
+def average_words_per_sentence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean words per sentence piece, over pieces with words: ``(average)``."""
     return _stat(spark, tables_dir, stats.AVERAGE_WORDS_PER_SENTENCE)
 
 
-def vowel_consonant_count(spark, tables_dir):
+def vowel_consonant_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Letters in aeiou against all other letters of the lowercased lines."""
     return _stat(spark, tables_dir, stats.VOWEL_CONSONANT_COUNT)
 
 
-def sum_numbers(spark, tables_dir):
+def sum_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact sum of all digit runs as decimal(38,0); NULL without numbers."""
     return _stat(spark, tables_dir, stats.SUM_NUMBERS)
 
 
-def average_number(spark, tables_dir):
+def average_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean value of all digit runs; NULL without numbers."""
     return _stat(spark, tables_dir, stats.AVERAGE_NUMBER)
 
 
-def max_number(spark, tables_dir):
+def max_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest digit run by value as decimal(38,0); NULL without numbers."""
     return _stat(spark, tables_dir, stats.MAX_NUMBER)
 
 
-def distinct_word_count(spark, tables_dir):
+def distinct_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact number of distinct lowercased ASCII words: ``(n)``."""
     return stats.distinct_word_count(lines(spark, tables_dir))
 
 
 # One row per line.
-def words_per_line(spark, tables_dir):
+def words_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ASCII words on each line, 0 if none: ``(path, line_offset, n)``."""
     return _stat(spark, tables_dir, stats.WORDS_PER_LINE)
 
 
-def numbers_per_line(spark, tables_dir):
+def numbers_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digit runs on each line, 0 if none: ``(path, line_offset, n)``."""
     return _stat(spark, tables_dir, stats.NUMBERS_PER_LINE)
 
 
-def longest_word_per_line(spark, tables_dir):
+def longest_word_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longest ASCII word of each line, leftmost on a tie, '' if none."""
     return _stat(spark, tables_dir, stats.LONGEST_WORD_PER_LINE)
 
 
-def upper_case_lines(spark, tables_dir):
+def upper_case_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line uppercased with the full Unicode mapping (ß gives SS): ``(line)``."""
     return stats.upper_case_lines(lines(spark, tables_dir))
 
 
 # Per file.
-def total_words_per_file(spark, tables_dir):
+def total_words_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ASCII words per file (base name); a file without words has no row."""
     return perfile.total_words_per_file_from_measures(measured(spark, tables_dir, ("words",)))
 
 
-def lines_per_file(spark, tables_dir):
+def lines_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-empty lines per file (base name); a line of spaces counts."""
     return perfile.lines_per_file_from_measures(measured(spark, tables_dir, ("nonempty_lines",)))
 
 
-def file_statistics(spark, tables_dir):
+def file_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, non-empty lines, ASCII words, UTF-8 bytes and digit runs per path."""
     return perfile.file_statistics_from_measures(measured(spark, tables_dir, perfile.FILE_STATISTICS_MEASURES))
 
 
-def number_stats_per_file(spark, tables_dir):
+def number_stats_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, exact sum and maximum of digit runs per file (base name)."""
     return perfile.number_stats_per_file(lines(spark, tables_dir))
 
 
-def approx_distinct_words_per_file(spark, tables_dir):
+def approx_distinct_words_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of each file's lowercased vocabulary: ``(file, estimate)``."""
     return perfile.approx_distinct_words_per_file(lines(spark, tables_dir))
 
 
-def top_words_per_file(spark, tables_dir, k: int = 5):
+def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most frequent non-stop lowercased words of each file (base name)."""
     return perfile.top_words_per_file(lines(spark, tables_dir), k)
 
 
-def inverted_index(spark, tables_dir):
+def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each lowercased word, the sorted distinct paths holding it."""
     return perfile.inverted_index(lines(spark, tables_dir))
 
 
-def inverted_index_postings(spark, tables_dir):
+def inverted_index_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One posting per lowercased word and path that holds it: ``(word, path, n)``."""
     return perfile.inverted_index_postings(lines(spark, tables_dir))
 
 
-def sentence_length_histogram(spark, tables_dir):
+def sentence_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-blank sentence pieces per number of ASCII words in them: ``(words, pieces)``."""
     return stats.sentence_length_histogram(lines(spark, tables_dir))
 
 
-def upload_profile(spark, tables_dir):
+def upload_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each upload of the corpus brought: lines, words and distinct words."""
     return perfile.upload_profile(corpus(spark, tables_dir))
 
 
-def tf_idf_per_file(spark, tables_dir):
+def tf_idf_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Term frequency, document frequency and tf-idf of each word per path."""
     return perfile.tf_idf_per_file(lines(spark, tables_dir))
 
 
 # Orders, top-k and extremes.
-def alphabetical_word_sort(spark, tables_dir):
+def alphabetical_word_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowercased vocabulary with counts, in one global byte order of word."""
     return ranking.alphabetical_word_sort(lines(spark, tables_dir))
 
 
-def top_frequent_words(spark, tables_dir, k: int = 5):
+def top_frequent_words(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most frequent lowercased words; ties by word; none if k <= 0."""
     return ranking.top_frequent_words(lines(spark, tables_dir), k)
 
 
-def most_frequent_word(spark, tables_dir):
+def most_frequent_word(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most frequent lowercased word; the first in byte order wins a tie."""
     return ranking.most_frequent_word(lines(spark, tables_dir))
 
 
-def longest_words(spark, tables_dir):
+def longest_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All distinct Unicode tokens of the greatest code-point length, case kept."""
     return ranking.longest_words(lines(spark, tables_dir))
 
 
-def shortest_words(spark, tables_dir):
+def shortest_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every occurrence of an ASCII word of the least length, case kept."""
     return ranking.shortest_words(lines(spark, tables_dir))
 
 
-def anagram_groups(spark, tables_dir):
+def anagram_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ASCII word occurrence with its sorted-letter signature."""
     return ranking.anagram_groups(lines(spark, tables_dir))
 
 
-def anagram_sets(spark, tables_dir):
+def anagram_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signatures shared by at least two distinct lowercased words."""
     return ranking.anagram_sets(lines(spark, tables_dir))
 
 
-def approx_top_words(spark, tables_dir, phi: float = 0.001):
+def approx_top_words(spark: SparkSession, tables_dir: str, phi: float = 0.001) -> DataFrame:
     """Heavy-hitter lowercased words: every word with count >= phi * total."""
     return ranking.approx_top_words(lines(spark, tables_dir), phi)
 
 
-def approx_distinct_word_count(spark, tables_dir):
+def approx_distinct_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of the distinct lowercased words: ``(estimate)``."""
     return ranking.approx_distinct_word_count(lines(spark, tables_dir))
 
 
 # Profile.
-def corpus_summary(spark, tables_dir):
+def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: files, lines, words, distinct words, sentences, average word length.
 
     Line-level totals come from per-line measures of the current lines; the

@@ -21,7 +21,7 @@ def read_key_value_text(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder).select(parts[0].alias("word"), parts[1].cast("long").alias("n"))
 
 
-def word_count_single_file_export(spark, tables_dir):
+def word_count_single_file_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the word count to a fresh folder and read the written file back."""
     out = fresh_folder(spark, "word_count_export")
     export_word_count(spark, tables_dir, out)

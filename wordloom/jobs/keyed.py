@@ -25,29 +25,29 @@ def current_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_lines(read_table(spark, tables_dir, SALARY_LINES))
 
 
-def parse_reading_lines(spark, tables_dir):
+def parse_reading_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed ``(path, line_offset, year, temperature)`` rows of valid current lines."""
     return keyed.parse_key_value(
         current_readings(spark, tables_dir), "year", "temperature", keep=("path", "line_offset")
     )
 
 
-def parse_salary_lines(spark, tables_dir):
+def parse_salary_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed ``(path, line_offset, dept, salary)`` rows of valid current lines."""
     return keyed.parse_key_value(current_salaries(spark, tables_dir), "dept", "salary", keep=("path", "line_offset"))
 
 
-def reading_line_validation(spark, tables_dir):
+def reading_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current temperature lines left out by the parser, with the reason."""
     return keyed.rejected_lines(current_readings(spark, tables_dir))
 
 
-def salary_line_validation(spark, tables_dir):
+def salary_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current salary lines left out by the parser, with the reason."""
     return keyed.rejected_lines(current_salaries(spark, tables_dir))
 
 
-def write_parsed_and_rejected(spark, tables_dir: str, table: str, output: str) -> None:
+def write_parsed_and_rejected(spark: SparkSession, tables_dir: str, table: str, output: str) -> None:
     """Parse a keyed table's current lines once and write both outcomes.
 
     ``<output>/outcome=parsed`` holds ``(path, line_offset, key, value)`` rows;
@@ -67,40 +67,40 @@ def write_parsed_and_rejected(spark, tables_dir: str, table: str, output: str) -
     out.write.mode("errorifexists").partitionBy("outcome").parquet(output)
 
 
-def rejected_count(spark, tables_dir: str, table: str) -> int:
+def rejected_count(spark: SparkSession, tables_dir: str, table: str) -> int:
     """Number of current lines of a keyed table that the parser leaves out."""
     return keyed.rejected_lines(current_lines(read_table(spark, tables_dir, table))).count()
 
 
-def _temps(spark, tables_dir):
+def _temps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.parse_key_value(current_readings(spark, tables_dir), "year", "value")
 
 
-def _salaries(spark, tables_dir):
+def _salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.parse_key_value(current_salaries(spark, tables_dir), "dept", "value")
 
 
-def max_temperature(spark, tables_dir):
+def max_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest valid temperature per year: ``(year, maximum)``."""
     return keyed.aggregate_by_key(_temps(spark, tables_dir), ["maximum"], key="year")
 
 
-def min_temperature(spark, tables_dir):
+def min_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest valid temperature per year: ``(year, minimum)``."""
     return keyed.aggregate_by_key(_temps(spark, tables_dir), ["minimum"], key="year")
 
 
-def average_temperature(spark, tables_dir):
+def average_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of the valid temperatures per year, unrounded: ``(year, average)``."""
     return keyed.aggregate_by_key(_temps(spark, tables_dir), ["average"], key="year")
 
 
-def temperature_summary_by_year(spark, tables_dir):
+def temperature_summary_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum, count, maximum, minimum and mean temperature per year in one pass."""
     return keyed.aggregate_by_key(_temps(spark, tables_dir), keyed.AGGREGATES, key="year")
 
 
-def temperature_range_per_station_year(spark, tables_dir):
+def temperature_range_per_station_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest and highest temperature and reading count per station file and year."""
     parsed = keyed.parse_key_value(current_readings(spark, tables_dir), "year", "value", keep=("path",))
     return parsed.groupBy("path", "year").agg(
@@ -108,26 +108,26 @@ def temperature_range_per_station_year(spark, tables_dir):
     )
 
 
-def approx_temperature_quantiles_by_year(spark, tables_dir):
+def approx_temperature_quantiles_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and approximate 10th, 50th and 90th percentile temperature per year."""
     return keyed.approx_quantiles_by_key(_temps(spark, tables_dir), key="year")
 
 
-def average_salary(spark, tables_dir):
+def average_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean valid salary per department, unrounded: ``(dept, average)``."""
     return keyed.aggregate_by_key(_salaries(spark, tables_dir), ["average"], key="dept")
 
 
-def max_salary(spark, tables_dir):
+def max_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest valid salary per department: ``(dept, maximum)``."""
     return keyed.aggregate_by_key(_salaries(spark, tables_dir), ["maximum"], key="dept")
 
 
-def total_salary(spark, tables_dir):
+def total_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact sum of valid salaries per department, negatives included: ``(dept, total)``."""
     return keyed.aggregate_by_key(_salaries(spark, tables_dir), ["total"], key="dept")
 
 
-def salary_summary_by_dept(spark, tables_dir):
+def salary_summary_by_dept(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum, count, maximum, minimum and mean salary per department in one pass."""
     return keyed.aggregate_by_key(_salaries(spark, tables_dir), keyed.AGGREGATES, key="dept")

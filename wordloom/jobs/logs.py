@@ -25,18 +25,18 @@ def access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ACCESS_LOG_LINES)
 
 
-def _leveled_lines(spark, tables_dir, *keep: str) -> DataFrame:
+def _leveled_lines(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
     raw = app_log(spark, tables_dir)
     rows = raw.select(*LOG_LINE_KEY, *keep, log_level("line").alias("level")).where(F.col("level").isNotNull())
     return distinct_log_lines(rows)
 
 
-def log_level_count(spark, tables_dir):
+def log_level_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Application log lines per level, each delivered line once."""
     return _leveled_lines(spark, tables_dir).groupBy("level").agg(F.count(F.lit(1)).alias("n"))
 
 
-def log_level_count_per_service(spark, tables_dir):
+def log_level_count_per_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Application log lines per service and level."""
     return (
         _leveled_lines(spark, tables_dir, "service")
@@ -45,39 +45,39 @@ def log_level_count_per_service(spark, tables_dir):
     )
 
 
-def error_share_by_service_day(spark, tables_dir):
+def error_share_by_service_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of ERROR and FATAL lines among leveled lines per service and event day."""
     return logs.error_share(_leveled_lines(spark, tables_dir, "service", "logged_at"))
 
 
-def _distinct_with_quads(spark, tables_dir, *keep: str) -> DataFrame:
+def _distinct_with_quads(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
     raw = access_log(spark, tables_dir)
     rows = raw.select(*LOG_LINE_KEY, *keep, dotted_quads("line").alias("ips")).where(F.size("ips") > 0)
     return distinct_log_lines(rows)
 
 
-def ip_address_count(spark, tables_dir):
+def ip_address_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every dotted quad in access log lines, each line once."""
     rows = _distinct_with_quads(spark, tables_dir)
     return rows.select(F.explode("ips").alias("ip")).groupBy("ip").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _daily_quads(spark, tables_dir) -> DataFrame:
+def _daily_quads(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _distinct_with_quads(spark, tables_dir, "logged_at").where(F.col("logged_at").isNotNull())
     return rows.select(F.to_date("logged_at").alias("day"), F.explode("ips").alias("ip"))
 
 
-def top_client_ips_per_day(spark, tables_dir, k: int = 10):
+def top_client_ips_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent dotted quads per event day."""
     return logs.top_ips(_daily_quads(spark, tables_dir), k)
 
 
-def approx_distinct_clients_per_day(spark, tables_dir):
+def approx_distinct_clients_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct dotted quads per event day."""
     return logs.distinct_ips_estimate(_daily_quads(spark, tables_dir))
 
 
-def email_domain_count_in_logs(spark, tables_dir):
+def email_domain_count_in_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """E-mail domains mentioned in application log lines, per service."""
     raw = app_log(spark, tables_dir)
     rows = raw.select(*LOG_LINE_KEY, "service", email_domains("line").alias("domains")).where(F.size("domains") > 0)
@@ -89,7 +89,7 @@ def email_domain_count_in_logs(spark, tables_dir):
     )
 
 
-def log_arrival_audit(spark, tables_dir):
+def log_arrival_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival day: rows, redelivered copies and late first arrivals."""
     raw = app_log(spark, tables_dir).select(*LOG_LINE_KEY, "logged_at", "received_at")
     return logs.log_arrival_audit(raw)
