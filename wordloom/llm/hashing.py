@@ -34,6 +34,9 @@ BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 
+#: White space and ASCII punctuation, for words without the marks around them.
+MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -49,15 +52,17 @@ def powers(kind: str, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each piece hold about SLICE_BYTES bytes."""
+def text_slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of each piece hold about ``limit`` bytes."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
         offsets = byte_view(batch.column(column))[1]
         start = 0
         while start < batch.num_rows:
-            end = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right")) - 1
+            end = int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1
             end = min(max(end, start + 1), batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
@@ -87,11 +92,13 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * powers("down", len(sums))[starts])
 
 
-def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of each run of characters other than ASCII white space, and the offsets
-    of each row's first word. A word never crosses two rows."""
+def word_ranges(
+    data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACES
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of each run of bytes that are not breaks, ASCII white space by default, and
+    the offsets of each row's first word. A word never crosses two rows."""
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~SPACES[data]
+    inside[1:-1] = ~breaks[data]
     starts = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     edges = offsets[1:-1]
@@ -102,10 +109,12 @@ def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACES
+) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, A-Z lowercased, and the offsets of each row's first word."""
     data = LOWER[data]
-    starts, ends, rows = word_ranges(data, offsets)
+    starts, ends, rows = word_ranges(data, offsets, breaks)
     return range_hashes(prefix_sums(data), starts, ends), rows
 
 

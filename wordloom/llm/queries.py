@@ -2,12 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wordloom.llm.language import identify_language, language_filter
+from wordloom.llm.mixing import source_mix
 from wordloom.llm.near_duplicates import near_duplicate_groups
+from wordloom.llm.quality import apply_policy, quality_ledger
+from wordloom.llm.token_files import read_token_digests, write_token_files
+from wordloom.llm.toxicity import toxicity_model, toxicity_scores
+from wordloom.session import fresh_folder
 from wordloom.sources.tables import read_table
 
+END_TOKEN = 2
+TOXIC_FROM = 0.7
+
+
+def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "documents")
+
+
+def fold(folds: int) -> Column:
+    """The fold of a document, by the CRC-32 of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three of four folds; ``held_out`` marks the fourth."""
+    docs = documents(spark, tables_dir)
+    held_out = fold(4) == 2
+    found = identify_language(docs, language_filter(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of 3-word shingles have a Jaccard similarity of 0.9 or more."""
-    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), width=3, percent=90)
+    return near_duplicate_groups(documents(spark, tables_dir), width=3, percent=90)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from two of three folds; ``held_out`` marks the third."""
+    docs = documents(spark, tables_dir)
+    held_out = fold(3) == 1
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    scores = toxicity_scores(docs, toxicity_model(docs.join(labels, "doc_id")))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document into token files and read each one's place, length and checksum back."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = fresh_folder(spark, "token_files")
+    return read_token_digests(write_token_files(documents(spark, tables_dir), tokenizer, files, END_TOKEN))
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that a mix of all sources with weights 5, 2, 1 in turn takes of each document."""
+    return source_mix(documents(spark, tables_dir))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measurements of every document and the verdict of the standard quality policy."""
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failures"]
+    return apply_policy(quality_ledger(documents(spark, tables_dir))).select("doc_id", *columns)
