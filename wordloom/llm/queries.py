@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wordloom.llm.language import identify_language, language_filter
 from wordloom.llm.mixing import source_mix
 from wordloom.llm.near_duplicates import near_duplicate_groups
+from wordloom.llm.nearest import nearest_vectors
 from wordloom.llm.quality import apply_policy, quality_ledger
 from wordloom.llm.token_files import read_token_digests, write_token_files
 from wordloom.llm.toxicity import toxicity_model, toxicity_scores
@@ -60,6 +61,11 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_token_digests(write_token_files(documents(spark, tables_dir), tokenizer, files, END_TOKEN))
 
 
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 nearest vectors of every embedding whose id is divisible by 50, by exact inner product."""
+    return nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that a mix of all sources with weights 5, 2, 1 in turn takes of each document."""
     return source_mix(documents(spark, tables_dir))

@@ -10,7 +10,9 @@ document, its file and the place of its first token.
 
 from __future__ import annotations
 
+import json
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -25,7 +27,11 @@ from wordloom.session import fresh_folder
 
 SEQUENCE_TOKENS = 2048
 BATCH_SEQUENCES = 256
-TEXTS_AT_ONCE = 1 << 19
+TEXTS_AT_ONCE = 1 << 21
+
+#: The characters that Unicode calls white space, and a run of them with the characters that follow.
+WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 MANIFEST = "doc_id long, part int, file string, place long, n_tokens long"
 
@@ -46,22 +52,18 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(shared.value)
+        encoder = TextEncoder.of(shared.value)
         part, place = TaskContext.get().partitionId(), 0
         name = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.arrow"
         writer = None
         for batch in hashing.text_slices(batches, limit=TEXTS_AT_ONCE):
             if writer is None:
-                width = np.uint16 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
-                writer = SequenceWriter(name, sequence_tokens, np.dtype(width))
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            for ids in found:
-                ids.append(end_id)
-            counts = np.array([len(ids) for ids in found])
-            writer.write(np.concatenate([np.array(ids, dtype=writer.dtype) for ids in found]))
+                writer = SequenceWriter(name, sequence_tokens, encoder.dtype)
+            end = np.array([end_id], dtype=encoder.dtype).tobytes()
+            found = [ids + end for ids in encoder.encode([text or "" for text in batch.column("text").to_pylist()])]
+            counts = np.array([len(ids) for ids in found]) // encoder.dtype.itemsize
+            writer.write(np.frombuffer(b"".join(found), dtype=encoder.dtype))
             places = place + np.cumsum(counts) - counts
             place += int(counts.sum())
             n = batch.num_rows
@@ -78,6 +80,50 @@ def write_token_files(
     return docs.sparkSession.read.schema(MANIFEST).parquet(manifest)
 
 
+class TextEncoder:
+    """Encodes texts as the bytes of their token ids, each distinct word once.
+
+    A byte-level tokenizer never joins the characters before white space to it, so a text is the sum
+    of its pieces of white space and the characters up to the next. Pieces met before are looked up;
+    the tokenizer encodes the others. A tokenizer of another kind encodes whole texts.
+    """
+
+    MOST_PIECES = 1_000_000
+    _held: dict[str, TextEncoder] = {}
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        # Ids from outside the vocabulary, such as an end token, must fit as well.
+        self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() < 1 << 16 else np.uint32)
+        parts = json.loads(definition)
+        split = parts.get("pre_tokenizer") or {}
+        self.by_piece = not parts.get("normalizer") and split.get("type") == "ByteLevel" and not split["add_prefix_space"]
+        self.pieces: dict[str, bytes] = {}
+
+    @classmethod
+    def of(cls, definition: str) -> TextEncoder:
+        """The encoder that this Python worker keeps for a tokenizer."""
+        if definition not in cls._held:
+            cls._held[definition] = cls(definition)
+        return cls._held[definition]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if not self.by_piece:
+            return self._encode(texts)
+        split = [PIECE.findall(text) for text in texts]
+        if len(self.pieces) > self.MOST_PIECES:
+            self.pieces.clear()
+        new = list({piece for pieces in split for piece in pieces if piece not in self.pieces})
+        self.pieces.update(zip(new, self._encode(new)))
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
+
+
 class SequenceWriter:
     """Cuts a stream of tokens into sequences and writes them batch by batch."""
 
