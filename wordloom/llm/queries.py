@@ -12,6 +12,8 @@ from wordloom.llm.mixing import source_mix
 from wordloom.llm.near_duplicates import near_duplicate_groups
 from wordloom.llm.nearest import nearest_vectors
 from wordloom.llm.quality import apply_policy, quality_ledger
+from wordloom.llm.repeated_sentences import without_repeated_sentences
+from wordloom.llm.sentencepiece_fst import encode_pieces
 from wordloom.llm.token_files import read_token_digests, write_token_files
 from wordloom.llm.toxicity import toxicity_model, toxicity_scores
 from wordloom.session import fresh_folder
@@ -38,6 +40,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document or place has."""
+    return without_repeated_sentences(documents(spark, tables_dir))
+
+
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of 3-word shingles have a Jaccard similarity of 0.9 or more."""
     return near_duplicate_groups(documents(spark, tables_dir), width=3, percent=90)
@@ -75,3 +82,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements of every document and the verdict of the standard quality policy."""
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failures"]
     return apply_policy(quality_ledger(documents(spark, tables_dir))).select("doc_id", *columns)
+
+
+def piece_model() -> bytes:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its text."""
+    return encode_pieces(documents(spark, tables_dir), piece_model())
