@@ -12,6 +12,7 @@ from wordloom.llm.mixing import source_mix
 from wordloom.llm.near_duplicates import near_duplicate_groups
 from wordloom.llm.nearest import nearest_vectors
 from wordloom.llm.quality import apply_policy, quality_ledger
+from wordloom.llm.repeated_bytes import without_repeated_bytes
 from wordloom.llm.repeated_sentences import without_repeated_sentences
 from wordloom.llm.sentencepiece_fst import encode_pieces
 from wordloom.llm.token_files import read_token_digests, write_token_files
@@ -68,6 +69,17 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_token_digests(write_token_files(documents(spark, tables_dir), tokenizer, files, END_TOKEN))
 
 
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document consists of 200-byte strings that occur again, and a digest of the rest."""
+    return without_repeated_bytes(documents(spark, tables_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 nearest vectors of every embedding whose id is divisible by 50, by exact inner product."""
     return nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
