@@ -88,10 +88,11 @@ def _with_spans(docs: DataFrame, row: Column) -> DataFrame:
         lambda batches: _places(batches, shared.value), "context long, doc_id long, version long, at long"
     )
     starts = places.join(broadcast_if_small(found), "context").select(
-        F.col("doc_id").alias("id"), F.col("version").alias("of"), F.struct(F.expr("at + low"), F.expr(f"at + high + {LENGTH}")).alias("span")
+        F.col("doc_id").alias("id"), F.col("version").alias("of"), F.struct(F.expr("at + low").alias("start"), F.expr(f"at + high + {LENGTH}").alias("end")).alias("span")
     )
-    removed = starts.groupBy("id", "of").agg(F.collect_set("span").alias("spans"))
-    return known.join(removed, F.expr("doc_id <=> id and version = of"), "left").select("row", "text", "spans")
+    spans = starts.groupBy("id", "of").agg(F.collect_set("span").alias("spans"))
+    removed = written(spans.mapInArrow(_joined, spans.schema), "spans")
+    return known.join(broadcast_if_small(removed, F.size("spans")), F.expr("doc_id <=> id and version = of"), "left").select("row", "text", "spans")
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -307,23 +308,33 @@ def _repeats(runs: pa.Table) -> pa.Table:
     )
 
 
+SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the spans of each text that overlap or touch."""
+    for batch in batches:
+        rows = []
+        for spans in batch.column("spans").to_pylist():
+            joined: list[dict[str, int]] = []
+            for span in sorted(spans, key=lambda span: span["start"]):
+                if joined and span["start"] <= joined[-1]["end"]:
+                    joined[-1]["end"] = max(joined[-1]["end"], span["end"])
+                else:
+                    joined.append(span)
+            rows.append(joined)
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("of"), pa.array(rows, SPANS)], names=["id", "of", "spans"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in hashing.text_slices(batches):
         data, offsets = hashing.byte_view(batch.column("text"))
-        all_spans, kept = [], []
-        for row, spans in enumerate(batch.column("spans").to_pylist()):
+        spans, kept = [row or [] for row in batch.column("spans").to_pylist()], []
+        for row, own in enumerate(spans):
             text = data[offsets[row] : offsets[row + 1]]
-            joined: list[list[int]] = []
-            for start, end in sorted(tuple(span.values()) for span in spans or []):
-                if joined and start <= joined[-1][1]:
-                    joined[-1][1] = max(joined[-1][1], end)
-                else:
-                    joined.append([start, end])
-            edges = [0, *(edge for span in joined for edge in span), len(text)]
+            edges = [0, *(edge for span in own for edge in (span["start"], span["end"])), len(text)]
             kept.append(b"".join(text[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])))
-            all_spans.append([{"start": start, "end": end} for start, end in joined])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("row"), pa.array(np.diff(offsets)), pa.array(all_spans, kind), pa.array(kept, pa.binary())],
+            [batch.column("row"), pa.array(np.diff(offsets)), pa.array(spans, SPANS), pa.array(kept, pa.binary())],
             names=["doc_id", "n_bytes", "spans", "kept"],
         )

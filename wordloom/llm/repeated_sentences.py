@@ -66,6 +66,7 @@ def without_repeated_sentences(docs: DataFrame, span: int = SPAN) -> DataFrame:
     same = F.expr("doc_id <=> first_id and version = first_version and at = first_at")
     covered = found.join(broadcast_if_small(repeated), "run").where(~same)
     removed = covered.groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of")).agg(F.collect_set("at").alias("runs"))
+    removed = broadcast_if_small(written(removed, "covered_runs"), F.size("runs"))
     marked = docs.join(removed, F.expr("doc_id <=> id and version = of"), "left").select("doc_id", "text", "runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

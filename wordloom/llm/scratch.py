@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.session import fresh_folder
 
-#: Row counts up to which a table of ids is broadcast (16 bytes a row, so 16 MB).
+#: Rows, or elements of an array column, up to which a table of numbers is broadcast (about 16 MB).
 BROADCAST_ROWS = 1_000_000
 
 
@@ -19,7 +19,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(ids: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame, elements: Column | None = None) -> DataFrame:
     """Mark a written table of a few numeric columns for broadcast if its rows are few; else Spark
-    shuffles the join it stands in."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+    shuffles the join it stands in. ``elements`` counts a row by the length of its arrays."""
+    size = table.count() if elements is None else table.agg(F.sum(elements)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_ROWS else table

@@ -29,9 +29,15 @@ SEQUENCE_TOKENS = 2048
 BATCH_SEQUENCES = 256
 TEXTS_AT_ONCE = 1 << 21
 
-#: The characters that Unicode calls white space, and a run of them with the characters that follow.
-WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+#: The characters that Unicode calls white space, Latin letters, and ASCII marks but the apostrophe.
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+MARKS = r"!-&(-/:-@\[-`{-~"
+#: White space with the letters or the marks that follow it; where others adjoin, up to the next white space.
+PIECE = re.compile(
+    f"[{WHITE_SPACE}]*(?:[{LETTERS}]++(?=[{WHITE_SPACE}{MARKS}]|\\Z)|[{MARKS}]++(?=[{WHITE_SPACE}{LETTERS}]|\\Z)|[^{WHITE_SPACE}]+)"
+    f"|[{WHITE_SPACE}]+"
+)
 
 MANIFEST = "doc_id long, part int, file string, place long, n_tokens long"
 
@@ -83,9 +89,9 @@ def write_token_files(
 class TextEncoder:
     """Encodes texts as the bytes of their token ids, each distinct word once.
 
-    A byte-level tokenizer never joins the characters before white space to it, so a text is the sum
-    of its pieces of white space and the characters up to the next. Pieces met before are looked up;
-    the tokenizer encodes the others. A tokenizer of another kind encodes whole texts.
+    A byte-level tokenizer that splits texts by its own pattern never joins letters to the marks or the
+    white space behind them, so a text is the sum of its pieces. Pieces met before are looked up; the
+    tokenizer encodes the others. A tokenizer of another kind encodes whole texts.
     """
 
     MOST_PIECES = 1_000_000
@@ -99,7 +105,9 @@ class TextEncoder:
         self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() < 1 << 16 else np.uint32)
         parts = json.loads(definition)
         split = parts.get("pre_tokenizer") or {}
-        self.by_piece = not parts.get("normalizer") and split.get("type") == "ByteLevel" and not split["add_prefix_space"]
+        self.by_piece = not parts.get("normalizer") and split.get("type") == "ByteLevel"
+        self.by_piece = self.by_piece and split.get("use_regex", True) and not split["add_prefix_space"]
+        self.added = [token["content"] for token in parts.get("added_tokens", [])]
         self.pieces: dict[str, bytes] = {}
 
     @classmethod
@@ -114,12 +122,12 @@ class TextEncoder:
         return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if not self.by_piece:
+        if not self.by_piece or any(token in text for token in self.added for text in texts):
             return self._encode(texts)
         split = [PIECE.findall(text) for text in texts]
         if len(self.pieces) > self.MOST_PIECES:
             self.pieces.clear()
-        new = list({piece for pieces in split for piece in pieces if piece not in self.pieces})
+        new = list(set().union(*split).difference(self.pieces))
         self.pieces.update(zip(new, self._encode(new)))
         return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
 
