@@ -51,7 +51,7 @@ def test_hourly_stream_sets_late_rows_aside(spark, scratch_dir):
     folder = tables_dir(SCALE)
     state = os.path.join(scratch_dir, "state")
     counts = jobs.log_level_count_hourly_stream(spark, folder + "/app_log_lines.parquet*", state)
-    late_rows = spark.read.parquet(f"{state}/late")
+    late_rows = spark.read.parquet(f"{state}/late/batches")
     raw = distinct_log_lines(read_table(spark, folder, "app_log_lines"))
     late = F.col("logged_at").isNull() | (F.col("received_at") - F.col("logged_at") > F.expr("INTERVAL 2 HOURS"))
     assert late_rows.count() == raw.where(late).count()
@@ -78,7 +78,7 @@ def test_hourly_stream_over_many_micro_batches(spark, scratch_dir):
     source = os.path.join(scratch_dir, "source")
     _arrival_files(spark, raw, source)
     got = jobs.log_level_count_hourly_stream(
-        spark, source, os.path.join(scratch_dir, "state"), max_files_per_trigger=1
+        spark, source, os.path.join(scratch_dir, "state"), files_per_batch=1
     )
     rows = distinct_log_lines(raw)
     late = F.col("logged_at").isNull() | (F.col("received_at") - F.col("logged_at") > F.expr("INTERVAL 2 HOURS"))
@@ -95,5 +95,43 @@ def test_level_stream_over_many_micro_batches(spark, scratch_dir):
     raw = read_table(spark, folder, "app_log_lines")
     source = os.path.join(scratch_dir, "source")
     _arrival_files(spark, raw, source)
-    got = jobs.log_level_count_stream(spark, source, os.path.join(scratch_dir, "state"), max_files_per_trigger=1)
+    got = jobs.log_level_count_stream(spark, source, os.path.join(scratch_dir, "state"), files_per_batch=1)
     assert_same_rows(got.collect(), logs.log_level_count(spark, folder).collect())
+
+
+APP_LOG = "path string, line_offset long, line string, service string, host string, logged_at string, received_at string"
+
+
+def _log_file(spark, folder, name, rows):
+    """Made-up log lines ``(offset, logged_at, received_at)`` as one file of a log table."""
+    df = spark.createDataFrame([("/a.log", at, "INFO up", "web", None, logged, arrived) for at, logged, arrived in rows], APP_LOG)
+    times = {c: F.col(c).cast("timestamp_ntz") for c in ("logged_at", "received_at")}
+    df.withColumns(times).coalesce(1).write.parquet(f"{folder}/part={name}")
+
+
+def test_no_line_is_lost_to_another_lines_time_stamp(spark, scratch_dir):
+    source, state = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "state")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")  # half an hour off the full hours of UTC
+    try:
+        _log_file(spark, source, 1, [(0, "2026-03-05 10:10:00", "2026-03-02 10:10:00")])  # stamped in the future
+        jobs.log_level_count_hourly_stream(spark, source, state)
+        _log_file(spark, source, 2, [(9, "2026-03-02 10:20:00", "2026-03-02 10:20:01"), (0, "2026-03-05 10:10:00", "2026-03-02 10:10:00")])
+        jobs.log_level_count_hourly_stream(spark, source, state)
+        _log_file(spark, source, 3, [(18, "2026-02-20 10:59:59.5", "2026-02-20 11:00:00")])  # a file older than a day
+        counts = jobs.log_level_count_hourly_stream(spark, source, state)
+        assert sorted((str(r.window_start), r.n) for r in counts.collect()) == [
+            ("2026-02-20 10:00:00", 1), ("2026-03-02 10:00:00", 1), ("2026-03-05 10:00:00", 1),
+        ]
+        assert [str(r.window_start) for r in jobs.closed_hours(counts, state).collect()] == ["2026-02-20 10:00:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_replayed_batch_counts_once(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "source")
+    _log_file(spark, source, 1, [(0, None, "2026-03-02 10:10:00"), (9, None, "2026-03-02 10:10:00")])
+    batch = spark.read.parquet(source)
+    for _ in range(2):
+        assert jobs.new_lines(batch, 0, "received_at", scratch_dir).count() == 2
+    assert jobs.new_lines(batch, 1, "received_at", scratch_dir).count() == 0

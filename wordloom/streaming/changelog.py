@@ -1,17 +1,13 @@
-"""An exactly-once table of running results written by ``foreachBatch``.
-
-A streaming aggregation in update mode emits, per micro-batch, the keys whose
-values changed. :class:`Changelog` stores each micro-batch's rows in its own
-``batches/batch_id=<n>`` folder, overwriting that folder if the batch is
-replayed after a failure, so a retried batch never counts twice. The current
-table is the latest row of each key across batches.
-
-So that reading stays cheap for a stream that runs for months, every
-``compact_every`` batches the latest rows are written once as a compacted base
-(``compacted/upto=<n>``) and recorded in a small marker table. Readers take the
-newest recorded base plus only the batches after it, which a partition filter
-on ``batch_id`` selects. A base is used only once its marker is written, so a
-compaction interrupted midway is simply redone.
+"""Tables that micro-batches add to, each batch exactly once.
+
+Every micro-batch writes its rows to its own ``batches/batch_id=<n>`` folder and overwrites that
+folder if it runs again after a failure, so a retried batch never counts twice.
+:class:`CountLog` holds counts per key; the current count of a key is the sum over all batches.
+
+So that reading stays cheap for a stream that runs for months, every ``compact_every`` batches the sums
+are written once as a base (``compacted/upto=<n>``) and recorded in a small marker table. Readers take
+the newest recorded base and the batches after it. A base is used only once its marker is written, so a
+compaction that stops midway is simply redone.
 """
 
 from __future__ import annotations
@@ -25,57 +21,58 @@ from pyspark.sql import functions as F
 MARKER_SCHEMA = "upto long"
 
 
-class Changelog:
+def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write the rows of one micro-batch; a batch that runs again replaces what it wrote."""
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batches/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows written by :func:`write_batch`, with their ``batch_id``."""
+    schema = f"{schema}, batch_id long"
+    try:
+        return spark.read.schema(schema).parquet(f"{path}/batches")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+class CountLog:
+    """Running counts ``(keys..., n)``."""
+
     def __init__(self, path: str, keys: Sequence[str], schema: str, compact_every: int = 50):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
         self.compact_every = compact_every
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batches/batch_id={batch_id}")
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch's own counts."""
+        write_batch(counts, self.path, batch_id)
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.compact(batch.sparkSession, batch_id)
+            self.compact(counts.sparkSession, batch_id)
 
-    def _compacted_upto(self, spark: SparkSession) -> int | None:
+    def _compacted_upto(self, spark: SparkSession) -> int:
         try:
             row = spark.read.schema(MARKER_SCHEMA).parquet(f"{self.path}/compactions").agg(F.max("upto")).first()
         except AnalysisException:
-            return None
-        return None if row is None or row[0] is None else int(row[0])
-
-    def _latest(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """Latest row per key of the recorded base and the batches after it, up to ``upto``."""
-        base_id = self._compacted_upto(spark)
-        parts = []
-        if base_id is not None:
-            parts.append(
-                spark.read.schema(self.schema).parquet(f"{self.path}/compacted/upto={base_id}")
-                .withColumn("batch_id", F.lit(base_id).cast("long"))
-            )
-        try:
-            batches = spark.read.schema(self.schema + ", batch_id long").parquet(f"{self.path}/batches")
-            if base_id is not None:
-                batches = batches.where(F.col("batch_id") > base_id)
-            if upto is not None:
-                batches = batches.where(F.col("batch_id") <= upto)
-            parts.append(batches)
-        except AnalysisException:
-            pass
-        if not parts:
-            return spark.createDataFrame([], self.schema)
-        log = parts[0]
-        for p in parts[1:]:
-            log = log.unionByName(p)
-        values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-        return latest.select(*self.keys, *[F.col("v")[c].alias(c) for c in values])
+            return -1
+        return -1 if row is None or row[0] is None else int(row[0])
+
+    def _sums(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        base = self._compacted_upto(spark)
+        log = read_batches(spark, self.path, self.schema).where(F.col("batch_id") > base)
+        if upto is not None:
+            log = log.where(F.col("batch_id") <= upto)
+        log = log.drop("batch_id")
+        if base >= 0:
+            log = log.unionByName(spark.read.schema(self.schema).parquet(f"{self.path}/compacted/upto={base}"))
+        return log.groupBy(*self.keys).agg(F.sum("n").alias("n"))
 
     def compact(self, spark: SparkSession, upto: int) -> None:
-        """Write the latest rows up to batch ``upto`` as a base, then record it."""
-        self._latest(spark, upto).write.mode("overwrite").parquet(f"{self.path}/compacted/upto={upto}")
-        spark.createDataFrame([(upto,)], MARKER_SCHEMA).write.mode("append").parquet(f"{self.path}/compactions")
+        """Write the sums up to batch ``upto`` as a base, then record it."""
+        if upto > self._compacted_upto(spark):
+            self._sums(spark, upto).write.mode("overwrite").parquet(f"{self.path}/compacted/upto={upto}")
+            spark.createDataFrame([(upto,)], MARKER_SCHEMA).write.mode("append").parquet(f"{self.path}/compactions")
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The latest row of each key, as a DataFrame with the changelog's columns."""
-        return self._latest(spark)
+        """The count of each key over all batches."""
+        return self._sums(spark)

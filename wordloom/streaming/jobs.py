@@ -1,181 +1,153 @@
 """Structured Streaming jobs over the line tables.
 
-Every job reads a table as a file stream, drops redelivered copies with a
-watermarked dedupe (copies are exact, so they share their event time and the
-dedupe state can be evicted), keeps running counts in Spark's state store and
-writes them through an exactly-once :class:`Changelog`. A job's state folder
-holds its checkpoint and outputs; running it again with the same folder
-resumes where it stopped and only reads new files.
-
-``available_now=True`` processes everything that is present and stops,
-which is how a scheduled job runs; ``False`` keeps the query running.
+Every job reads a table as a file stream and counts each line once, however often and in whatever order
+it is delivered. A micro-batch drops the lines whose keys earlier batches stored. Copies of a line share
+their arrival time, so the keys are stored by day of arrival and a batch reads only the days it has rows
+of. No watermark is involved: a line is never dropped for its time stamp, and no state grows in memory.
+
+Each batch writes its keys, its counts and its late lines under its own id and replaces them if it runs
+again. A job's state folder holds its checkpoint and these tables; running it again with the same folder
+resumes where it stopped and reads only new files.
+
+``available_now=True`` processes everything that is present and stops, which is how a scheduled job runs;
+``False`` keeps the query running.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from wordloom.functions.patterns import dotted_quads, log_level
 from wordloom.functions.text import ascii_words
 from wordloom.sources.tables import ACCESS_LOG_SCHEMA, APP_LOG_SCHEMA, UPLOAD_SCHEMA
-from wordloom.streaming.changelog import Changelog
+from wordloom.streaming.changelog import CountLog, read_batches, write_batch
 
 DEFAULT_LATENESS = "2 hours"
+#: Files in one micro-batch, so that a first run over a large table is cut into batches that fit.
+FILES_PER_BATCH = 1000
+
+KEY_SCHEMA = "path string, line_offset long, arrived timestamp_ntz, day date"
+LEVEL_COUNT_SCHEMA = "level string, n bigint"
+WORD_COUNT_SCHEMA = "word string, n bigint"
+HOURLY_LEVEL_SCHEMA = "window_start timestamp_ntz, level string, n bigint"
+HOURLY_IP_SCHEMA = "window_start timestamp_ntz, ip string, n bigint"
 
 
-def read_stream(spark: SparkSession, location: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, location: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A file stream over a Parquet table; ``location`` may be a folder or a glob."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(location)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(location)
 
 
-def event_time(column: str) -> F.Column:
-    """A wall-clock ``timestamp_ntz`` column as a ``timestamp`` usable as event time."""
-    return F.col(column).cast("timestamp")
+def is_late(lateness: str) -> Column:
+    """True when the event time is missing or more than ``lateness`` before arrival."""
+    return F.col("logged_at").isNull() | (F.col("received_at") - F.col("logged_at") > F.expr(f"INTERVAL {lateness}"))
 
 
-def _start(df: DataFrame, sink: Changelog, state_dir: str, name: str, available_now: bool) -> StreamingQuery:
-    writer = (
-        df.writeStream.outputMode("update")
-        .foreachBatch(sink.write_batch)
-        .option("checkpointLocation", f"{state_dir}/checkpoints/{name}")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def hour_of(column: str) -> Column:
+    """The start of the wall-clock hour, in any session time zone."""
+    return F.expr(f"{column} - make_dt_interval(0, 0, minute({column}), extract(SECOND FROM {column}))")
 
 
-def _start_append(df: DataFrame, path: str, state_dir: str, name: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.format("parquet").outputMode("append").option("path", path).option(
-        "checkpointLocation", f"{state_dir}/checkpoints/{name}"
+def new_lines(batch: DataFrame, batch_id: int, arrival: str, state_dir: str) -> DataFrame:
+    """The lines of a micro-batch that no earlier batch had, each once; their keys are stored."""
+    keys_at = f"{state_dir}/keys"
+    keyed = batch.withColumn("day", F.to_date(arrival)).dropDuplicates(["path", "line_offset", arrival])
+    days = [row.day for row in keyed.select("day").distinct().collect()]  # one value per day of arrival
+    seen = read_batches(batch.sparkSession, keys_at, KEY_SCHEMA).where(
+        (F.col("batch_id") < batch_id) & F.col("day").isin(days)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    known = seen.select("path", "line_offset", F.col("arrived").alias(arrival))
+    fresh = keyed.join(known, ["path", "line_offset", arrival], "left_anti").persist()
+    write_batch(fresh.select("path", "line_offset", F.col(arrival).alias("arrived"), "day"), keys_at, batch_id, ["day"])
+    return fresh
 
 
-def _finish(queries: list[StreamingQuery], available_now: bool) -> None:
+def _run(stream: DataFrame, arrival: str, state_dir: str, available_now: bool,
+         handle: Callable[[DataFrame, int], None]) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_lines(batch, batch_id, arrival, state_dir)
+        handle(fresh, batch_id)
+        fresh.unpersist()
+
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{state_dir}/checkpoint")
     if available_now:
-        for q in queries:
-            q.awaitTermination()
+        writer.trigger(availableNow=True).start().awaitTermination()
+    else:
+        writer.trigger(processingTime="1 minute").start()
 
 
-def is_late(lateness: str) -> F.Column:
-    """True when the event time is missing or more than ``lateness`` before arrival."""
-    return F.col("logged_at").isNull() | (
-        F.col("received_at") - F.col("logged_at") > F.expr(f"INTERVAL {lateness}")
-    )
+def log_level_count_stream(spark: SparkSession, source: str, state_dir: str, available_now: bool = True,
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Run the per-level count stream and return the current counts ``(level, n)``."""
+    log = CountLog(f"{state_dir}/counts", ["level"], LEVEL_COUNT_SCHEMA)
 
+    def count(lines: DataFrame, batch_id: int) -> None:
+        levels = lines.select(log_level("line").alias("level")).where("level is not null")
+        log.add(levels.groupBy("level").agg(F.count("*").alias("n")), batch_id)
 
-# Running count of application log lines per level.
-LEVEL_COUNT_SCHEMA = "level string, n bigint"
+    _run(read_stream(spark, source, APP_LOG_SCHEMA, files_per_batch), "received_at", state_dir, available_now, count)
+    return log.current(spark)
 
 
-def log_level_count_stream(spark: SparkSession, source: str, state_dir: str, dedupe_delay: str = "1 day",
-                           available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the per-level count stream and return the current counts ``(level, n)``."""
-    stream = read_stream(spark, source, APP_LOG_SCHEMA, max_files_per_trigger)
-    rows = (
-        stream.select("path", "line_offset", event_time("received_at").alias("arrived"), log_level("line").alias("level"))
-        .where(F.col("level").isNotNull())
-        .withWatermark("arrived", dedupe_delay)
-        .dropDuplicates(["path", "line_offset", "arrived"])
-    )
-    counts = rows.groupBy("level").agg(F.count(F.lit(1)).alias("n"))
-    sink = Changelog(f"{state_dir}/counts", ["level"], LEVEL_COUNT_SCHEMA)
-    _finish([_start(counts, sink, state_dir, "level_counts", available_now)], available_now)
-    return sink.current(spark)
+def word_count_stream(spark: SparkSession, source: str, state_dir: str, available_now: bool = True,
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Run the word-count stream over all file versions and return ``(word, n)``."""
+    log = CountLog(f"{state_dir}/counts", ["word"], WORD_COUNT_SCHEMA)
 
+    def count(lines: DataFrame, batch_id: int) -> None:
+        words = lines.select(F.explode(ascii_words("line")).alias("word"))
+        log.add(words.groupBy("word").agg(F.count("*").alias("n")), batch_id)
 
-# Running word count over every file version as it lands.
-WORD_COUNT_SCHEMA = "word string, n bigint"
+    _run(read_stream(spark, source, UPLOAD_SCHEMA, files_per_batch), "loaded_at", state_dir, available_now, count)
+    return log.current(spark)
 
 
-def word_count_stream(spark: SparkSession, source: str, state_dir: str, dedupe_delay: str = "1 day",
-                      available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the word-count stream over all file versions and return ``(word, n)``."""
-    stream = read_stream(spark, source, UPLOAD_SCHEMA, max_files_per_trigger)
-    rows = (
-        stream.select("path", "line_offset", "line", event_time("loaded_at").alias("landed"))
-        .withWatermark("landed", dedupe_delay)
-        .dropDuplicates(["path", "line_offset", "landed"])
-    )
-    counts = rows.select(F.explode(ascii_words("line")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    sink = Changelog(f"{state_dir}/counts", ["word"], WORD_COUNT_SCHEMA)
-    _finish([_start(counts, sink, state_dir, "word_counts", available_now)], available_now)
-    return sink.current(spark)
-
-
-def _on_time_and_late(stream: DataFrame, lateness: str) -> tuple[DataFrame, DataFrame]:
-    late = is_late(lateness)
-    on_time = (
-        stream.where(~late)
-        .withColumn("event_time", event_time("logged_at"))
-        .withWatermark("event_time", lateness)
-        .dropDuplicates(["path", "line_offset", "event_time"])
-    )
-    late_rows = (
-        stream.where(late)
-        .withColumn("arrived", event_time("received_at"))
-        .withWatermark("arrived", "1 day")
-        .dropDuplicates(["path", "line_offset", "arrived"])
-        .drop("arrived")
-    )
-    return on_time, late_rows
+def _hourly(stream: DataFrame, state_dir: str, log: CountLog, values: Column, lateness: str, available_now: bool) -> None:
+    """Count the values of on-time lines per hour of event time; late lines go to ``<state>/late``."""
+    value = log.keys[1]
 
+    def count(lines: DataFrame, batch_id: int) -> None:
+        late = is_late(lateness)
+        found = lines.where(~late).select(hour_of("logged_at").alias("window_start"), F.explode(values).alias(value))
+        log.add(found.groupBy("window_start", value).agg(F.count("*").alias("n")), batch_id)
+        write_batch(lines.where(late).drop("day"), f"{state_dir}/late", batch_id)
+        write_batch(lines.agg(F.max("received_at").alias("arrived")), f"{state_dir}/arrivals", batch_id)
 
-HOURLY_LEVEL_SCHEMA = "window_start timestamp_ntz, level string, n bigint"
+    _run(stream, "received_at", state_dir, available_now, count)
 
 
-def log_level_count_hourly_stream(spark: SparkSession, source: str, state_dir: str,
-                                  lateness: str = DEFAULT_LATENESS, available_now: bool = True,
-                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly per-level counts of on-time log lines; late lines go to ``<state>/late``.
+def log_level_count_hourly_stream(spark: SparkSession, source: str, state_dir: str, lateness: str = DEFAULT_LATENESS,
+                                  available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Hourly per-level counts of on-time log lines; late lines go to ``<state>/late/batches``.
 
-    A line is late when its event time is missing or more than ``lateness``
-    before its arrival. The watermark trails the event time by ``lateness``,
-    so an on-time line is never behind it, and an hour's state is dropped once
-    the watermark passes the hour's end.
+    A line is late when its event time is missing or more than ``lateness`` before its arrival.
     """
-    stream = read_stream(spark, source, APP_LOG_SCHEMA, max_files_per_trigger)
-    on_time, late_rows = _on_time_and_late(stream, lateness)
-    counts = (
-        on_time.select("event_time", log_level("line").alias("level"))
-        .where(F.col("level").isNotNull())
-        .groupBy(F.window("event_time", "1 hour"), "level")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "level", "n")
-    )
-    sink = Changelog(f"{state_dir}/counts", ["window_start", "level"], HOURLY_LEVEL_SCHEMA)
-    queries = [
-        _start(counts, sink, state_dir, "hourly_levels", available_now),
-        _start_append(late_rows, f"{state_dir}/late", state_dir, "late_rows", available_now),
-    ]
-    _finish(queries, available_now)
-    return sink.current(spark)
+    log = CountLog(f"{state_dir}/counts", ["window_start", "level"], HOURLY_LEVEL_SCHEMA)
+    stream = read_stream(spark, source, APP_LOG_SCHEMA, files_per_batch)
+    levels = F.array_compact(F.array(log_level("line")))
+    _hourly(stream, state_dir, log, levels, lateness, available_now)
+    return log.current(spark)
 
 
-HOURLY_IP_SCHEMA = "window_start timestamp_ntz, ip string, n bigint"
+def ip_hits_per_hour_stream(spark: SparkSession, source: str, state_dir: str, lateness: str = DEFAULT_LATENESS,
+                            available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Hourly dotted-quad counts of on-time access lines; late lines go to ``<state>/late/batches``."""
+    log = CountLog(f"{state_dir}/counts", ["window_start", "ip"], HOURLY_IP_SCHEMA)
+    stream = read_stream(spark, source, ACCESS_LOG_SCHEMA, files_per_batch)
+    _hourly(stream, state_dir, log, dotted_quads("line"), lateness, available_now)
+    return log.current(spark)
 
 
-def ip_hits_per_hour_stream(spark: SparkSession, source: str, state_dir: str,
-                            lateness: str = DEFAULT_LATENESS, available_now: bool = True,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly dotted-quad counts of on-time access lines; late lines go to ``<state>/late``."""
-    stream = read_stream(spark, source, ACCESS_LOG_SCHEMA, max_files_per_trigger)
-    on_time, late_rows = _on_time_and_late(stream, lateness)
-    counts = (
-        on_time.select("event_time", F.explode(dotted_quads("line")).alias("ip"))
-        .groupBy(F.window("event_time", "1 hour"), "ip")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "ip", "n")
-    )
-    sink = Changelog(f"{state_dir}/counts", ["window_start", "ip"], HOURLY_IP_SCHEMA)
-    queries = [
-        _start(counts, sink, state_dir, "hourly_ips", available_now),
-        _start_append(late_rows, f"{state_dir}/late", state_dir, "late_rows", available_now),
-    ]
-    _finish(queries, available_now)
-    return sink.current(spark)
+def closed_hours(counts: DataFrame, state_dir: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """The rows of an hourly stream's counts whose hour is over for good.
+
+    An on-time line arrives at most ``lateness`` after its hour's end, so an hour is closed once lines
+    that arrived later than that have been read.
+    """
+    arrivals = read_batches(counts.sparkSession, f"{state_dir}/arrivals", "arrived timestamp_ntz")
+    upto = arrivals.agg(F.max("arrived").alias("upto"))
+    over = F.expr(f"window_start + INTERVAL 1 hour + INTERVAL {lateness} < upto")
+    return counts.crossJoin(F.broadcast(upto)).where(over).drop("upto")
