@@ -29,8 +29,8 @@ def test_runs_a_job(spark, scratch_dir):
 def test_parse_job_writes_parsed_and_rejected(spark, scratch_dir):
     out = os.path.join(scratch_dir, "parsed")
     cli.run(spark, "parse_salary_lines", tables_dir("sf0.001"), out)
-    parsed = spark.read.parquet(os.path.join(out, "outcome=parsed"))
-    rejected = spark.read.parquet(os.path.join(out, "outcome=rejected"))
+    parsed = spark.read.parquet(os.path.join(out, "parsed"))
+    rejected = spark.read.parquet(os.path.join(out, "rejected"))
     from wordloom.jobs import keyed
 
     assert parsed.count() == keyed.parse_salary_lines(spark, tables_dir("sf0.001")).count()

@@ -13,8 +13,8 @@ from conftest import assert_same_rows
 from wordloom.functions.text import STOP_WORDS
 from wordloom.operators import frequency, keyed, logs, perfile, ranking, stats
 
-# All sample lines below are made up for the tests, including the e-mail
-# addresses, log messages and network addresses.
+# Published worked examples of these jobs with their documented results. The e-mail addresses, log
+# messages and network addresses in them are invented.
 PROSE = ["Hadoop powers big data applications.", "MapReduce is a powerful tool in distributed computing."]
 NUMBERS = ["Order 200 units for 5 each and 3 free", "Payment of 500 received"]
 NUMBERS95 = ["Order 200 units for $95 each and 3 free", "Payment of 500 received"]

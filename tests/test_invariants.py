@@ -240,3 +240,27 @@ def test_a_hot_path_is_split_when_the_join_cannot_broadcast(spark):
             else:
                 spark.conf.set(k, v)
     assert counts == {"alpha": 300000, "beta": 300000, "delta": 500000}
+
+
+UPLOADS = "path string, line_offset long, line string, loaded_at string, load_id long"
+
+
+def test_numbers_of_replaced_uploads_do_not_matter(spark, scratch_dir):
+    """A made-up run of 40 digits, too long for an exact sum, stands only in a replaced upload."""
+    from wordloom.jobs import corpus
+
+    rows = [("/a", 0, "9" * 40, "2026-01-01 00:00:00", 1), ("/a", 0, "7 and 8", "2026-01-02 00:00:00", 2)]
+    df = spark.createDataFrame(rows, UPLOADS).withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz"))
+    df.write.parquet(f"{scratch_dir}/corpus_lines.parquet")
+    assert int(corpus.sum_numbers(spark, scratch_dir).first()[0]) == 15
+    assert corpus.average_number(spark, scratch_dir).first()[0] == 7.5
+    assert int(corpus.max_number(spark, scratch_dir).first()[0]) == 8
+
+
+def test_keyed_numbers_are_exact(spark):
+    from wordloom.operators.keyed import aggregate_by_key, approx_quantiles_by_key
+
+    rows = spark.createDataFrame([("a", 9223372036854775807), ("a", 5), ("a", -100)], "key string, value long")
+    assert aggregate_by_key(rows, ["total"]).first().total == 9223372036854775712
+    one = spark.createDataFrame([("a", 9007199254740993)], "key string, value long")
+    assert approx_quantiles_by_key(one).first().p50 == 9007199254740993

@@ -125,3 +125,32 @@ def test_offsets_round_trip_the_corpus_table(spark, scratch_dir):
 def test_plain_lines_end_at_lf_crlf_and_cr(spark, scratch_dir):
     _write_files(scratch_dir, {"mixed.txt": b"a\rb\r\nc\n\nd"})
     assert sorted(r.line for r in read_lines(spark, scratch_dir).collect()) == ["", "a", "b", "c", "d"]
+
+
+def test_offsets_count_a_byte_order_mark(spark, scratch_dir):
+    for name, end in (("closed.txt", b"\n"), ("open.txt", b"")):
+        with open(os.path.join(scratch_dir, name), "wb") as file:
+            file.write(b"\xef\xbb\xbfab\ncd\nef" + end)
+    rows = read_lines_with_offset(spark, scratch_dir).collect()
+    assert sorted((r.line, r.line_offset) for r in rows) == [("ab", 0), ("ab", 0), ("cd", 6), ("cd", 6), ("ef", 9), ("ef", 9)]
+
+
+def test_a_stream_reads_only_its_own_table(spark, scratch_dir):
+    from wordloom.sources.tables import stream_location
+
+    for name in ("app.parquet", "app.parquet_old"):
+        spark.range(3).write.parquet(os.path.join(scratch_dir, name))
+    assert spark.read.parquet(stream_location(scratch_dir, "app")).count() == 3
+
+
+def test_a_single_file_is_sorted_after_its_last_exchange(spark, scratch_dir):
+    from wordloom.sinks.text import write_key_value_text
+
+    out = os.path.join(scratch_dir, "out")
+    rows = spark.range(1000).repartition(8).selectExpr("lpad(cast(id * 7919 % 1000 as string), 4, '0') as k", "id")
+    write_key_value_text(rows, out, single_file=True)
+    parts = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert len(parts) == 1
+    with open(os.path.join(out, parts[0])) as file:
+        keys = [line.split("\t")[0] for line in file]
+    assert keys == sorted(keys) and len(keys) == 1000

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from conftest import assert_same_rows, tables_dir
 from wordloom.operators.frequency import word_count
 from wordloom.sources.current import current_lines, current_rows
 from wordloom.sources.tables import read_table
 from wordloom.tables.incremental import refresh_word_count
-from wordloom.tables.snapshot import refresh_snapshot
+from wordloom.tables.snapshot import read_snapshot, refresh_snapshot
+from wordloom.tables.versions import rows_of
 
 SCALE = "sf0.001"
 
@@ -46,7 +49,6 @@ def test_older_upload_is_ignored(spark, scratch_dir):
 def test_operators_over_the_snapshot_match_the_jobs(spark, scratch_dir):
     from wordloom.jobs import corpus
     from wordloom.operators import frequency, perfile
-    from wordloom.tables.snapshot import read_snapshot
 
     folder = tables_dir(SCALE)
     root = os.path.join(scratch_dir, "snapshot")
@@ -54,3 +56,34 @@ def test_operators_over_the_snapshot_match_the_jobs(spark, scratch_dir):
     current = read_snapshot(spark, root)
     assert_same_rows(frequency.word_count(current).collect(), corpus.word_count(spark, folder).collect())
     assert_same_rows(perfile.file_statistics(current).collect(), corpus.file_statistics(spark, folder).collect())
+
+
+def test_a_refresh_stopped_at_any_write_is_done_again(spark, scratch_dir, monkeypatch):
+    raw = read_table(spark, tables_dir(SCALE), "corpus_lines")
+    first = raw.where(F.col("loaded_at") <= _cuts(raw)[0])
+    write = DataFrameWriter.parquet
+    for step in range(1, 6):
+        root = os.path.join(scratch_dir, f"snapshot{step}")
+        before = refresh_snapshot(spark, first, root, buckets=8).collect()
+        left = iter(range(step - 1))
+
+        def stopping(self, path, *args, **options):
+            if path.startswith(root) and next(left, None) is None:
+                raise InterruptedError
+            write(self, path, *args, **options)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", stopping)
+            with pytest.raises(InterruptedError):
+                refresh_snapshot(spark, raw, root)
+        assert_same_rows(read_snapshot(spark, root).collect(), before)
+        snap = refresh_snapshot(spark, raw, root)
+        assert_same_rows(snap.collect(), current_rows(raw).select(*snap.columns).collect())
+
+
+def test_only_the_times_of_new_uploads_are_read(spark, scratch_dir):
+    raw = read_table(spark, tables_dir(SCALE), "corpus_lines")
+    newest = raw.groupBy("path").agg(F.max("loaded_at").alias("loaded_at")).orderBy(F.desc("loaded_at")).limit(1)
+    newest.write.parquet(os.path.join(scratch_dir, "newest"))
+    rows = rows_of(raw, spark.read.parquet(os.path.join(scratch_dir, "newest")))
+    assert "GreaterThanOrEqual(loaded_at" in rows._jdf.queryExecution().toString()

@@ -8,8 +8,8 @@ The output folder must not exist. Results are written as ``key<TAB>value``
 lines in key order, as ``label<TAB>value`` for one-number results, or as bare
 values for jobs that return words or lines. ``K`` is accepted by the top-k jobs
 only. The keyed aggregates report how many lines they left out;
-``parse_reading_lines`` and ``parse_salary_lines`` write the parsed rows and
-the rejected lines as two partitions of one Parquet table.
+``parse_reading_lines`` and ``parse_salary_lines`` write the typed rows and the
+rejected lines as two Parquet tables, ``parsed`` and ``rejected``.
 
 With ``--text`` the input is a plain text file or a folder tree of them, read
 as lines with their byte offsets, and the job's operator runs on those lines
@@ -35,7 +35,7 @@ from wordloom.operators import keyed as keyed_ops
 from wordloom.operators import logs as logs_ops
 from wordloom.session import build_session
 from wordloom.sinks.text import write_key_value_text, write_labeled_value, write_lines
-from wordloom.sources.tables import READING_LINES, SALARY_LINES
+from wordloom.sources.tables import READING_LINES, SALARY_LINES, exact_glob
 from wordloom.sources.text_files import read_lines_with_offset
 from wordloom.streaming import jobs as streams
 from wordloom.tables.incremental import refresh_word_count
@@ -145,7 +145,7 @@ SPECIAL_JOBS = ("word_count_single_file_export", *PARSE_JOBS)
 
 
 def _stream(fn):
-    return lambda spark, source, state: fn(spark, source.rstrip("/") + "*", state)
+    return lambda spark, source, state: fn(spark, exact_glob(source), state)
 
 
 def _refresh(fn):
@@ -170,6 +170,12 @@ def run_text(spark: SparkSession, name: str, text_input: str, output: str, k: in
     op = text_operator(name)
     df = op(lines, k) if (job.takes_k and k is not None) else op(lines)
     _write(df, job, output)
+    if job.parses:
+        _report_left_out(keyed_ops.rejected_lines(lines).count(), text_input)
+
+
+def _report_left_out(count: int, source: str) -> None:
+    print(f"{count} lines of {source} left out; the validation jobs list them", file=sys.stderr)
 
 
 def _write(df: DataFrame, job: Job, output: str) -> None:
@@ -195,8 +201,7 @@ def run(spark: SparkSession, name: str, tables_dir: str, output: str, k: int | N
     df = job.run(spark, tables_dir, k) if (job.takes_k and k is not None) else job.run(spark, tables_dir)
     _write(df, job, output)
     if job.parses:
-        left_out = keyed.rejected_count(spark, tables_dir, job.parses)
-        print(f"{left_out} lines of {job.parses} left out; the validation jobs list them", file=sys.stderr)
+        _report_left_out(keyed.rejected_count(spark, tables_dir, job.parses), job.parses)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -5,8 +5,8 @@ Each function takes a session and the folder holding the tables, reads
 an exactly repeated row once) and runs one operator. The result is a lazy
 DataFrame; nothing is collected.
 
-Jobs that need only per-line numbers compute them straight from the scan, so
-the shuffle that picks current lines carries those numbers instead of text.
+Jobs that need only per-line numbers compute them before repeated rows are
+removed, so that shuffle carries those numbers instead of text.
 """
 
 from __future__ import annotations
@@ -31,9 +31,10 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def measured(spark: SparkSession, tables_dir: str, names: tuple[str, ...], keep: tuple[str, ...] = ()) -> DataFrame:
-    """Current rows projected to per-line measures computed before the dedupe."""
-    raw = corpus(spark, tables_dir)
-    return current_rows(measure(raw, names, keep=tuple(dict.fromkeys(VERSION_KEY + keep))))
+    """Per-line measures of the current rows, computed before repeats are removed."""
+    kept = tuple(dict.fromkeys(VERSION_KEY + keep))
+    raw = corpus(spark, tables_dir).select(*dict.fromkeys((*kept, "line")))
+    return current_rows(raw, lambda rows: measure(rows, names, keep=kept))
 
 
 def _stat(spark: SparkSession, tables_dir: str, stat: LineStatistic, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -48,23 +48,12 @@ def salary_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_parsed_and_rejected(spark: SparkSession, tables_dir: str, table: str, output: str) -> None:
-    """Parse a keyed table's current lines once and write both outcomes.
-
-    ``<output>/outcome=parsed`` holds ``(path, line_offset, key, value)`` rows;
-    ``<output>/outcome=rejected`` holds ``(path, line_offset, line, reason)``,
-    the quarantine of lines the keyed jobs leave out. One pass writes both.
-    """
-    parsed = keyed.with_parse(current_lines(read_table(spark, tables_dir, table)))
-    out = parsed.select(
-        "path",
-        "line_offset",
-        F.when(F.col("_reason").isNotNull(), F.col("line")).alias("line"),
-        F.col("_key").alias("key"),
-        F.when(F.col("_reason").isNull(), F.col("_value")).alias("value"),
-        F.col("_reason").alias("reason"),
-        F.when(F.col("_reason").isNull(), "parsed").otherwise("rejected").alias("outcome"),
-    )
-    out.write.mode("errorifexists").partitionBy("outcome").parquet(output)
+    """Write the typed rows of a keyed table to ``<output>/parsed`` and its left-out lines, with the
+    reason, to ``<output>/rejected``."""
+    parse = parse_reading_lines if table == READING_LINES else parse_salary_lines
+    parse(spark, tables_dir).write.mode("errorifexists").parquet(f"{output}/parsed")
+    rejected = keyed.rejected_lines(current_lines(read_table(spark, tables_dir, table)))
+    rejected.write.mode("errorifexists").parquet(f"{output}/rejected")
 
 
 def rejected_count(spark: SparkSession, tables_dir: str, table: str) -> int:

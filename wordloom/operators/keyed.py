@@ -78,7 +78,8 @@ AGGREGATES = ("total", "n", "maximum", "minimum", "average")
 
 def aggregate_column(name: str, value: Column) -> Column:
     if name == "total":
-        return F.sum(value).cast("long").alias("total")
+        # Added up in decimal, so only a total that does not fit fails, not a sum on the way to it.
+        return F.sum(value.cast("decimal(28,0)")).cast("long").alias("total")
     if name == "n":
         return F.count(value).alias("n")
     if name == "maximum":
@@ -98,21 +99,15 @@ def aggregate_by_key(records: DataFrame, aggs: Iterable[str] = AGGREGATES, key:
 
 
 def approx_quantiles_by_key(records: DataFrame, key: str = "key", value: str = "value",
-                            key_name: str | None = None, accuracy: int = 10000) -> DataFrame:
+                            key_name: str | None = None, k: int = 1000) -> DataFrame:
     """Count and approximate 10th, 50th and 90th percentiles per key.
 
-    Each percentile is one of the key's values whose rank is within
-    ``n / accuracy`` of the exact rank; the sketches merge across tasks.
+    Each percentile is one of the key's values, kept as a whole number; with ``k`` of 1000 its rank is
+    within 0.4% of the exact one for all but about one in a hundred. The sketches merge across tasks.
     """
-    q = F.percentile_approx(F.col(value), [0.1, 0.5, 0.9], accuracy)
-    return (
-        records.groupBy(F.col(key).alias(key_name or key))
-        .agg(F.count(F.col(value)).alias("n"), q.alias("q"))
-        .select(
-            key_name or key,
-            "n",
-            F.col("q")[0].cast("long").alias("p10"),
-            F.col("q")[1].cast("long").alias("p50"),
-            F.col("q")[2].cast("long").alias("p90"),
-        )
+    name = key_name or key
+    sketches = records.groupBy(F.col(key).alias(name)).agg(
+        F.count(F.col(value)).alias("n"), F.kll_sketch_agg_bigint(F.col(value), k).alias("sketch")
     )
+    at = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+    return sketches.select(name, "n", *[F.kll_sketch_get_quantile_bigint("sketch", F.lit(r)).alias(c) for c, r in at.items()])

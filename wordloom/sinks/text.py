@@ -19,29 +19,21 @@ def as_text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-def key_value_lines(df: DataFrame, order: Sequence[str | Column] | None = None) -> DataFrame:
-    """``(value)`` text lines joining every column of ``df`` with tabs.
-
-    Rows are sorted by ``order`` (default: all columns but the last) unless
-    ``order`` is an empty list, in which case the existing order is kept.
-    """
-    cols = df.columns
-    keys = list(cols[:-1]) if order is None else list(order)
-    ordered = df.orderBy(*keys) if keys else df
-    return ordered.select(F.concat_ws("\t", *[as_text(F.col(c)) for c in cols]).alias("value"))
-
-
 def write_key_value_text(df: DataFrame, path: str, order: Sequence[str | Column] | None = None,
                          single_file: bool = False) -> None:
-    """Write ``key<TAB>value`` lines in key order to a new folder.
+    """Write all columns of ``df``, joined by tabs, in key order to a new folder.
 
-    With ``single_file`` the sorted partitions are concatenated in order into
-    one part file. The sort itself stays parallel; only the final write of the
-    (already aggregated) result is one task, which one output file requires.
+    Rows are sorted by ``order`` (default: all columns but the last) unless ``order`` is an empty list,
+    in which case the existing order is kept. With ``single_file`` the already aggregated rows go to one
+    task, which sorts them and writes one part file; a sort after the last exchange is the only order that
+    Spark guarantees in a file.
     """
-    lines = key_value_lines(df, order)
+    keys = list(df.columns[:-1]) if order is None else list(order)
     if single_file:
-        lines = lines.coalesce(1)
+        df = df.repartition(1).sortWithinPartitions(*keys) if keys else df.coalesce(1)
+    elif keys:
+        df = df.orderBy(*keys)
+    lines = df.select(F.concat_ws("\t", *[as_text(F.col(c)) for c in df.columns]).alias("value"))
     lines.write.mode("errorifexists").text(path)
 
 

@@ -5,14 +5,15 @@ is the set of rows of its latest ``loaded_at``; an exactly repeated row counts
 once. Log tables may deliver a line twice; ``(path, line_offset)`` names a
 line.
 
-Both reductions are written so that a caller can project what it needs first:
-the functions only need the key columns, so a job that wants a per-line number
-computes it before the shuffle and moves a few bytes per line instead of the
-text.
+Both reductions need only the key columns, so a job that wants a per-line number
+computes it before repeats are removed and moves a few bytes per line instead of
+the text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,29 +26,22 @@ def latest_versions(uploads: DataFrame) -> DataFrame:
     return uploads.groupBy("path").agg(F.max("loaded_at").alias("latest_loaded_at"))
 
 
-def current_rows(uploads: DataFrame) -> DataFrame:
+def current_rows(uploads: DataFrame, measured: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Rows of each path's latest upload, an exactly repeated row once.
 
-    ``uploads`` needs ``path``, ``loaded_at`` and ``line_offset``; other
-    columns are carried along and must be functions of those three (copies
-    are exact), so a plain ``distinct`` removes repeats. That dedupe hashes
-    whole rows, which spreads a hot path evenly over all tasks.
+    ``uploads`` needs ``path``, ``loaded_at`` and ``line_offset``; other columns must be functions of
+    those three (copies are exact), so a plain ``distinct`` removes repeats.
 
-    The deduped rows are then joined to the table of latest versions, which
-    has one row per path. Adaptive execution measures that table at run time
-    and broadcasts it when it is under the broadcast threshold; beyond that it
-    sort-merges on ``(path, loaded_at)`` and splits the partitions of a hot
-    path, since nothing after the join relies on that partitioning.
+    Rows of replaced uploads go first, by a join to the table of latest versions, which has one row per
+    path. Adaptive execution measures that table at run time and broadcasts it when it is small; no text
+    moves then. Otherwise it sort-merges on ``(path, loaded_at)``. Only current rows reach ``measured``,
+    which may replace the text by numbers before the shuffle that removes repeats. That shuffle is by
+    whole rows, so a hot path spreads evenly, and adaptive execution may split it in the join as well.
     """
-    columns = uploads.columns
-    deduped = uploads.distinct()
-    latest = latest_versions(uploads)
-    joined = deduped.join(
-        latest,
-        (deduped["path"] == latest["path"]) & (deduped["loaded_at"] == latest["latest_loaded_at"]),
-        "inner",
-    )
-    return joined.select(*[deduped[c] for c in columns])
+    latest = latest_versions(uploads).withColumnRenamed("path", "latest_path")
+    current = uploads.join(latest, F.expr("path = latest_path and loaded_at = latest_loaded_at"))
+    rows = measured(current.select(*uploads.columns))
+    return rows.repartition(*rows.columns).distinct()
 
 
 def current_lines(uploads: DataFrame) -> DataFrame:

@@ -50,8 +50,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_location(tables_dir: str, name: str) -> str:
-    """A glob matching a table stored as one Parquet file or as a folder of them.
+    return exact_glob(table_path(tables_dir, name))
 
-    Spark's file stream source needs a folder or a glob, not a single file.
+
+def exact_glob(path: str) -> str:
+    """A glob that matches just this path, a single file or a folder of them.
+
+    Spark's file stream source takes a folder or a glob, not a single file.
     """
-    return f"{tables_dir.rstrip('/')}/{name}.parquet*"
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"

@@ -1,18 +1,13 @@
 """The current corpus, kept up to date as new uploads land.
 
-The snapshot is a Parquet table of ``(path, line_offset, line, loaded_at,
-load_id)``: for each path, the rows of its latest upload, an exactly repeated
-row once. It is stored in buckets by a hash of ``path``, beside a table of the
-upload each path holds. A refresh reads only uploads newer than the held
-ones, and rewrites only the buckets that contain a changed path, through
-dynamic partition overwrite; a run costs in proportion to what changed, not
-to the size of the corpus.
-
-Each bucket's new content is staged first (a table cannot be overwritten
-while it is read) and then swapped in. The held-upload table is written last:
-if a run stops midway, the next run sees the same uploads as new and
-rewrites the same buckets with the same rows, so no upload is lost or
-applied twice.
+The snapshot is a Parquet table of ``(path, line_offset, line, loaded_at, load_id)``: for each path, the
+rows of its latest upload, an exactly repeated row once. It is stored in buckets by a hash of ``path``. A
+refresh reads only uploads newer than the held ones and writes only the buckets with a changed path.
+
+Nothing is ever overwritten. A refresh writes the changed buckets to a folder of its own, then a manifest
+that names the folder of every bucket and the upload that each path holds, and records the new version in
+an append-only commit log last. Readers follow the latest committed manifest. A run that stops at any
+point leaves the version before it whole, and the next run does its work again.
 """
 
 from __future__ import annotations
@@ -20,65 +15,76 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.sources.tables import UPLOAD_SCHEMA
-from wordloom.tables.versions import HELD_SCHEMA, newer_uploads, rows_of
+from wordloom.tables.versions import HELD_SCHEMA, newer_uploads, rows_of, updated_held
 
-DEFAULT_BUCKETS = 64
+#: A new snapshot gets a bucket for this many rows of its first uploads, and at least LEAST_BUCKETS.
+ROWS_PER_BUCKET = 5_000_000
+LEAST_BUCKETS = 64
 LINE_COLUMNS = ("path", "line_offset", "line", "loaded_at", "load_id")
-NEWER_SCHEMA = "path string, loaded_at timestamp_ntz, held_loaded_at timestamp_ntz, bucket int"
+COMMIT_SCHEMA = "version long, buckets int, folder string"
+MANIFEST_SCHEMA = "bucket int, folder string"
 
 
-def bucket_of(path: F.Column | str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(path) if isinstance(path, str) else path), F.lit(buckets)).cast("int")
+def bucket_of(path: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(path), F.lit(buckets)).cast("int")
 
 
-def _read_or_empty(spark: SparkSession, location: str, schema: str) -> DataFrame:
+def _latest(spark: SparkSession, root: str) -> Row | None:
     try:
-        return spark.read.schema(schema + ", bucket int").parquet(location)
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits").orderBy(F.desc("version")).first()
     except AnalysisException:
-        return spark.createDataFrame([], schema + ", bucket int")
+        return None
 
 
-def _overwrite_buckets(df: DataFrame, location: str) -> None:
-    # Rebalancing on the bucket lets adaptive execution write about one file per
-    # bucket, split a bucket that holds a hot path, and merge small ones.
-    (
-        df.hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(location)
-    )
+def _manifest(spark: SparkSession, commit: Row | None) -> dict[int, str]:
+    """The folder of each bucket that has rows: one small entry per bucket."""
+    if commit is None:
+        return {}
+    return {r.bucket: r.folder for r in spark.read.schema(MANIFEST_SCHEMA).parquet(f"{commit.folder}/manifest").collect()}
+
+
+def _lines(spark: SparkSession, folders: dict[int, str]) -> DataFrame:
+    paths = [f"{folder}/lines/bucket={bucket}" for bucket, folder in sorted(folders.items())]
+    return spark.read.schema(UPLOAD_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], UPLOAD_SCHEMA)
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The current corpus held in a snapshot folder."""
-    return _read_or_empty(spark, f"{root}/lines", UPLOAD_SCHEMA).select(*LINE_COLUMNS)
-
-
-def refresh_snapshot(spark: SparkSession, uploads: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Apply every upload newer than the held one of its path; return the snapshot."""
-    lines_at, held_at = f"{root}/lines", f"{root}/held"
-    held = _read_or_empty(spark, held_at, HELD_SCHEMA)
-    newer = newer_uploads(uploads, held.select("path", "loaded_at")).withColumn("bucket", bucket_of("path", buckets))
-    stage = f"{root}/staging/{uuid.uuid4().hex}"
-    newer.write.parquet(f"{stage}/newer")
-    newer = spark.read.schema(NEWER_SCHEMA).parquet(f"{stage}/newer")
-    # At most ``buckets`` small integers: filtering on them prunes the old
-    # snapshot to the touched bucket folders before anything is read.
-    touched = sorted(r[0] for r in newer.select("bucket").distinct().collect())
-
-    old_lines = _read_or_empty(spark, lines_at, UPLOAD_SCHEMA).where(F.col("bucket").isin(touched))
-    kept = old_lines.join(newer.select("path"), "path", "left_anti")
-    fresh = rows_of(uploads.select(*LINE_COLUMNS), newer).withColumn("bucket", bucket_of("path", buckets))
-    kept.select(*LINE_COLUMNS, "bucket").unionByName(fresh).write.parquet(f"{stage}/lines")
-
-    old_held = held.where(F.col("bucket").isin(touched)).join(newer.select("path"), "path", "left_anti")
-    old_held.unionByName(newer.select("path", "loaded_at", "bucket")).write.parquet(f"{stage}/held")
-
-    _overwrite_buckets(spark.read.schema(UPLOAD_SCHEMA + ", bucket int").parquet(f"{stage}/lines"), lines_at)
-    _overwrite_buckets(spark.read.schema(HELD_SCHEMA + ", bucket int").parquet(f"{stage}/held"), held_at)
+    return _lines(spark, _manifest(spark, _latest(spark, root))).select(*LINE_COLUMNS)
+
+
+def refresh_snapshot(spark: SparkSession, uploads: DataFrame, root: str, buckets: int | None = None) -> DataFrame:
+    """Apply every upload newer than the held one of its path; return the snapshot.
+
+    ``buckets`` sets the number of buckets of a new snapshot; later runs keep the stored one.
+    """
+    commit = _latest(spark, root)
+    if commit:
+        buckets = commit.buckets
+        held = spark.read.schema(HELD_SCHEMA).parquet(f"{commit.folder}/held")
+    else:
+        buckets = buckets or max(LEAST_BUCKETS, uploads.count() // ROWS_PER_BUCKET)
+        held = spark.createDataFrame([], HELD_SCHEMA)
+    folder = f"{root}/versions/{uuid.uuid4().hex}"
+    newer_uploads(uploads, held).write.parquet(f"{folder}/newer")
+    newer = spark.read.parquet(f"{folder}/newer")
+    touched = [r[0] for r in newer.select(bucket_of("path", buckets)).distinct().collect()]  # at most one per bucket
+    if not touched:
+        return read_snapshot(spark, root)
+
+    old = _manifest(spark, commit)
+    kept = _lines(spark, {b: old[b] for b in touched if b in old}).join(newer.select("path"), "path", "left_anti")
+    lines = kept.select(*LINE_COLUMNS).unionByName(rows_of(uploads.select(*LINE_COLUMNS), newer))
+    # Rebalancing lets adaptive execution write about one file per bucket and split one with a hot path.
+    lines = lines.withColumn("bucket", bucket_of("path", buckets)).hint("rebalance", "bucket")
+    lines.write.partitionBy("bucket").parquet(f"{folder}/lines")
+    updated_held(held, newer).write.parquet(f"{folder}/held")
+    entries = list({**old, **{bucket: folder for bucket in touched}}.items())
+    spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{folder}/manifest")
+    version = (commit.version if commit else 0) + 1
+    spark.createDataFrame([(version, buckets, folder)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/commits")
     return read_snapshot(spark, root)

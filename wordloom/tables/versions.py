@@ -32,10 +32,17 @@ def newer_uploads(uploads: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def rows_of(uploads: DataFrame, versions: DataFrame, loaded_at: str = "loaded_at") -> DataFrame:
-    """The distinct upload rows of the given ``(path, <loaded_at>)`` versions."""
-    v = versions.select("path", F.col(loaded_at).alias("_version"))
-    picked = uploads.join(v, (uploads["path"] == v["path"]) & (uploads["loaded_at"] == v["_version"]), "left_semi")
-    return picked.distinct()
+    """The distinct upload rows of the given ``(path, <loaded_at>)`` versions.
+
+    The versions' first and last time stand in the filter as literals, so a scan of Parquet files skips
+    the row groups of other times; ``versions`` should be a small written table.
+    """
+    first, last = versions.agg(F.min(loaded_at), F.max(loaded_at)).first()
+    if first is None:
+        return uploads.limit(0)
+    v = versions.select(F.col("path").alias("_path"), F.col(loaded_at).alias("_version"))
+    near = uploads.where(F.col("loaded_at").between(F.lit(first), F.lit(last)))
+    return near.join(v, F.expr("path = _path and loaded_at = _version"), "left_semi").distinct()
 
 
 def updated_held(held: DataFrame, newer: DataFrame) -> DataFrame:
