@@ -7,7 +7,7 @@ class, and that in turn backs off to counts shared by both classes. A rare expre
 class by chance, thereby says next to nothing.
 
 The counts cover every labelled text. Only the model is bounded: the VOCABULARY most frequent words
-and the BIGRAMS most frequent pairs of them; all other words have the same probability in both classes.
+and at most BIGRAMS pairs of them; all other words have the same probability in both classes.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from wordloom.llm import hashing
 from wordloom.llm.scratch import written
 
 VOCABULARY = 50_000
-BIGRAMS = 500_000
+BIGRAMS = 100_000
 DISCOUNT = 0.9
 #: Weight of the shared counts behind each class, in units of its own.
 WORD_STRENGTH = 1.0
@@ -143,9 +143,11 @@ def _ratios(rows: DataFrame) -> ToxicityModel:
         "pairs",
     )
     kinds = [F.sum((F.col(c) > 0).cast("long")).alias(f"{c}_kinds") for c in ("toxic", "ordinary")]
-    before = pairs.groupBy("k1").agg(*sums, *kinds).toPandas()  # at most VOCABULARY rows, as the next
+    contexts = written(pairs.groupBy("k1").agg(*sums, *kinds), "contexts")
+    before = contexts.toPandas()  # at most VOCABULARY rows, as the next
     after = pairs.groupBy("k2").agg(*kinds).toPandas()
-    most = pairs.orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "k0").limit(BIGRAMS).toPandas()
+    most = pairs.join(contexts.toDF("k1", "all_toxic", "all_ordinary", *contexts.columns[3:]), "k1").where(_DIFFERS)
+    most = most.orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "k0").limit(BIGRAMS).toPandas()
 
     def aligned(table, key: str, column: str) -> np.ndarray:
         out = np.zeros(len(words))
@@ -176,15 +178,23 @@ def _ratios(rows: DataFrame) -> ToxicityModel:
         c: np.maximum(most[c].to_numpy() - DISCOUNT, 0) / totals[c][one] + backoff[one] * follows[c][two]
         for c in ("toxic", "ordinary")
     }
-    ratios = np.log(likely["toxic"] / likely["ordinary"])
     return ToxicityModel(
         pairs=most["k0"].to_numpy().astype(np.int64).view(np.uint64),
-        pair_ratios=np.where(_differs(most["toxic"], most["ordinary"], totals["toxic"][one], totals["ordinary"][one]), ratios, word_ratios[two]),
+        pair_ratios=np.log(likely["toxic"] / likely["ordinary"]),
         words=words,
         word_ratios=word_ratios,
     )
 
 
+#: The same test for pairs of words, within the texts that have the first word.
+_DIFFERS = f"""
+    2 * (toxic * ln((toxic + 1e-9) / (all_toxic + 1) * (all_toxic + all_ordinary + 2) / (toxic + ordinary))
+        + ordinary * ln((ordinary + 1e-9) / (all_ordinary + 1) * (all_toxic + all_ordinary + 2) / (toxic + ordinary)))
+        > {LEAST_CHANCE}
+    and abs(ln((toxic + 1e-9) / (all_toxic + 1) / ((ordinary + 1e-9) / (all_ordinary + 1)))) > ln({LEAST_FACTOR})
+"""
+
+
 def _differs(toxic, ordinary, all_toxic, all_ordinary) -> np.ndarray:
     """Whether an expression's share differs between the classes, by a factor and beyond chance.
 
