@@ -33,7 +33,9 @@ from wordloom.llm.scratch import broadcast_if_small, written
 SKETCH_BITS = 20
 SKETCH_PARTS = 64
 MERGE_FAN_IN = 64
-MOST_MATCHES = 4
+#: Each further match asked for lets a pair differ in one more place before it is dropped, so a long
+#: prefix is worth its entries only for the first step.
+MOST_MATCHES = 2
 #: Cost of comparing two sets, in units of reading one entry of a shingle's document list.
 COMPARE_COST = 20.0
 
