@@ -6,10 +6,13 @@ of LENGTH bytes contains one anchor, at a place that depends on the string alone
 long substring with the least hash). Equal strings have equal anchors, so a string repeats exactly if
 the sorted suffix at its anchor stands beside one with the same bytes after the anchor and before it.
 
-1. The hashes of all anchors are counted. A filter of fixed size keeps the repeated ones; what it lets
-   through by chance costs time but changes nothing.
-2. Each task sorts the suffixes at the anchors left, once for equal contexts however often they occur,
-   and sends them front-coded: the length of the prefix shared with the suffix before, and the rest.
+1. The hashes of all anchors are counted, with those of their contexts: all strings an anchor stands for.
+   Where an anchor has one context at all its places, everything there repeats. Filters of bounded size
+   keep the repeated anchors and those with several contexts; what they let through by chance costs time
+   but changes nothing.
+2. Each task sorts the suffixes at the anchors with several contexts, once for equal contexts however
+   often they occur, and sends them front-coded: the length of the prefix shared with the suffix before,
+   and the rest.
 3. A loser tree merges the runs of a bucket. It knows the common prefixes from the coding and compares
    only bytes behind them. The merged order puts equal anchors together, where the strings around them
    are compared.
@@ -22,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,7 +37,9 @@ LENGTH = 200
 ANCHOR_BYTES = 50
 WINDOW = LENGTH - ANCHOR_BYTES + 1
 PLACE_BITS = 31
-FILTER_BITS = 26
+#: Bits of a filter for each anchor in it, and the most that a filter has, as a power of two.
+BITS_PER_ANCHOR = 16
+FILTER_BITS = 28
 #: Suffixes that a task sorts and sends at a time, and those that a bucket holds on average.
 RUN_SUFFIXES = 50_000
 BUCKET_SUFFIXES = 20_000
@@ -72,29 +78,41 @@ def cut_repeated_bytes(docs: DataFrame) -> DataFrame:
 def _with_spans(docs: DataFrame, row: Column) -> DataFrame:
     """``(row, text, spans)`` of every document, with a span for each range of repeated strings."""
     known = docs.select(row.alias("row"), "doc_id", "text", F.xxhash64("text").alias("version"))
-    counts = docs.select("text").mapInArrow(_anchor_hashes, "anchor long").groupBy("anchor").count().where("count > 1")
-    repeated = written(counts, "anchors")
-    bits = repeated.groupBy(F.shiftrightunsigned("anchor", 64 - FILTER_BITS + 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")
-    ).toPandas()  # at most 2**(FILTER_BITS - 6) rows
-    words = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
-    words[bits["at"].to_numpy(dtype=np.int64)] = bits["bits"]
-    shared = docs.sparkSession.sparkContext.broadcast(words.view(np.uint64))
-    buckets = max(1, (repeated.agg(F.sum("count")).first()[0] or 0) // BUCKET_SUFFIXES)
-
-    runs = docs.select("text").mapInArrow(lambda batches: _sorted_runs(batches, shared.value, buckets), RUN)
-    found = written(runs.groupBy("bucket").applyInArrow(_repeats, "context long, low int, high int"), "repeats")
+    counts = docs.select("text").mapInArrow(_anchor_hashes, "anchor long, context long").groupBy("anchor").agg(
+        F.count("*").alias("count"), F.min("context").alias("context"), F.max("context").alias("other")
+    )
+    repeated = written(counts.where("count > 1"), "anchors")
+    mixed = repeated.where("context <> other")
+    anywhere, compared = _filter(repeated), _filter(mixed)
+    buckets = max(1, (mixed.agg(F.sum("count")).first()[0] or 0) // BUCKET_SUFFIXES)
+
+    runs = docs.select("text").mapInArrow(lambda batches: _sorted_runs(batches, compared.value, buckets), RUN)
+    ranges = written(runs.groupBy("bucket").applyInArrow(_repeats, "context long, low int, high int"), "repeats")
+    whole = repeated.where("context = other").selectExpr("context", "0 as low", "cast(null as int) as high")
+    found = written(ranges.union(whole), "repeats")
     places = known.select("doc_id", "text", "version").where(f"octet_length(text) >= {LENGTH}").mapInArrow(
-        lambda batches: _places(batches, shared.value), "context long, doc_id long, version long, at long"
+        lambda batches: _places(batches, anywhere.value), "context long, doc_id long, version long, at long, last int"
     )
     starts = places.join(broadcast_if_small(found), "context").select(
-        F.col("doc_id").alias("id"), F.col("version").alias("of"), F.struct(F.expr("at + low").alias("start"), F.expr(f"at + high + {LENGTH}").alias("end")).alias("span")
+        F.col("doc_id").alias("id"), F.col("version").alias("of"), F.struct(F.expr("at + low").alias("start"), F.expr(f"at + coalesce(high, last) + {LENGTH}").alias("end")).alias("span")
     )
     spans = starts.groupBy("id", "of").agg(F.collect_set("span").alias("spans"))
     removed = written(spans.mapInArrow(_joined, spans.schema), "spans")
     return known.join(broadcast_if_small(removed, F.size("spans")), F.expr("doc_id <=> id and version = of"), "left").select("row", "text", "spans")
 
 
+def _filter(anchors: DataFrame) -> Broadcast[np.ndarray]:
+    """A bit set of the hashes in ``anchors``, by their first bits."""
+    bits = min(max((BITS_PER_ANCHOR * anchors.count()).bit_length(), 16), FILTER_BITS)
+    slot = f"shiftrightunsigned(anchor, {64 - bits})"
+    rows = anchors.groupBy(F.expr(f"shiftright({slot}, 6)").alias("at")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast({slot} & 63 as int))")).alias("bits")
+    ).toPandas()  # at most 2**(FILTER_BITS - 6) rows
+    words = np.zeros(1 << (bits - 6), dtype=np.int64)
+    words[rows["at"].to_numpy(dtype=np.int64)] = rows["bits"]
+    return anchors.sparkSession.sparkContext.broadcast(words.view(np.uint64))
+
+
 def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each anchor: its byte and hash, and the first and last start of the strings it stands for.
 
@@ -125,34 +143,41 @@ def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     edge[1:-1] = (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])
     edges = np.flatnonzero(edge)
     first, last = edges[:-1][inside[edges[:-1]]], edges[1:][inside[edges[:-1]]] - 1
-    return least[first], hashes[least[first]], first, last, sums
+    # Anchors are least hashes, so their first bits are alike until mixed.
+    return least[first], hashing.mix(hashes[least[first]]), first, last, sums
+
+
+def _contexts(at: np.ndarray, first: np.ndarray, last: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """A key for the context of each anchor: the strings it stands for and its place among them."""
+    shape = ((at - first) * 1024 + last - first).astype(np.uint64)
+    return hashing.mix(hashing.range_hashes(sums, first, last + LENGTH) + shape)
 
 
 def _anchor_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in hashing.text_slices(batches):
-        yield pa.RecordBatch.from_pydict({"anchor": _anchors(*hashing.byte_view(batch.column("text")))[1].view(np.int64)})
+        at, hashes, first, last, sums = _anchors(*hashing.byte_view(batch.column("text")))
+        contexts = _contexts(at, first, last, sums)
+        yield pa.RecordBatch.from_pydict({"anchor": hashes.view(np.int64), "context": contexts.view(np.int64)})
 
 
 def _candidates(batch: pa.RecordBatch, known: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The bytes, offsets, and anchors that the filter knows, with a key for the context of each: the
-    strings it stands for and its place among them."""
+    """The bytes, offsets, and anchors that the filter knows, with the keys of their contexts."""
     data, offsets = hashing.byte_view(batch.column("text"))
     at, hashes, first, last, sums = _anchors(data, offsets)
-    slot = hashes >> np.uint64(64 - FILTER_BITS)
+    slot = hashes >> np.uint64(64 - (64 * len(known)).bit_length() + 1)
     hit = (known[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
     at, hashes, first, last = at[hit], hashes[hit], first[hit], last[hit]
-    contexts = hashing.range_hashes(sums, first, last + LENGTH) + ((at - first) * 1024 + last - first).astype(np.uint64)
-    return data, offsets, at, hashes, first, last, hashing.mix(contexts)
+    return data, offsets, at, hashes, first, last, _contexts(at, first, last, sums)
 
 
 def _places(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in hashing.text_slices(batches):
-        _, offsets, _, _, first, _, contexts = _candidates(batch, known)
+        _, offsets, _, _, first, last, contexts = _candidates(batch, known)
         row = np.searchsorted(offsets, first, side="right") - 1
         rows = pa.array(row)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(contexts.view(np.int64)), batch.column("doc_id").take(rows), batch.column("version").take(rows), pa.array(first - offsets[row])],
-            names=["context", "doc_id", "version", "at"],
+            [pa.array(contexts.view(np.int64)), batch.column("doc_id").take(rows), batch.column("version").take(rows), pa.array(first - offsets[row]), pa.array((last - first).astype(np.int32))],
+            names=["context", "doc_id", "version", "at", "last"],
         )
 
 
