@@ -86,6 +86,13 @@ CASES = {
     "log_arrival_audit": (logs.log_arrival_audit, logs_sql.LOG_ARRIVAL_AUDIT),
     "ip_address_count": (logs.ip_address_count, logs_sql.IP_ADDRESS_COUNT),
     "top_client_ips_per_day": (logs.top_client_ips_per_day, logs_sql.TOP_CLIENT_IPS_PER_DAY),
+    "word_collocations": (corpus.word_collocations, corpus_sql.WORD_COLLOCATIONS),
+    "file_version_changes": (corpus.file_version_changes, corpus_sql.FILE_VERSION_CHANGES),
+    "left_out_line_report": (keyed.left_out_line_report, keyed_sql.LEFT_OUT_LINE_REPORT),
+    "error_pattern_digest": (logs.error_pattern_digest, logs_sql.ERROR_PATTERN_DIGEST),
+    "log_event_assembly": (logs.log_event_assembly, logs_sql.LOG_EVENT_ASSEMBLY),
+    "web_sessions": (logs.web_sessions, logs_sql.WEB_SESSIONS),
+    "web_traffic_report": (logs.web_traffic_report, logs_sql.WEB_TRAFFIC_REPORT),
 }
 
 SCALES = ("sf0.01", "odd")

@@ -141,7 +141,7 @@ def text_operator(name: str) -> Callable[..., DataFrame]:
 
 # Jobs that write tables rather than text: the parsed rows and quarantine of a keyed table.
 PARSE_JOBS = {"parse_reading_lines": READING_LINES, "parse_salary_lines": SALARY_LINES}
-SPECIAL_JOBS = ("word_count_single_file_export", *PARSE_JOBS)
+SPECIAL_JOBS = ("word_count_single_file_export", "parse_access_log_lines", *PARSE_JOBS)
 
 
 def _stream(fn):
@@ -194,6 +194,9 @@ def run(spark: SparkSession, name: str, tables_dir: str, output: str, k: int | N
     if name == "word_count_single_file_export":
         export_word_count(spark, tables_dir, output)
         return
+    if name == "parse_access_log_lines":
+        logs.write_requests(spark, tables_dir, output)
+        return
     if name in PARSE_JOBS:
         keyed.write_parsed_and_rejected(spark, tables_dir, PARSE_JOBS[name], output)
         return

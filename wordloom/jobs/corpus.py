@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators import frequency, logs, perfile, ranking, stats
 from wordloom.operators.stats import LineStatistic, measure
+from wordloom.session import fresh_folder
 from wordloom.sources.current import VERSION_KEY, current_lines, current_rows
 from wordloom.sources.tables import CORPUS_LINES, read_table
 
@@ -342,3 +343,18 @@ def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.select(
         "files", "lines", "words", distinct_words.alias("distinct_words"), "sentences", "average_word_length"
     )
+
+
+def word_collocations(spark: SparkSession, tables_dir: str, least: int = 5) -> DataFrame:
+    """Word pairs that stand together more often than their single frequencies suggest.
+
+    The pair counts are written once and read back for the pairs and all totals.
+    """
+    folder = fresh_folder(spark, "bigrams")
+    bigram_count(spark, tables_dir).write.parquet(folder)
+    return frequency.word_collocations(spark.read.parquet(folder), least)
+
+
+def file_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines that each re-upload of a file added and removed."""
+    return perfile.version_changes(corpus(spark, tables_dir).select(*VERSION_KEY, "line").distinct())

@@ -271,3 +271,29 @@ vocab AS (
 )
 SELECT t.load_id, t.path, t.loaded_at, t.lines, t.words, coalesce(v.distinct_words, 0) AS distinct_words
 FROM totals t LEFT JOIN vocab v ON t.load_id = v.load_id"""
+
+WORD_COLLOCATIONS = (
+    "WITH pairs AS (" + BIGRAM_COUNT + """),
+split AS (SELECT split_part(bigram, ' ', 1) AS a, split_part(bigram, ' ', 2) AS b, n FROM pairs),
+totals AS (
+    SELECT a AS first_word, b AS second_word, n, sum(n) OVER () AS total,
+           sum(n) OVER (PARTITION BY a) AS lefts, sum(n) OVER (PARTITION BY b) AS rights
+    FROM split
+)
+SELECT first_word, second_word, n, CAST(n AS DOUBLE) * total / (CAST(lefts AS DOUBLE) * rights) AS lift
+FROM totals WHERE n >= 5"""
+)
+
+FILE_VERSION_CHANGES = """
+WITH counts AS (
+    SELECT path, loaded_at, line, count(*) AS n
+    FROM (SELECT DISTINCT path, loaded_at, line_offset, line FROM corpus_lines) GROUP BY ALL
+),
+versions AS (
+    SELECT path, loaded_at, lag(loaded_at) OVER (PARTITION BY path ORDER BY loaded_at) AS before
+    FROM (SELECT DISTINCT path, loaded_at FROM corpus_lines)
+),
+old AS (SELECT v.path, v.loaded_at, c.line, c.n FROM versions v JOIN counts c ON c.path = v.path AND c.loaded_at = v.before),
+new AS (SELECT v.path, v.loaded_at, c.line, c.n FROM versions v JOIN counts c USING (path, loaded_at) WHERE before IS NOT NULL)
+SELECT path, loaded_at, line, coalesce(new.n, 0) - coalesce(old.n, 0) AS change
+FROM new FULL JOIN old USING (path, loaded_at, line) WHERE coalesce(new.n, 0) <> coalesce(old.n, 0)"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators import keyed
-from wordloom.sources.current import current_lines
+from wordloom.sources.current import VERSION_KEY, current_lines, current_rows
 from wordloom.sources.tables import READING_LINES, SALARY_LINES, read_table
 
 
@@ -120,3 +120,17 @@ def total_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salary_summary_by_dept(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum, count, maximum, minimum and mean salary per department in one pass."""
     return keyed.aggregate_by_key(_salaries(spark, tables_dir), keyed.AGGREGATES, key="dept")
+
+
+def left_out_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each temperature and salary file that the keyed jobs use or leave out, by reason."""
+
+    def reasons(rows: DataFrame) -> DataFrame:
+        return keyed.with_parse(rows).select(*VERSION_KEY, "_reason")
+
+    readings, salaries = (
+        keyed.left_out_by_file(current_rows(read_table(spark, tables_dir, table).select(*VERSION_KEY, "line"), reasons))
+        .select(F.lit(table).alias("source"), "*")
+        for table in (READING_LINES, SALARY_LINES)
+    )
+    return readings.union(salaries)

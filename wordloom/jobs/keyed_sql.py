@@ -68,3 +68,12 @@ MAX_SALARY = SALARIES + "SELECT k AS dept, max(v) AS maximum FROM valid GROUP BY
 TOTAL_SALARY = SALARIES + "SELECT k AS dept, CAST(sum(v) AS BIGINT) AS total FROM valid GROUP BY k"
 
 SALARY_SUMMARY_BY_DEPT = SALARIES + _SUMMARY.format(key="dept")
+
+_LEFT_OUT = """SELECT '{}' AS source, path, count(*) AS lines, count(*) FILTER (WHERE nf = 2 AND v IS NOT NULL) AS used,
+       count(*) FILTER (WHERE nf <> 2) AS field_count, count(*) FILTER (WHERE nf = 2 AND v IS NULL) AS bad_value
+FROM checked GROUP BY path"""
+
+LEFT_OUT_LINE_REPORT = (
+    "SELECT * FROM (" + READINGS + _LEFT_OUT.format("reading_lines") + ") UNION ALL "
+    "SELECT * FROM (" + SALARIES + _LEFT_OUT.format("salary_lines") + ")"
+)

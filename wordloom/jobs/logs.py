@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.patterns import dotted_quads, email_domains, log_level
-from wordloom.operators import logs
+from wordloom.operators import events, logs, web
+from wordloom.session import fresh_folder
 from wordloom.sources.current import LOG_LINE_KEY, distinct_log_lines
 from wordloom.sources.tables import ACCESS_LOG_LINES, APP_LOG_LINES, read_table
 
@@ -93,3 +94,42 @@ def log_arrival_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival day: rows, redelivered copies and late first arrivals."""
     raw = app_log(spark, tables_dir).select(*LOG_LINE_KEY, "logged_at", "received_at")
     return logs.log_arrival_audit(raw)
+
+
+def error_pattern_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recurring ERROR and FATAL messages per service, without the ids they carry: lines, hosts, first and
+    last time."""
+    raw = app_log(spark, tables_dir).withColumn("level", log_level("line"))
+    errors = raw.where(F.col("level").isin(*logs.ERROR_LEVELS)).select(
+        *LOG_LINE_KEY, "service", "level", events.message_pattern("line").alias("pattern"), "host", "logged_at"
+    )
+    return events.error_digest(distinct_log_lines(errors))
+
+
+def log_event_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole log events: each message with the stack trace that follows it."""
+    raw = app_log(spark, tables_dir).select(*LOG_LINE_KEY, "line", "service", "logged_at")
+    return events.assemble_events(distinct_log_lines(raw))
+
+
+def web_sessions(spark: SparkSession, tables_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Visits per client address, which end after a pause of ``pause_minutes``."""
+    raw = access_log(spark, tables_dir).select(*LOG_LINE_KEY, web.first_address().alias("ip"), "logged_at")
+    return web.sessions(distinct_log_lines(raw.where("ip <> '' and logged_at is not null")), pause_minutes)
+
+
+def write_requests(spark: SparkSession, tables_dir: str, output: str) -> None:
+    """Write parsed access log lines to ``<output>/requests`` and all others to ``<output>/rejected``."""
+    raw = access_log(spark, tables_dir).select(*LOG_LINE_KEY, "server", "logged_at", "line")
+    parsed = web.with_request(distinct_log_lines(raw))
+    request = ["client", "method", "target", "status", "bytes"]
+    parsed.where("client is not null").drop("line").write.parquet(f"{output}/requests")
+    parsed.where("client is null").drop(*request).write.parquet(f"{output}/rejected")
+
+
+def web_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, failures, bytes and rejected lines per day and server, from freshly parsed tables."""
+    output = fresh_folder(spark, "web_traffic")
+    write_requests(spark, tables_dir, output)
+    requests, rejected = (spark.read.parquet(f"{output}/{name}") for name in ("requests", "rejected"))
+    return web.traffic_by_day(requests.unionByName(rejected.drop("line"), allowMissingColumns=True))

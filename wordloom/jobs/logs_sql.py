@@ -67,3 +67,67 @@ SELECT day, ip, n, CAST(rank AS INTEGER) AS rank FROM (
     SELECT day, ip, n, row_number() OVER (PARTITION BY day ORDER BY n DESC, ip) AS rank
     FROM (SELECT CAST(logged_at AS DATE) AS day, ip, count(*) AS n FROM ips WHERE logged_at IS NOT NULL GROUP BY 1, 2)
 ) WHERE rank <= 10"""
+
+ERROR_PATTERN_DIGEST = r"""
+WITH app AS (SELECT DISTINCT ON (path, line_offset) * FROM app_log_lines),
+parts AS (
+    SELECT *, regexp_extract(regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                             '(?s)^([^ \t\n\x0B\f\r]+)[ \t\n\x0B\f\r]+(.+)$', ['level', 'message']) AS p
+    FROM app
+),
+errors AS (
+    SELECT service, p.level AS level, host, logged_at,
+           array_to_string(list_transform(regexp_extract_all(p.message, '[^ \t\n\x0B\f\r]+'),
+                                          lambda t: CASE WHEN regexp_matches(t, '[0-9@=]') THEN '*' ELSE t END), ' ') AS pattern
+    FROM parts WHERE p.level IN ('ERROR', 'FATAL')
+)
+SELECT service, level, pattern, count(*) AS n, count(DISTINCT host) AS hosts,
+       min(logged_at) AS first_seen, max(logged_at) AS last_seen
+FROM errors GROUP BY service, level, pattern"""
+
+LOG_EVENT_ASSEMBLY = APP_LINES + r""",
+marked AS (
+    SELECT a.*, l.level, l.level IS NULL AND (a.line LIKE chr(9) || '%' OR a.line LIKE 'Caused by:%') AS follows
+    FROM app a LEFT JOIN leveled l USING (path, line_offset)
+),
+numbered AS (
+    SELECT *, greatest(1, sum(CASE WHEN follows THEN 0 ELSE 1 END) OVER w
+                          + CASE WHEN first_value(follows) OVER w THEN 1 ELSE 0 END) AS event
+    FROM marked WINDOW w AS (PARTITION BY path ORDER BY line_offset)
+)
+SELECT path, min(line_offset) AS line_offset, first(service ORDER BY line_offset) AS service,
+       first(level ORDER BY line_offset) AS level, first(logged_at ORDER BY line_offset) AS logged_at,
+       count(*) AS lines, string_agg(line, chr(10) ORDER BY line_offset) AS text
+FROM numbered GROUP BY path, event"""
+
+WEB_SESSIONS = r"""
+WITH requests AS (
+    SELECT regexp_extract(line, '[0-9]{1,3}(?:\.[0-9]{1,3}){3}') AS ip, logged_at
+    FROM (SELECT DISTINCT ON (path, line_offset) * FROM access_log_lines) WHERE logged_at IS NOT NULL
+),
+begun AS (
+    SELECT *, CASE WHEN logged_at - lag(logged_at) OVER (PARTITION BY ip ORDER BY logged_at) <= INTERVAL 30 MINUTE
+                   THEN 0 ELSE 1 END AS begins
+    FROM requests WHERE ip <> ''
+),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY ip ORDER BY logged_at ROWS UNBOUNDED PRECEDING) AS s FROM begun)
+SELECT ip, min(logged_at) AS session_start, max(logged_at) AS session_end, count(*) AS requests
+FROM numbered GROUP BY ip, s"""
+
+WEB_TRAFFIC_REPORT = r"""
+WITH tokens AS (
+    SELECT logged_at, server, regexp_extract_all(line, '[^ \t\n\x0B\f\r]+') AS t
+    FROM (SELECT DISTINCT ON (path, line_offset) * FROM access_log_lines)
+),
+parsed AS (
+    SELECT *, len(t) >= 3 AND regexp_full_match(t[-2], '[a-zA-Z]+') AND t[-1] LIKE '/%' AS short,
+           len(t) >= 5 AND regexp_full_match(t[-4], '[a-zA-Z]+') AND t[-3] LIKE '/%' AND regexp_full_match(t[-2], '[0-9]{3}')
+               AND regexp_full_match(t[-1], '[0-9]+') AND TRY_CAST(t[-1] AS BIGINT) IS NOT NULL AS long
+    FROM tokens
+)
+SELECT CAST(logged_at AS DATE) AS day, server, count(*) FILTER (WHERE short OR long) AS requests,
+       count(*) FILTER (WHERE long AND t[-2] LIKE '4%') AS client_errors,
+       count(*) FILTER (WHERE long AND t[-2] LIKE '5%') AS server_errors,
+       CAST(coalesce(sum(CAST(CASE WHEN long THEN t[-1] END AS HUGEINT)), 0) AS DECIMAL(38,0)) AS bytes,
+       count(*) FILTER (WHERE NOT coalesce(short OR long, false)) AS rejected
+FROM parsed GROUP BY 1, 2"""

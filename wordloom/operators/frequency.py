@@ -121,6 +121,22 @@ def bigram_count(lines: DataFrame) -> DataFrame:
     return lines.select(F.explode(pairs).alias("bigram")).groupBy("bigram").agg(_n())
 
 
+def word_collocations(bigrams: DataFrame, least: int = 5) -> DataFrame:
+    """Word pairs of a written ``(bigram, n)`` table that occur at least ``least`` times, with their lift.
+
+    ``lift`` compares a pair's count with what the counts of its first and second word suggest: above 1,
+    the words stand together more often than by chance. Rarer pairs count in all totals.
+    """
+    words = F.split("bigram", " ")
+    pairs = bigrams.select(words[0].alias("first_word"), words[1].alias("second_word"), "n")
+    total = float(bigrams.agg(F.sum("n")).first()[0] or 0)
+    left = pairs.groupBy("first_word").agg(F.sum("n").cast("double").alias("left"))
+    right = pairs.groupBy("second_word").agg(F.sum("n").cast("double").alias("right"))
+    frequent = pairs.where(F.col("n") >= least).join(left, "first_word").join(right, "second_word")
+    lift = F.col("n") * F.lit(total) / (F.col("left") * F.col("right"))
+    return frequent.select("first_word", "second_word", "n", lift.alias("lift"))
+
+
 def palindromes(lines: DataFrame) -> DataFrame:
     """Words equal to their reverse ignoring case; groups keep the word's case."""
     w = words(lines)

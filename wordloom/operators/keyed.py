@@ -73,6 +73,17 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def left_out_by_file(parsed: DataFrame) -> DataFrame:
+    """Lines per path of :func:`with_parse` rows: all, used, and left out for each reason."""
+    reason = F.col("_reason")
+    return parsed.groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(reason.isNull()).alias("used"),
+        F.count_if(reason == FIELD_COUNT).alias(FIELD_COUNT),
+        F.count_if(reason == BAD_VALUE).alias(BAD_VALUE),
+    )
+
+
 AGGREGATES = ("total", "n", "maximum", "minimum", "average")
 
 

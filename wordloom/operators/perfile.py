@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import STOP_WORDS, as_decimal, base_name, digit_runs
@@ -165,3 +165,23 @@ def upload_profile(uploads: DataFrame) -> DataFrame:
     return totals.join(vocab, "load_id", "left").select(
         "load_id", "path", "loaded_at", "lines", "words", F.coalesce("distinct_words", F.lit(0)).alias("distinct_words")
     )
+
+
+def version_changes(rows: DataFrame) -> DataFrame:
+    """Lines that each later upload of a path added or removed: ``(path, loaded_at, line, change)``.
+
+    ``rows`` holds every upload's distinct ``(path, loaded_at, line_offset, line)`` rows. A line's count in
+    an upload adds to that upload and is taken from the next one, so uploads need no join to each other.
+    """
+    counts = rows.groupBy("path", "loaded_at", "line").agg(F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("path").orderBy("loaded_at")
+    uploads = rows.select("path", "loaded_at").distinct().select(
+        "path", "loaded_at", F.lead("loaded_at").over(in_order).alias("next"), (F.row_number().over(in_order) > 1).alias("later")
+    )
+    own = F.struct(F.when(F.col("later"), F.col("loaded_at")).alias("loaded_at"), F.col("n").alias("change"))
+    following = F.struct(F.col("next").alias("loaded_at"), (-F.col("n")).alias("change"))
+    changes = counts.join(uploads, ["path", "loaded_at"]).select("path", "line", F.inline(F.array(own, following)))
+    return (
+        changes.where("loaded_at is not null").groupBy("path", "loaded_at", "line").agg(F.sum("change").alias("change"))
+        .where("change <> 0")
+    )
