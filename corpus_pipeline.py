@@ -15,7 +15,7 @@ from wordloom.llm.mixing import mixed
 from wordloom.llm.near_duplicates import without_near_duplicates
 from wordloom.llm.queries import documents, piece_model
 from wordloom.llm.repeated_bytes import cut_repeated_bytes
-from wordloom.llm.scratch import written
+from wordloom.llm.scratch import broadcast_if_small, written
 from wordloom.llm.sentencepiece_fst import encode_pieces
 from wordloom.llm.toxicity import toxicity_model, without_toxic
 from wordloom.sources.tables import read_table
@@ -24,7 +24,7 @@ from wordloom.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model of the labelled ones finds toxic."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    return without_toxic(docs, toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return without_toxic(docs, toxicity_model(docs.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

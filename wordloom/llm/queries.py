@@ -14,6 +14,7 @@ from wordloom.llm.nearest import nearest_vectors
 from wordloom.llm.quality import apply_policy, quality_ledger
 from wordloom.llm.repeated_bytes import without_repeated_bytes
 from wordloom.llm.repeated_sentences import without_repeated_sentences
+from wordloom.llm.scratch import broadcast_if_small
 from wordloom.llm.sentencepiece_fst import encode_pieces
 from wordloom.llm.token_files import read_token_digests, write_token_files
 from wordloom.llm.toxicity import toxicity_model, toxicity_scores
@@ -56,7 +57,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir)
     held_out = fold(3) == 1
     labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scores = toxicity_scores(docs, toxicity_model(docs.join(labels, "doc_id")))
+    scores = toxicity_scores(docs, toxicity_model(docs.join(broadcast_if_small(labels), "doc_id")))
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )

@@ -76,9 +76,9 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.7) -> DataFrame:
     """The rows of ``docs`` that score below ``limit``; all columns stay."""
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-    kept = _evidence(rows, model)
-    return kept.where(F.col("evidence") < limit).select("row.*")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    kept = _evidence(docs.select(others.alias("row"), "text"), model, keep_text=True).where(F.col("evidence") < limit)
+    return kept.select([F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +106,7 @@ def _ratios(rows: DataFrame) -> ToxicityModel:
         """Texts of each class per expression; one that a text repeats counts once."""
 
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in hashing.text_slices(batches, limit=1 << 24):
+            for batch in hashing.text_slices(batches, limit=1 << 22):
                 words, ends = _words(batch)
                 keys, at = keys_of(words, ends)
                 row = np.repeat(np.arange(batch.num_rows), np.diff(ends))[at]
@@ -146,7 +146,8 @@ def _ratios(rows: DataFrame) -> ToxicityModel:
     contexts = written(pairs.groupBy("k1").agg(*sums, *kinds), "contexts")
     before = contexts.toPandas()  # at most VOCABULARY rows, as the next
     after = pairs.groupBy("k2").agg(*kinds).toPandas()
-    most = pairs.join(contexts.toDF("k1", "all_toxic", "all_ordinary", *contexts.columns[3:]), "k1").where(_DIFFERS)
+    context_totals = contexts.toDF("k1", "all_toxic", "all_ordinary", *contexts.columns[3:])
+    most = pairs.join(F.broadcast(context_totals), "k1").where(_DIFFERS)
     most = most.orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "k0").limit(BIGRAMS).toPandas()
 
     def aligned(table, key: str, column: str) -> np.ndarray:
@@ -208,8 +209,8 @@ def _differs(toxic, ordinary, all_toxic, all_ordinary) -> np.ndarray:
     return (chance > LEAST_CHANCE) & (np.abs(np.log(one / two)) > np.log(LEAST_FACTOR))
 
 
-def _evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows without their text, with ``evidence``, calibrated if the model is."""
+def _evidence(rows: DataFrame, model: ToxicityModel, keep_text: bool = False) -> DataFrame:
+    """The rows with ``evidence``, calibrated if the model is, and without their text unless it is kept."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,10 +229,10 @@ def _evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
             evidence = (sums[ends[1:]] - sums[ends[:-1]]) / np.maximum(np.diff(ends), 1)
             if m.levels is not None:
                 evidence = np.interp(evidence, m.levels, m.chances)
-            others = [c for c in batch.schema.names if c != "text"]
+            others = [c for c in batch.schema.names if keep_text or c != "text"]
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in others], pa.array(evidence)], names=[*others, "evidence"])
 
-    others = StructType([field for field in rows.schema if field.name != "text"])
+    others = StructType([field for field in rows.schema if keep_text or field.name != "text"])
     return rows.mapInArrow(weigh, others.add("evidence", "double"))
 
 
