@@ -138,6 +138,13 @@ def test_repeated_sentences(docs, empty):
     assert without_repeated_sentences(empty).count() == 0
 
 
+def test_repeated_short_sentences(spark):
+    passage = " ".join(f"{w}!!" for w in re.findall(r"\w+", prose(70, 60)))
+    rows = [(1, passage), (2, passage), (3, f"Before it. {passage} And after."), (4, "Yes. No. Yes."), (5, "Yes. No. Yes.")]
+    found = {r.doc_id: r.text for r in without_repeated_sentences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: passage, 2: "", 3: "Before it. And after.", 4: rows[3][1], 5: rows[4][1]}
+
+
 def test_source_mix(docs, empty):
     rows = source_mix(docs).collect()
     assert sorted(r["size"] for r in rows) == sorted(len(WORD.findall(t or "")) for _, t in texts())

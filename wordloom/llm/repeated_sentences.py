@@ -1,9 +1,9 @@
 """Removal of passages that repeat across documents, by sliding spans of sentences.
 
 Every run of SPAN consecutive sentences of a document is hashed, and equal hashes meet in one global
-aggregation. The first place of each repeated run keeps its sentences; every other place loses all
-sentences that the run covers. Runs overlap, so a passage goes from its first repeated sentence to its
-last however long it is, and single common sentences stay.
+aggregation. The first place of each repeated run keeps its words; every other place loses all words
+that the run covers. Runs overlap, so a passage goes from its first repeated sentence to its last
+however long it is, and single common sentences stay.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from wordloom.llm import hashing
 from wordloom.llm.scratch import broadcast_if_small, written
 
 SPAN = 3
-#: Shorter runs, such as three one-word sentences, repeat by chance and are left alone.
+#: Fewer words, such as three one-word sentences, repeat by chance, so a shorter run takes in what follows.
 LEAST_WORDS = 12
 #: A sentence of more words is cut into pieces of this many, so text without full stops has runs too.
 LONGEST_SENTENCE = 16
@@ -30,10 +30,11 @@ SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 def without_repeated_sentences(docs: DataFrame, span: int = SPAN) -> DataFrame:
     """``(doc_id, n_sentences, n_removed, text)`` for every row of ``docs (doc_id, text)``.
 
-    A sentence ends at ``.``, ``!`` or ``?`` before white space, at a line end and at the text's end.
-    Runs are equal if their words are, whatever white space or case of A-Z they have. The first place
-    is the one with the smallest ``doc_id`` (null first) and, in a document, the earliest. Rows equal in
-    ``doc_id`` and text count as one document. A null text has no sentences and stays null.
+    A sentence ends at ``.``, ``!`` or ``?`` before white space, at a line end and at the text's end;
+    ``n_removed`` of them lost words. Runs are equal if their words are, whatever white space or case of
+    A-Z they have. The first place is the one with the smallest ``doc_id`` (null first) and, in a
+    document, the earliest. Rows equal in ``doc_id`` and text count as one document. A null text has no
+    sentences and stays null.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
 
@@ -41,21 +42,20 @@ def without_repeated_sentences(docs: DataFrame, span: int = SPAN) -> DataFrame:
         for batch in hashing.text_slices(batches):
             data, offsets = hashing.byte_view(batch.column("text"))
             words, rows = hashing.word_hashes(data, offsets)
-            first, ends, _ = _sentences(data, offsets)
+            _, marks, lines = _sentence_ends(data, offsets)
+            at, upto = _runs(rows, _cut_long(marks | lines), span)
+            at, upto = np.divmod(np.unique(at * (len(words) + 1) + upto), len(words) + 1)
             sums = np.r_[np.uint64(0), np.cumsum(words * hashing.powers("up", len(words)))]
-            row_of = np.repeat(np.arange(batch.num_rows), np.diff(ends))
-            at = np.flatnonzero(np.arange(len(first)) + span <= ends[1:][row_of])
-            upto = np.r_[first, len(words)][at + span]
-            at, upto = at[upto - first[at] >= LEAST_WORDS], upto[upto - first[at] >= LEAST_WORDS]
-            keys = hashing.range_hashes(sums, first[at], upto)
-            row = pa.array(row_of[at])
+            keys = hashing.range_hashes(sums, at, upto)
+            row_of = np.searchsorted(rows, at, side="right") - 1
+            row = pa.array(row_of)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.view(np.int64)), batch.column("doc_id").take(row), batch.column("version").take(row),
-                 pa.array((at - ends[:-1][row_of[at]]).astype(np.int32))],
-                names=["run", "doc_id", "version", "at"],
+                 pa.array((at - rows[row_of]).astype(np.int32)), pa.array((upto - rows[row_of]).astype(np.int32))],
+                names=["run", "doc_id", "version", "at", "upto"],
             )
 
-    found = docs.where("text is not null").mapInArrow(runs, "run long, doc_id long, version long, at int")
+    found = docs.where("text is not null").mapInArrow(runs, "run long, doc_id long, version long, at int, upto int")
     place = F.struct("doc_id", "version", "at")
     repeated = written(
         found.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select(
@@ -65,25 +65,28 @@ def without_repeated_sentences(docs: DataFrame, span: int = SPAN) -> DataFrame:
     )
     same = F.expr("doc_id <=> first_id and version = first_version and at = first_at")
     covered = found.join(broadcast_if_small(repeated), "run").where(~same)
-    removed = covered.groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of")).agg(F.collect_set("at").alias("runs"))
-    removed = broadcast_if_small(written(removed, "covered_runs"), F.size("runs"))
-    marked = docs.join(removed, F.expr("doc_id <=> id and version = of"), "left").select("doc_id", "text", "runs")
+    removed = covered.groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of")).agg(F.collect_set(F.struct("at", "upto")).alias("runs"))
+    removed = removed.select("id", "of", F.col("runs.at").alias("starts"), F.col("runs.upto").alias("ends"))
+    removed = broadcast_if_small(written(removed, "covered_runs"), F.size("starts"))
+    marked = docs.join(removed, F.expr("doc_id <=> id and version = of"), "left").select("doc_id", "text", "starts", "ends")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.text_slices(batches):
             data, offsets = hashing.byte_view(batch.column("text"))
-            _, ends, starts = _sentences(data, offsets)
-            texts, counts, gone = batch.column("text").to_pylist(), np.diff(ends), np.zeros(batch.num_rows, dtype=np.int64)
-            for row, places in enumerate(batch.column("runs").to_pylist()):
-                if not places:
+            starts, marks, lines = _sentence_ends(data, offsets)
+            rows, sentence = np.searchsorted(starts, offsets), np.r_[0, np.cumsum(marks | lines)]
+            texts, counts, gone = batch.column("text").to_pylist(), np.diff(sentence[rows]), np.zeros(batch.num_rows, dtype=np.int64)
+            for row, (begins, ends) in enumerate(zip(batch.column("starts"), batch.column("ends"))):
+                if not begins.is_valid:
                     continue
-                drop = np.zeros(counts[row] + span, dtype=bool)
-                for i in range(span):
-                    drop[np.array(places) + i] = True
-                # A sentence goes with the white space behind it.
-                edges = np.r_[starts[ends[row] : ends[row + 1]], offsets[row + 1]]
-                kept = [data[offsets[row] : edges[0]]] + [data[edges[i] : edges[i + 1]] for i in np.flatnonzero(~drop[: counts[row]])]
-                texts[row], gone[row] = b"".join(k.tobytes() for k in kept).decode(), drop.sum()
+                n = rows[row + 1] - rows[row]
+                depth = np.bincount(begins.values, minlength=n + 1) - np.bincount(ends.values, minlength=n + 1)
+                drop = np.cumsum(depth)[:n] > 0
+                # A word goes with the white space behind it.
+                first = np.flatnonzero(np.diff(drop, prepend=False))
+                edges = [offsets[row], *np.r_[starts[rows[row] : rows[row + 1]], offsets[row + 1]][first], offsets[row + 1]]
+                texts[row] = b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])).decode()
+                gone[row] = len(np.unique(sentence[rows[row] : rows[row + 1]][drop]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts), pa.array(gone), pa.array(texts, pa.string())],
                 names=["doc_id", "n_sentences", "n_removed", "text"],
@@ -92,17 +95,42 @@ def without_repeated_sentences(docs: DataFrame, span: int = SPAN) -> DataFrame:
     return marked.mapInArrow(cut, "doc_id long, n_sentences long, n_removed long, text string")
 
 
-def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first word of each sentence, the offsets of each row's first sentence, and the first byte of
-    each sentence."""
+def _sentence_ends(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first byte of each word, whether it ends a sentence by its mark or as a text's last word, and
+    whether it ends a line."""
     starts, ends, rows = hashing.word_ranges(data, offsets)
-    if not len(starts):
-        return np.zeros(0, dtype=np.int64), np.zeros(len(offsets), dtype=np.int64), starts
-    lines = np.r_[0, np.cumsum(data == 10)]
-    begins = np.ones(len(starts), dtype=bool)
-    begins[1:] = SENTENCE_ENDS[data[ends[:-1] - 1]] | (lines[starts[1:]] != lines[ends[:-1]])
-    begins[rows[:-1][rows[:-1] < len(starts)]] = True
-    places = np.arange(len(starts))
-    begins |= (places - np.maximum.accumulate(np.where(begins, places, 0))) % LONGEST_SENTENCE == 0
-    first = np.flatnonzero(begins)
-    return first, np.searchsorted(first, rows), starts[first]
+    marks, lines = SENTENCE_ENDS[data[ends - 1]], np.zeros(len(starts), dtype=bool)
+    marks[rows[1:][np.diff(rows) > 0] - 1] = True
+    breaks = np.r_[0, np.cumsum(data == 10)]
+    lines[:-1] = breaks[starts[1:]] != breaks[ends[:-1]]
+    return starts, marks, lines
+
+
+def _cut_long(ends: np.ndarray) -> np.ndarray:
+    """The sentence ends, with those of the pieces of long sentences."""
+    places = np.arange(len(ends))
+    begins = np.r_[True, ends[:-1]][: len(ends)]
+    within = places - np.maximum.accumulate(np.where(begins, places, 0))
+    return ends | (within % LONGEST_SENTENCE == LONGEST_SENTENCE - 1)
+
+
+def _runs(rows: np.ndarray, ends: np.ndarray, span: int) -> np.ndarray:
+    """The first word of each run and the one behind it: the shortest run from every sentence on, and the
+    shortest up to every sentence end, so that a repeated passage is covered to both its ends."""
+    sentences = np.r_[0, np.flatnonzero(ends) + 1]
+    begins, upto = sentences[:-1], sentences[1:]
+    far = np.full(span, len(ends) + 1)
+
+    whole = np.r_[sentences, far][np.searchsorted(sentences, begins) + span]
+    end = np.searchsorted(upto, np.maximum(whole, begins + LEAST_WORDS))
+    there = end < len(upto)
+    onward = np.stack([begins[there], upto[end[there]]])
+
+    whole = np.r_[np.full(span, -1), sentences][1 : len(sentences)]
+    begin = np.searchsorted(begins, np.minimum(whole, upto - LEAST_WORDS), side="right") - 1
+    there = begin >= 0
+    back = np.stack([begins[begin[there]], upto[there]])
+
+    found = np.concatenate([onward, back], axis=1)
+    first, last = np.searchsorted(rows, [found[0], found[1] - 1], side="right")
+    return found[:, first == last]  # within one text
