@@ -145,6 +145,17 @@ def test_repeated_short_sentences(spark):
     assert found == {1: passage, 2: "", 3: "Before it. And after.", 4: rows[3][1], 5: rows[4][1]}
 
 
+def test_repeated_words_without_full_stops(spark):
+    """Any 50 words that an earlier text has are found, at any offset and however their lines are wrapped."""
+    plain = [re.sub("[.,]", "", prose(seed, 50)) for seed in range(200, 240)]
+    around = [re.sub("[.,]", "", prose(seed, 40)).split() for seed in range(300, 340)]
+    rows = [(i, " ".join([*a[:i], p, *a[i:]])) for i, (p, a) in enumerate(zip(plain, around))]
+    rows += [(100 + i, "\n".join([*a[i:], *p.split(), *a[:i]])) for i, (p, a) in enumerate(zip(plain, reversed(around)))]
+    found = {r.doc_id: r for r in without_repeated_sentences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[i].text == rows[i][1] for i in range(40))
+    assert all(found[100 + i].n_removed > 0 and " ".join(found[100 + i].text.split()).find(p) < 0 for i, p in enumerate(plain))
+
+
 def test_source_mix(docs, empty):
     rows = source_mix(docs).collect()
     assert sorted(r["size"] for r in rows) == sorted(len(WORD.findall(t or "")) for _, t in texts())

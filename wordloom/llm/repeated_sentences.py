@@ -3,7 +3,11 @@
 Every run of SPAN consecutive sentences of a document is hashed, and equal hashes meet in one global
 aggregation. The first place of each repeated run keeps its words; every other place loses all words
 that the run covers. Runs overlap, so a passage goes from its first repeated sentence to its last
-however long it is, and single common sentences stay.
+however long it is, and short common sentences stay.
+
+Not every repeated passage consists of whole sentences, and some texts have no full stops. So sentences
+are cut into pieces where their own words say so, and LONG_RUN words in whole pieces are a run too. Any
+4 * LONGEST_PIECE + LONG_RUN - 3 consecutive words that two places share hold a whole run of both.
 """
 
 from __future__ import annotations
@@ -21,8 +25,10 @@ from wordloom.llm.scratch import broadcast_if_small, written
 SPAN = 3
 #: Fewer words, such as three one-word sentences, repeat by chance, so a shorter run takes in what follows.
 LEAST_WORDS = 12
-#: A sentence of more words is cut into pieces of this many, so text without full stops has runs too.
-LONGEST_SENTENCE = 16
+#: So many words are a run, however few sentences they belong to.
+LONG_RUN = 24
+#: A piece has at most so many words.
+LONGEST_PIECE = 7
 
 SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 
@@ -43,7 +49,8 @@ def without_repeated_sentences(docs: DataFrame, span: int = SPAN) -> DataFrame:
             data, offsets = hashing.byte_view(batch.column("text"))
             words, rows = hashing.word_hashes(data, offsets)
             _, marks, lines = _sentence_ends(data, offsets)
-            at, upto = _runs(rows, _cut_long(marks | lines), span)
+            # Lines may be wrapped anew in a copy, so the text is also cut without regard to them.
+            at, upto = np.concatenate([_runs(words, rows, ends, span) for ends in (marks, marks | lines)], axis=1)
             at, upto = np.divmod(np.unique(at * (len(words) + 1) + upto), len(words) + 1)
             sums = np.r_[np.uint64(0), np.cumsum(words * hashing.powers("up", len(words)))]
             keys = hashing.range_hashes(sums, at, upto)
@@ -106,30 +113,38 @@ def _sentence_ends(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return starts, marks, lines
 
 
-def _cut_long(ends: np.ndarray) -> np.ndarray:
-    """The sentence ends, with those of the pieces of long sentences."""
-    places = np.arange(len(ends))
-    begins = np.r_[True, ends[:-1]][: len(ends)]
-    within = places - np.maximum.accumulate(np.where(begins, places, 0))
-    return ends | (within % LONGEST_SENTENCE == LONGEST_SENTENCE - 1)
+def _pieces(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The end of each piece: every sentence end, and the word with the least hash among any LONGEST_PIECE
+    words without one. Equal words are thereby cut alike, wherever they stand."""
+    keys, last = np.where(ends, np.uint64(0), words | np.uint64(1)), ends.copy()
+    n = max(len(words) - LONGEST_PIECE + 1, 0)
+    least, at = keys[:n].copy(), np.arange(n)
+    for i in range(1, LONGEST_PIECE):
+        other = keys[i : i + n]
+        at = np.where(other <= least, np.arange(i, i + n), at)
+        least = np.minimum(least, other)
+    last[at] = True  # a window over two texts has the end of the first, or begins with the second
+    return np.flatnonzero(last) + 1
 
 
-def _runs(rows: np.ndarray, ends: np.ndarray, span: int) -> np.ndarray:
-    """The first word of each run and the one behind it: the shortest run from every sentence on, and the
+def _runs(words: np.ndarray, rows: np.ndarray, ends: np.ndarray, span: int) -> np.ndarray:
+    """The first word of each run and the one behind it: the shortest run from every piece on, and the
     shortest up to every sentence end, so that a repeated passage is covered to both its ends."""
+    upto = _pieces(words, ends)
+    begins = np.r_[0, upto[:-1]]
     sentences = np.r_[0, np.flatnonzero(ends) + 1]
-    begins, upto = sentences[:-1], sentences[1:]
-    far = np.full(span, len(ends) + 1)
+    far = np.full(span, 2 * len(words) + LONG_RUN)
 
     whole = np.r_[sentences, far][np.searchsorted(sentences, begins) + span]
-    end = np.searchsorted(upto, np.maximum(whole, begins + LEAST_WORDS))
+    end = np.searchsorted(upto, np.minimum(begins + LONG_RUN, np.maximum(whole, begins + LEAST_WORDS)))
     there = end < len(upto)
     onward = np.stack([begins[there], upto[end[there]]])
 
+    stop = sentences[1:]
     whole = np.r_[np.full(span, -1), sentences][1 : len(sentences)]
-    begin = np.searchsorted(begins, np.minimum(whole, upto - LEAST_WORDS), side="right") - 1
+    begin = np.searchsorted(begins, np.maximum(stop - LONG_RUN, np.minimum(whole, stop - LEAST_WORDS)), side="right") - 1
     there = begin >= 0
-    back = np.stack([begins[begin[there]], upto[there]])
+    back = np.stack([begins[begin[there]], stop[there]])
 
     found = np.concatenate([onward, back], axis=1)
     first, last = np.searchsorted(rows, [found[0], found[1] - 1], side="right")
