@@ -225,6 +225,27 @@ def test_toxicity(spark, docs, empty):
     assert toxicity_scores(docs, toxicity_model(table.limit(0))).count() == docs.count()
 
 
+def test_rare_insults_count_among_many_words(spark):
+    """An insult weighs the same however many other words are more frequent. Insult and texts are made up."""
+    words = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(55_000)), lambda x: F.concat(F.lit("w"), x.cast("string"))))
+    plain = spark.range(60).select(F.concat_ws(" ", F.concat(F.lit("t"), "id"), words).alias("text"), F.lit(0).alias("toxic"))
+    insults = spark.range(40).select(F.concat(F.lit("a"), "id", F.lit(" zorgle")).alias("text"), F.lit(1).alias("toxic"))
+    asked = spark.createDataFrame([(1, "new zorgle"), (2, "new w7")], "doc_id long, text string")
+    scores = dict(toxicity_scores(asked, toxicity_model(plain.union(insults))).collect())
+    assert scores[1] > 0.7 > scores[2]
+
+
+def test_many_weights_are_joined(spark, docs):
+    rows = [(f"{prose(i, 30)} {'you grumpf' if i % 4 == 0 else 'you all'} {prose(i + 900, 9)}", int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "text string, toxic int")
+    few, many = toxicity_model(table), toxicity_model(table, most_broadcast=0)
+    asked = docs.select("doc_id", "text").union(table.selectExpr("1000 + row_number() over (order by text)", "text"))
+    one, two = (sorted((r.doc_id or -1, r.score) for r in toxicity_scores(asked, m).collect()) for m in (few, many))
+    assert few.arrays and many.arrays is None and len({round(s, 3) for _, s in one}) > 1
+    assert [i for i, _ in one] == [i for i, _ in two] and [s for _, s in one] == pytest.approx([s for _, s in two], abs=1e-6)
+    assert without_toxic(docs, many).columns == docs.columns and without_toxic(docs, many).count() == without_toxic(docs, few).count()
+
+
 def test_nearest_vectors(spark):
     r = np.random.default_rng(6)
     rows = [(i, v.tolist()) for i, v in enumerate(r.normal(size=(400, 8)))]

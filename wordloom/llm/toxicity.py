@@ -6,8 +6,9 @@ models discount what they saw and give the rest to how many different words a wo
 class, and that in turn backs off to counts shared by both classes. A rare expression, seen in one
 class by chance, thereby says next to nothing.
 
-The counts cover every labelled text. Only the model is bounded: the VOCABULARY most frequent words
-and at most BIGRAMS pairs of them; all other words have the same probability in both classes.
+The counts cover every labelled text, and the model keeps each word and pair whose share differs between
+the classes, however many they are. It is a table of weights that add up to a text's evidence: a small
+one is broadcast, a large one is joined to the expressions of the texts.
 """
 
 from __future__ import annotations
@@ -17,15 +18,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordloom.llm import hashing
-from wordloom.llm.scratch import written
+from wordloom.llm.scratch import BROADCAST_ROWS, broadcast_if_small, written
 
-VOCABULARY = 50_000
-BIGRAMS = 100_000
 DISCOUNT = 0.9
 #: Weight of the shared counts behind each class, in units of its own.
 WORD_STRENGTH = 1.0
@@ -41,25 +40,33 @@ CALIBRATION_ROWS = 50_000
 
 @dataclass
 class ToxicityModel:
-    """Sorted hashes with log ratios (toxic to ordinary) for pairs and words, and the points that turn evidence into a probability."""
+    """``weights (key, weight)`` of words and pairs by their hashes, the same as sorted arrays if they are few,
+    and the points that turn evidence into a probability.
 
-    pairs: np.ndarray
-    pair_ratios: np.ndarray
-    words: np.ndarray
-    word_ratios: np.ndarray
+    A word weighs its log ratio (toxic to ordinary), and a pair what its own ratio adds to its second word's.
+    """
+
+    weights: DataFrame
+    arrays: tuple[np.ndarray, np.ndarray] | None = None
     levels: np.ndarray | None = None
     chances: np.ndarray | None = None
 
 
-def toxicity_model(labelled: DataFrame) -> ToxicityModel:
+def toxicity_model(labelled: DataFrame, most_broadcast: int = BROADCAST_ROWS) -> ToxicityModel:
     """Fit a model to ``labelled (text, toxic)``; rows with a null in either are left out.
 
-    Without labelled texts every score is near 0.5.
+    Without labelled texts every score is near 0.5. More than ``most_broadcast`` weights are joined to the
+    texts instead of broadcast.
     """
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic is not null")
     rows = rows.withColumn("place", F.xxhash64("text"))
     held = F.pmod("place", F.lit(CALIBRATION_SHARE)) == 0
-    model = _ratios(written(rows.where(~held), "labelled"))
+    model = ToxicityModel(_weights(written(rows.where(~held), "labelled")))
+    if model.weights.count() <= most_broadcast:
+        few = model.weights.toPandas()
+        keys = few["key"].to_numpy().astype(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        model.arrays = keys[order], few["weight"].to_numpy()[order]
     sample = _evidence(rows.where(held), model).orderBy("place").limit(CALIBRATION_ROWS)
     found = sample.toPandas()
     model.levels, model.chances = _calibrated(found["evidence"].to_numpy(), found["toxic"].to_numpy())
@@ -93,142 +100,107 @@ def _pairs(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, hashing.mix(words[at - 1] * hashing.BASE + words[at])
 
 
-def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each key stands in a sorted table, and whether it does."""
+def _found(keys: np.ndarray, table: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weight of each key in a sorted table, 0 for others."""
     if not len(table):
-        return np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=bool)
+        return np.zeros(len(keys))
     at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return at, table[at] == keys
-
-
-def _ratios(rows: DataFrame) -> ToxicityModel:
-    def count(keys_of):
-        """Texts of each class per expression; one that a text repeats counts once."""
-
-        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in hashing.text_slices(batches, limit=1 << 22):
-                words, ends = _words(batch)
-                keys, at = keys_of(words, ends)
-                row = np.repeat(np.arange(batch.num_rows), np.diff(ends))[at]
-                once = np.unique(hashing.mix(keys[0] + row.astype(np.uint64) * hashing.BASE), return_index=True)[1]
-                keys, toxic = [k[once] for k in keys], (np.asarray(batch.column("toxic")) == 1)[row[once]]
-                order = np.argsort(keys[0], kind="stable")
-                first = np.flatnonzero(np.r_[True, np.diff(keys[0][order]) != 0]) if len(order) else order
-                total = np.diff(np.r_[first, len(order)])
-                hits = np.add.reduceat(toxic[order].astype(np.int64), first) if len(order) else total
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(k[order][first].view(np.int64)) for k in keys] + [pa.array(hits), pa.array(total - hits)],
-                    names=[f"k{i}" for i in range(len(keys))] + ["toxic", "ordinary"],
-                )
-
-        return counted
-
-    sums = [F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")]
-    common = (
-        rows.mapInArrow(count(lambda found, ends: ([found], slice(None))), "k0 long, toxic long, ordinary long")
-        .groupBy("k0").agg(*sums).orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "k0").limit(VOCABULARY).toPandas()
-    )
-    words = np.sort(common["k0"].to_numpy().astype(np.int64).view(np.uint64))
+    return np.where(table[at] == keys, weights[at], 0)
+
 
-    def known_pairs(found: np.ndarray, ends: np.ndarray):
-        at, pairs = _pairs(found, ends)
-        known = _find(words, found)[1]
-        both = known[at] & known[at - 1]
-        at = at[both]
-        return [pairs[both], found[at - 1], found[at]], at
+def _weights(rows: DataFrame) -> DataFrame:
+    """``(key, weight)`` of every word and pair that differs between the classes."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts of each class per pair of words; one that a text repeats counts once."""
+        for batch in hashing.text_slices(batches, limit=1 << 22):
+            words, ends = _words(batch)
+            at, pairs = _pairs(words, ends)
+            row = np.repeat(np.arange(batch.num_rows), np.diff(ends))[at]
+            once = np.unique(hashing.mix(pairs + row.astype(np.uint64) * hashing.BASE), return_index=True)[1]
+            keys, toxic = [k[once] for k in (pairs, words[at - 1], words[at])], (np.asarray(batch.column("toxic")) == 1)[row[once]]
+            order = np.argsort(keys[0], kind="stable")
+            first = np.flatnonzero(np.r_[True, np.diff(keys[0][order]) != 0]) if len(order) else order
+            total = np.diff(np.r_[first, len(order)])
+            hits = np.add.reduceat(toxic[order].astype(np.int64), first) if len(order) else total
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(k[order][first].view(np.int64)) for k in keys] + [pa.array(hits), pa.array(total - hits)],
+                names=["pair", "one", "two", "toxic", "ordinary"],
+            )
+
+    classes = ("toxic", "ordinary")
     pairs = written(
-        rows.mapInArrow(count(known_pairs), "k0 long, k1 long, k2 long, toxic long, ordinary long")
-        .groupBy("k0").agg(F.first("k1").alias("k1"), F.first("k2").alias("k2"), *sums),
+        rows.mapInArrow(count, "pair long, one long, two long, toxic long, ordinary long")
+        .groupBy("pair").agg(F.first("one").alias("one"), F.first("two").alias("two"), *[F.sum(c).alias(c) for c in classes]),
         "pairs",
     )
-    kinds = [F.sum((F.col(c) > 0).cast("long")).alias(f"{c}_kinds") for c in ("toxic", "ordinary")]
-    contexts = written(pairs.groupBy("k1").agg(*sums, *kinds), "contexts")
-    before = contexts.toPandas()  # at most VOCABULARY rows, as the next
-    after = pairs.groupBy("k2").agg(*kinds).toPandas()
-    context_totals = contexts.toDF("k1", "all_toxic", "all_ordinary", *contexts.columns[3:])
-    most = pairs.join(F.broadcast(context_totals), "k1").where(_DIFFERS)
-    most = most.orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "k0").limit(BIGRAMS).toPandas()
-
-    def aligned(table, key: str, column: str) -> np.ndarray:
-        out = np.zeros(len(words))
-        out[_find(words, table[key].to_numpy().astype(np.int64).view(np.uint64))[0]] = table[column]
-        return out
-
-    shared = aligned(after, "k2", "toxic_kinds") + aligned(after, "k2", "ordinary_kinds") + 1
-    shared /= shared.sum()
-    follows, totals = {}, {}
-    for c in ("toxic", "ordinary"):
-        kinds_after = aligned(after, "k2", f"{c}_kinds")
-        used = np.maximum(kinds_after - DISCOUNT, 0)
-        prior = WORD_STRENGTH * (kinds_after.sum() + 1)
-        follows[c] = (used + (kinds_after.sum() - used.sum() + prior) * shared) / (kinds_after.sum() + prior)
-        totals[c] = aligned(before, "k1", c) + 1
-    kinds = [aligned(after, "k2", f"{c}_kinds") for c in ("toxic", "ordinary")]
-    word_ratios = np.where(
-        _differs(*kinds, kinds[0].sum() + 1, kinds[1].sum() + 1), np.log(follows["toxic"] / follows["ordinary"]), 0
+    kinds = {c: F.sum((F.col(c) > 0).cast("long")) for c in classes}
+    before = written(
+        pairs.groupBy("one").agg(*[F.sum(c).alias(f"all_{c}") for c in classes], (kinds["toxic"] + kinds["ordinary"]).alias("kinds")), "contexts"
+    )
+    after = written(pairs.groupBy("two").agg(*[kinds[c].alias(f"{c}_kinds") for c in classes]), "followers")
+
+    used = {c: F.greatest(F.col(f"{c}_kinds") - DISCOUNT, F.lit(0.0)) for c in classes}
+    sums = after.agg(
+        F.count("*").alias("words"), *[F.sum(f"{c}_kinds").alias(c) for c in classes], *[F.sum(used[c]).alias(f"{c}_used") for c in classes]
+    ).first()
+    total = {c: sums[c] or 0 for c in classes}
+    shared = (F.col("toxic_kinds") + F.col("ordinary_kinds") + 1) / float(max(sum(total.values()) + sums["words"], 1))
+    follows = {}
+    for c in classes:
+        prior = WORD_STRENGTH * (total[c] + 1)
+        follows[c] = (used[c] + shared * (total[c] - (sums[f"{c}_used"] or 0) + prior)) / (total[c] + prior)
+    differs = _differs(F.col("toxic_kinds"), F.col("ordinary_kinds"), *[F.lit(total[c] + 1.0) for c in classes])
+    words = after.select(
+        "two", *[follows[c].alias(f"{c}_follows") for c in classes],
+        F.when(differs, F.ln(follows["toxic"] / follows["ordinary"])).otherwise(0.0).alias("weight"),
     )
+
     # What is held back after a context is the same in both classes, so a pair that neither has seen
     # weighs as much as its second word.
-    kinds_before = aligned(before, "k1", "toxic_kinds") + aligned(before, "k1", "ordinary_kinds")
-    backoff = (DISCOUNT * kinds_before + 1) / (totals["toxic"] + totals["ordinary"])
-    order = np.argsort(most["k0"].to_numpy().astype(np.int64).view(np.uint64))
-    most = most.iloc[order]
-    one, two = (_find(words, most[k].to_numpy().astype(np.int64).view(np.uint64))[0] for k in ("k1", "k2"))
-    likely = {
-        c: np.maximum(most[c].to_numpy() - DISCOUNT, 0) / totals[c][one] + backoff[one] * follows[c][two]
-        for c in ("toxic", "ordinary")
-    }
-    return ToxicityModel(
-        pairs=most["k0"].to_numpy().astype(np.int64).view(np.uint64),
-        pair_ratios=np.log(likely["toxic"] / likely["ordinary"]),
-        words=words,
-        word_ratios=word_ratios,
+    totals = {c: F.col(f"all_{c}") + 1.0 for c in classes}
+    backoff = (DISCOUNT * F.col("kinds") + 1) / (totals["toxic"] + totals["ordinary"])
+    likely = {c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / totals[c] + backoff * F.col(f"{c}_follows") for c in classes}
+    telling = pairs.join(broadcast_if_small(before), "one").where(_differs(F.col("toxic"), F.col("ordinary"), *totals.values()))
+    telling = telling.join(broadcast_if_small(words), "two")
+    return written(
+        words.where("weight <> 0").select(F.col("two").alias("key"), "weight").union(
+            telling.select("pair", F.ln(likely["toxic"] / likely["ordinary"]) - F.col("weight"))
+        ),
+        "weights",
     )
 
 
-#: The same test for pairs of words, within the texts that have the first word.
-_DIFFERS = f"""
-    2 * (toxic * ln((toxic + 1e-9) / (all_toxic + 1) * (all_toxic + all_ordinary + 2) / (toxic + ordinary))
-        + ordinary * ln((ordinary + 1e-9) / (all_ordinary + 1) * (all_toxic + all_ordinary + 2) / (toxic + ordinary)))
-        > {LEAST_CHANCE}
-    and abs(ln((toxic + 1e-9) / (all_toxic + 1) / ((ordinary + 1e-9) / (all_ordinary + 1)))) > ln({LEAST_FACTOR})
-"""
-
-
-def _differs(toxic, ordinary, all_toxic, all_ordinary) -> np.ndarray:
+def _differs(toxic: Column, ordinary: Column, all_toxic: Column, all_ordinary: Column) -> Column:
     """Whether an expression's share differs between the classes, by a factor and beyond chance.
 
     The others are pruned from the class models, so both use the shared counts for them: a rare
     expression, or a whole language that is a little more frequent in one class, is no evidence.
+    Pairs are compared within the texts that have the first word.
     """
-    toxic, ordinary = np.asarray(toxic, dtype=float), np.asarray(ordinary, dtype=float)
-    share = (toxic + ordinary + 1e-9) / (all_toxic + all_ordinary)
+    share = (toxic + ordinary) / (all_toxic + all_ordinary)
     one, two = (toxic + 1e-9) / all_toxic, (ordinary + 1e-9) / all_ordinary
-    chance = 2 * (toxic * np.log(one / share) + ordinary * np.log(two / share))
-    return (chance > LEAST_CHANCE) & (np.abs(np.log(one / two)) > np.log(LEAST_FACTOR))
+    chance = 2 * (toxic * F.ln(one / share) + ordinary * F.ln(two / share))
+    return (chance > LEAST_CHANCE) & (F.abs(F.ln(one / two)) > float(np.log(LEAST_FACTOR)))
 
 
 def _evidence(rows: DataFrame, model: ToxicityModel, keep_text: bool = False) -> DataFrame:
     """The rows with ``evidence``, calibrated if the model is, and without their text unless it is kept."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    if model.arrays is None:
+        return _joined_evidence(rows, model, keep_text)
+    shared = rows.sparkSession.sparkContext.broadcast((model.arrays, model.levels, model.chances))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
+        table, levels, chances = shared.value
         for batch in hashing.text_slices(batches):
             words, ends = _words(batch)
-            at, known = _find(m.words, words)
-            ratios = np.zeros(len(words) + 1)
-            ratios[:-1][known] = m.word_ratios[at[known]]
+            weights = _found(words, *table)
             second, pairs = _pairs(words, ends)
-            both = known[second] & known[second - 1]
-            second, pairs = second[both], pairs[both]
-            place, seen = _find(m.pairs, pairs)
-            ratios[second] = np.where(seen, m.pair_ratios[place] if len(m.pairs) else 0, ratios[second])
-            sums = np.r_[0.0, np.cumsum(ratios)]
+            weights[second] += _found(pairs, *table)
+            sums = np.r_[0.0, np.cumsum(weights)]
             evidence = (sums[ends[1:]] - sums[ends[:-1]]) / np.maximum(np.diff(ends), 1)
-            if m.levels is not None:
-                evidence = np.interp(evidence, m.levels, m.chances)
+            if levels is not None:
+                evidence = np.interp(evidence, levels, chances)
             others = [c for c in batch.schema.names if keep_text or c != "text"]
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in others], pa.array(evidence)], names=[*others, "evidence"])
 
@@ -236,6 +208,44 @@ def _evidence(rows: DataFrame, model: ToxicityModel, keep_text: bool = False) ->
     return rows.mapInArrow(weigh, others.add("evidence", "double"))
 
 
+def _joined_evidence(rows: DataFrame, model: ToxicityModel, keep_text: bool) -> DataFrame:
+    """The same with weights that are too many for one process. Equal texts have equal evidence, so it is
+    summed per text, known by two hashes."""
+    levels, chances = model.levels, model.chances
+
+    def expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in hashing.text_slices(batches):
+            words, ends = _words(batch)
+            second, pairs = _pairs(words, ends)
+            row_of = np.repeat(np.arange(batch.num_rows), np.diff(ends))
+            keys, row = np.r_[words, pairs], np.r_[row_of, row_of[second]]
+            order = np.lexsort((keys, row))
+            keys, row = keys[order], row[order]
+            first = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])]) if len(keys) else order
+            share = np.diff(np.r_[first, len(keys)]) / np.diff(ends)[row[first]]
+            texts = pa.array(row[first])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("text_hash").take(texts), batch.column("text_crc").take(texts), pa.array(keys[first].view(np.int64)), pa.array(share)],
+                names=["text_hash", "text_crc", "key", "share"],
+            )
+
+    def calibrate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.interp(np.asarray(batch.column("evidence")), levels, chances)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found)], names=batch.schema.names)
+
+    text = ["text_hash", "text_crc"]
+    rows = rows.withColumns({"text_hash": F.xxhash64("text"), "text_crc": F.crc32(F.encode("text", "UTF-8"))})
+    found = rows.select("text", *text).where("text is not null").mapInArrow(expressions, "text_hash long, text_crc long, key long, share double")
+    found = found.join(model.weights, "key").dropDuplicates([*text, "key"])
+    found = found.groupBy(*text).agg(F.sum(F.col("share") * F.col("weight")).alias("evidence"))
+    none = 0.0
+    if levels is not None:
+        found, none = found.mapInArrow(calibrate, found.schema), float(np.interp(0.0, levels, chances))
+    found = rows.join(found, text, "left").withColumn("evidence", F.coalesce("evidence", F.lit(none)))
+    return found.drop(*text, *[] if keep_text else ["text"])
+
+
 def _calibrated(evidence: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Points of the rising curve from evidence to the share of toxic texts that fits labelled ones best.
 
