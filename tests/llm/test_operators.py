@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wordloom.llm import repeated_bytes
 from wordloom.llm.components import connected_components
 from wordloom.llm.language import identify_language, language_filter
 from wordloom.llm.mixing import mixed, source_mix
@@ -119,6 +120,26 @@ def test_repeated_bytes(docs, empty):
     assert cut.columns == docs.columns and cut.count() == docs.count()
 
 
+def test_a_common_passage_does_not_fill_one_bucket(spark, monkeypatch):
+    passage, compare = prose(98, 70), repeated_bytes._repeats
+    rows = [(i, f"{prose(2000 + i, 60)}{passage}{prose(4000 + i, 60)}") for i in range(600)]
+
+    def bounded(runs):
+        held = sum(len(c) for c in runs.column("contexts").to_pylist()) // 8
+        assert held < 500, f"{held} contexts in one bucket"
+        return compare(runs)
+
+    monkeypatch.setattr(repeated_bytes, "BUCKET_SUFFIXES", 100)
+    monkeypatch.setattr(repeated_bytes, "_repeats", bounded)
+    data = [t.encode() for _, t in rows]
+    starts = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
+    found = without_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    for r in found:
+        gone = [i for i in range(r.n_bytes - 199) if starts[data[r.doc_id][i : i + 200]] > 1]
+        assert [tuple(span) for span in r.spans] == [(gone[0], gone[-1] + 200)]
+    assert len(found) == 600
+
+
 def test_merge_of_front_coded_runs():
     r = random.Random(4)
     runs = [sorted(bytes(r.choice(b"ab") for _ in range(r.randint(0, 9))) for _ in range(n)) for n in (0, 1, 7, 40, 3)]

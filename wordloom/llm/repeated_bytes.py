@@ -17,15 +17,19 @@ the sorted suffix at its anchor stands beside one with the same bytes after the
    only bytes behind them. The merged order puts equal anchors together, where the strings around them
    are compared.
 4. The repeated strings go back to every place with the same context, and each text is cut.
+
+An anchor at the edge of a common passage can have a context in every text. Where an anchor has more
+places than a bucket holds, each string around it is a context of its own, dealt by its own hash, so equal
+strings still meet; those that a count of the hashes finds only once are left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,6 +49,14 @@ RUN_SUFFIXES = 50_000
 BUCKET_SUFFIXES = 20_000
 
 
+class Known(NamedTuple):
+    """A filter of anchors, the sorted hashes of the crowded ones, and a filter of the strings around those."""
+
+    anchors: np.ndarray
+    crowded: np.ndarray
+    strings: np.ndarray | None
+
+
 def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)`` for every row of ``docs (doc_id, text)``.
 
@@ -83,8 +95,17 @@ def _with_spans(docs: DataFrame, row: Column) -> DataFrame:
     )
     repeated = written(counts.where("count > 1"), "anchors")
     mixed = repeated.where("context <> other")
-    anywhere, compared = _filter(repeated), _filter(mixed)
-    buckets = max(1, (mixed.agg(F.sum("count")).first()[0] or 0) // BUCKET_SUFFIXES)
+    context = docs.sparkSession.sparkContext
+    # Few, as each has many places.
+    crowded = np.sort(mixed.where(F.col("count") > BUCKET_SUFFIXES).select("anchor").toPandas()["anchor"].to_numpy(dtype=np.int64).view(np.uint64))
+    suffixes, strings = mixed.where(F.col("count") <= BUCKET_SUFFIXES).agg(F.sum("count")).first()[0] or 0, None
+    if len(crowded):
+        around = context.broadcast(crowded)
+        counts = docs.select("text").mapInArrow(lambda batches: _string_hashes(batches, around.value), "anchor long").groupBy("anchor").count()
+        twice = written(counts.where("count > 1"), "strings")
+        suffixes, strings = suffixes + (twice.agg(F.sum("count")).first()[0] or 0), _filter(twice)
+    anywhere, compared = (context.broadcast(Known(_filter(anchors), crowded, strings)) for anchors in (repeated, mixed))
+    buckets = max(1, suffixes // BUCKET_SUFFIXES)
 
     runs = docs.select("text").mapInArrow(lambda batches: _sorted_runs(batches, compared.value, buckets), RUN)
     ranges = written(runs.groupBy("bucket").applyInArrow(_repeats, "context long, low int, high int"), "repeats")
@@ -101,7 +122,7 @@ def _with_spans(docs: DataFrame, row: Column) -> DataFrame:
     return known.join(broadcast_if_small(removed, F.size("spans")), F.expr("doc_id <=> id and version = of"), "left").select("row", "text", "spans")
 
 
-def _filter(anchors: DataFrame) -> Broadcast[np.ndarray]:
+def _filter(anchors: DataFrame) -> np.ndarray:
     """A bit set of the hashes in ``anchors``, by their first bits."""
     bits = min(max((BITS_PER_ANCHOR * anchors.count()).bit_length(), 16), FILTER_BITS)
     slot = f"shiftrightunsigned(anchor, {64 - bits})"
@@ -110,7 +131,7 @@ def _filter(anchors: DataFrame) -> Broadcast[np.ndarray]:
     ).toPandas()  # at most 2**(FILTER_BITS - 6) rows
     words = np.zeros(1 << (bits - 6), dtype=np.int64)
     words[rows["at"].to_numpy(dtype=np.int64)] = rows["bits"]
-    return anchors.sparkSession.sparkContext.broadcast(words.view(np.uint64))
+    return words.view(np.uint64)
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -160,17 +181,44 @@ def _anchor_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pydict({"anchor": hashes.view(np.int64), "context": contexts.view(np.int64)})
 
 
-def _candidates(batch: pa.RecordBatch, known: np.ndarray) -> tuple[np.ndarray, ...]:
+def _strings(at: np.ndarray, first: np.ndarray, last: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each string that the anchors stand for: its anchor's byte, its start, and its key as a context."""
+    counts = last - first + 1
+    start = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+    at = np.repeat(at, counts)
+    return at, start, _contexts(at, start, start, sums)
+
+
+def _string_hashes(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in hashing.text_slices(batches):
+        at, hashes, first, last, sums = _anchors(*hashing.byte_view(batch.column("text")))
+        own = np.isin(hashes, crowded)
+        yield pa.RecordBatch.from_pydict({"anchor": _strings(at[own], first[own], last[own], sums)[2].view(np.int64)})
+
+
+def _passes(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    slot = hashes >> np.uint64(64 - (64 * len(known)).bit_length() + 1)
+    return (known[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _candidates(batch: pa.RecordBatch, known: Known) -> tuple[np.ndarray, ...]:
     """The bytes, offsets, and anchors that the filter knows, with the keys of their contexts."""
     data, offsets = hashing.byte_view(batch.column("text"))
     at, hashes, first, last, sums = _anchors(data, offsets)
-    slot = hashes >> np.uint64(64 - (64 * len(known)).bit_length() + 1)
-    hit = (known[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+    hit = _passes(hashes, known.anchors)
     at, hashes, first, last = at[hit], hashes[hit], first[hit], last[hit]
-    return data, offsets, at, hashes, first, last, _contexts(at, first, last, sums)
-
-
-def _places(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
+    contexts = _contexts(at, first, last, sums)
+    if known.strings is not None:
+        own = np.isin(hashes, known.crowded)
+        places, start, keys = _strings(at[own], first[own], last[own], sums)
+        twice = _passes(keys, known.strings)
+        places, start, keys = places[twice], start[twice], keys[twice]
+        at, hashes, contexts = np.r_[at[~own], places], np.r_[hashes[~own], keys], np.r_[contexts[~own], keys]
+        first, last = np.r_[first[~own], start], np.r_[last[~own], start]
+    return data, offsets, at, hashes, first, last, contexts
+
+
+def _places(batches: Iterator[pa.RecordBatch], known: Known) -> Iterator[pa.RecordBatch]:
     for batch in hashing.text_slices(batches):
         _, offsets, _, _, first, last, contexts = _candidates(batch, known)
         row = np.searchsorted(offsets, first, side="right") - 1
@@ -193,7 +241,7 @@ def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
     return n - (differ.bit_length() + 7) // 8
 
 
-def _sorted_runs(batches: Iterator[pa.RecordBatch], known: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+def _sorted_runs(batches: Iterator[pa.RecordBatch], known: Known, buckets: int) -> Iterator[pa.RecordBatch]:
     held: dict[int, list] = {}
 
     def send() -> Iterator[pa.RecordBatch]:
