@@ -5,6 +5,7 @@ All texts are made up for the tests, including the insults, the copies and the d
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -14,15 +15,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wordloom.llm import repeated_bytes
+from wordloom.llm import lexical_search, repeated_bytes
+from wordloom.llm.collocations import collocations
 from wordloom.llm.components import connected_components
 from wordloom.llm.language import identify_language, language_filter
+from wordloom.llm.lexical_search import lexical_index, search
 from wordloom.llm.mixing import mixed, source_mix
 from wordloom.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from wordloom.llm.nearest import nearest_vectors
+from wordloom.llm.personal_data import KINDS, personal_spans, train_spans
 from wordloom.llm.quality import apply_policy, quality_ledger, rule_ablations
 from wordloom.llm.repeated_bytes import common_prefix, cut_repeated_bytes, merge_runs, without_repeated_bytes
 from wordloom.llm.repeated_sentences import without_repeated_sentences
+from wordloom.llm.scratch import written
 from wordloom.llm.sentencepiece_fst import decode_pieces, encode_pieces
 from wordloom.llm.token_files import SequenceReader, TextEncoder, read_token_digests, write_token_files
 from wordloom.llm.toxicity import toxicity_model, toxicity_scores, without_toxic
@@ -335,3 +340,111 @@ def test_sentencepiece(docs, empty):
     known = docs.where("doc_id is not null and doc_id <> 57").select("doc_id", F.coalesce("text", F.lit("")))
     assert decode_pieces(found, model).where("doc_id is not null and doc_id <> 57").exceptAll(known).count() == 0
     assert encode_pieces(empty, model).count() == 0
+
+
+def terms_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
+
+
+def test_lexical_search(spark, docs, empty):
+    r = random.Random(9)
+    items = [(i, " ".join(r.sample(terms_of(prose(i % 12, 60)), 12))) for i in range(20)]
+    items += [(30, None), (31, ""), (32, "nowhere"), (None, "same"), (33, "SAME row"), (33, "twice same"), (34, prose(60, 9000)), (35, "ba do Ki")]
+    counts = [(i, Counter(terms_of(t))) for i, t in texts() if i is not None and terms_of(t)]
+    words, held = sum(c.total() for _, c in counts), Counter(term for _, c in counts for term in c)
+    expected = set()
+    for item in {i for i, _ in items if i is not None}:
+        asked = {term for i, t in items if i == item for term in terms_of(t)}
+        hits = []
+        for doc, c in counts:
+            length = 10 + 90 * c.total() * len(counts) // words
+            rarity = {t: math.floor(1000 * math.log((2 * len(counts) + 2) / (2 * held[t] + 1))) for t in asked if t in c}
+            hits.append((-sum(w * (10**9 * c[t] // (1000 * c[t] + 8 * length)) for t, w in rarity.items()), doc))
+        expected |= {(item, rank + 1, doc, -score) for rank, (score, doc) in enumerate(sorted(hits)[:10]) if score}
+    table = spark.createDataFrame(items, "item_id long, text string")
+    index = written(lexical_index(docs), "lexical_index")
+    assert {tuple(row) for row in search(index, table).collect()} == expected
+    assert search(index, table.limit(0)).count() == 0
+    assert search(written(lexical_index(empty), "lexical_index"), table).count() == 0
+
+
+def test_many_items_take_several_passes(spark, docs, monkeypatch):
+    items = docs.select(F.col("doc_id").cast("string").alias("item_id"), "text").where("doc_id < 50")
+    index = written(lexical_index(docs), "lexical_index")
+    once = sorted(search(index, items, k=3).collect())
+    monkeypatch.setattr(lexical_search, "PASS_TERMS", 200)
+    assert sorted(search(index, items, k=3).collect()) == once
+
+
+def test_collocations(spark, docs, empty):
+    """Counts of all phrases, by listing them."""
+    r = random.Random(11)
+    rows = [(t, [None, "a", "und"][k % 3]) for k, (_, t) in enumerate(texts())]
+    rows += [(" ".join(r.choices(["New", "york", "city", "of", "the", "É", "x,", "y.", "\t"], [9, 9, 9, 5, 5, 1, 1, 1, 1], k=r.randint(1, 60))), "en") for _ in range(60)]
+    found, sizes = {}, Counter()
+    for text, lang in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", re.sub("[A-Z]", lambda c: c[0].lower(), text or "")):
+            words, counts = re.findall(r"[^\x20\x09]+", piece), found.setdefault(lang or "und", Counter())
+            sizes[lang or "und"] += len(words)
+            counts.update(tuple(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
+    expected = set()
+    for lang, counts in found.items():
+        frequent = {p: a for p, a in counts.items() if len(p) > 1 and a >= 10}
+        kept = []
+        for p, a in frequent.items():
+            if all(100 * b < 50 * a for q, b in frequent.items() if len(q) > len(p) and p in (q[:2], q[1:])):
+                score, cut = min((10**6 * a * a // (counts[p[:k]] * counts[p[k:]]), k) for k in range(1, len(p)))
+                kept.append((-score, -a, " ".join(p).encode(), counts[p[:cut]], counts[p[cut:]]))
+        expected |= {(lang, i + 1, p.decode(), -a, left, right, sizes[lang], -score) for i, (score, a, p, left, right) in enumerate(sorted(kept)[:40])}
+    table = spark.createDataFrame(rows, "text string, lang string").withColumn("word", F.lit("w")).withColumn("n", F.lit(1))
+    assert len(expected) > 40
+    assert {tuple(row) for row in collocations(table.repartition(3), top=40).collect()} == expected
+    assert {tuple(row) for row in collocations(table.repartition(3), top=40, group_suffixes=50).collect()} == expected
+    assert collocations(empty).count() == 0
+
+
+def made_up_personal_data() -> list[tuple[int, str | None]]:
+    """Texts with addresses, numbers and codes that are all made up for the test."""
+    r = random.Random(12)
+    code = lambda: "".join(r.choices("0123456789abcdef", k=40))
+    parts = [
+        "a.b@c.example.com", "a@b", "@x.y", "x@y.z_q@r.s", "1.2.3.4", "256.1.1.1", "1.2.3.4.5.6.7.8", "010.0.0.1", "4111 1111 1111 1111", "4111-1111-1111-1112",
+        "+1 (555) 010-9999", "+12", "+49 30 1234567.", "12345678901234567890123", "5500000000000004", "é", "\U0001F600", "\n", "word", "v4.0",
+    ]
+    rows = [(i, r.choice(["", " "]).join(r.choices(parts, k=r.randint(1, 30)))) for i in range(200)]
+    rows += [(300 + i, f'é {prose(i, 5)} token = "{code()}" {prose(i, 3)} order {r.randrange(10**15, 10**16)}') for i in range(40)]
+    return [*rows, (400, None), (401, ""), (402, "5" * 50_000), (403, "a" * 50_000), (404, "a@b.c " * 5000), *texts()]
+
+
+def test_personal_data(spark, docs, empty):
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def valid(kind: str, match: str) -> bool:
+        digits = [int(c) for c in match if c.isdigit()]
+        luhn = sum(d if i % 2 == 0 else sum(map(int, str(2 * d))) for i, d in enumerate(reversed(digits))) % 10 == 0
+        return {
+            "email": True, "ip": kind == "ip" and all(int(x) <= 255 for x in match.split(".")),
+            "card": 12 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15,
+        }[kind]
+
+    rows = made_up_personal_data()
+    expected = []
+    for i, text in rows:
+        limit = text if i != 403 else ""  # the plain pattern takes minutes on a long word
+        spans = [(m.start(), k, m.end()) for k, (kind, p) in enumerate(patterns.items()) for m in re.finditer(p, limit or "") if valid(kind, m[0])]
+        expected.append((i or -1, sorted(spans)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    model = train_spans(table)
+    found = personal_spans(table, model).collect()
+    assert sorted((r.doc_id or -1, [tuple(s) for s in r.base]) for r in found) == sorted(expected)
+    text = dict(rows)
+    for row in found:
+        if row.doc_id and 300 <= row.doc_id < 340:
+            assert [KINDS[s.kind] for s in row.added] == ["code"]
+            assert re.fullmatch("[0-9a-f]{40}", text[row.doc_id][row.added[0].start : row.added[0].stop])
+    assert model.reliability["named"][0] > 0.9
+    assert personal_spans(docs, train_spans(empty)).where("size(added) > 0").count() == 0
+    assert personal_spans(empty, model).count() == 0

@@ -7,14 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.llm.collocations import collocations
 from wordloom.llm.language import identify_language, language_filter
+from wordloom.llm.lexical_search import lexical_index, search
 from wordloom.llm.mixing import source_mix
 from wordloom.llm.near_duplicates import near_duplicate_groups
 from wordloom.llm.nearest import nearest_vectors
+from wordloom.llm.personal_data import KINDS, personal_spans, train_spans
 from wordloom.llm.quality import apply_policy, quality_ledger
 from wordloom.llm.repeated_bytes import without_repeated_bytes
 from wordloom.llm.repeated_sentences import without_repeated_sentences
-from wordloom.llm.scratch import broadcast_if_small
+from wordloom.llm.scratch import broadcast_if_small, written
 from wordloom.llm.sentencepiece_fst import encode_pieces
 from wordloom.llm.token_files import read_token_digests, write_token_files
 from wordloom.llm.toxicity import toxicity_model, toxicity_scores
@@ -106,3 +109,23 @@ def piece_model() -> bytes:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text."""
     return encode_pieces(documents(spark, tables_dir), piece_model())
+
+
+def benchmark_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best, for instance to find leaked test questions."""
+    return search(written(lexical_index(documents(spark, tables_dir)), "lexical_index"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(documents(spark, tables_dir))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of what the fixed patterns find, and all spans."""
+    docs = documents(spark, tables_dir)
+    names = "array(" + ", ".join(f"'{kind}'" for kind in KINDS) + ")"
+    listed = lambda spans: F.array_join(F.expr(f"transform({spans}, s -> concat_ws(':', {names}[s.kind], s.start, s.stop))"), ",")
+    counts = [F.expr(f"size(filter(base, s -> s.kind = {i}))").cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS[:4])]
+    found = personal_spans(docs, train_spans(docs))
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("array_sort(concat(base, added))").alias("spans"))
