@@ -12,6 +12,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -319,10 +320,12 @@ def test_pieces_encode_like_whole_texts(name):
     with open(tokenizer_file(name), encoding="utf-8") as file:
         encoder = TextEncoder(file.read())
     r = random.Random(8)
-    parts = ["a", "the", "é", "б", "1", "²", "'s", "'", "_", "-", "!!", " ", "  ", "\n", "\xa0", "€", "一", "́", "\x1c", "<|endoftext|>"]
+    parts = ["a", "the", "é", "à", "б", "1", "²", "'s", "'", "_", "-", "!!", " ", "  ", "\n", "\xa0", "\x85", "\u2003", "\u3000", "€", "一", "́", "\x1c", "<|endoftext|>"]
     for _ in range(300):
-        text = "".join(r.choices(parts, k=25))
-        assert encoder.encode([text]) == encoder._encode([text])
+        texts = ["".join(r.choices(parts, k=r.randint(0, 25))) for _ in range(3)]
+        tokens, counts = encoder.encode(pa.array([texts[0], None, *texts[1:]]))
+        ids = [np.frombuffer(x, encoder.dtype).tolist() for x in encoder._encode([texts[0], "", *texts[1:]])]
+        assert tokens.tolist() == sum(ids, []) and counts.tolist() == [*map(len, ids)]
 
 
 def test_sentencepiece(docs, empty):

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -23,21 +22,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.llm import hashing
+from wordloom.llm.piece_memo import PieceMemo
 from wordloom.session import fresh_folder
 
 SEQUENCE_TOKENS = 2048
 BATCH_SEQUENCES = 256
 TEXTS_AT_ONCE = 1 << 21
 
-#: The characters that Unicode calls white space, Latin letters, and ASCII marks but the apostrophe.
-WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
-MARKS = r"!-&(-/:-@\[-`{-~"
-#: White space with the letters or the marks that follow it; where others adjoin, up to the next white space.
-PIECE = re.compile(
-    f"[{WHITE_SPACE}]*(?:[{LETTERS}]++(?=[{WHITE_SPACE}{MARKS}]|\\Z)|[{MARKS}]++(?=[{WHITE_SPACE}{LETTERS}]|\\Z)|[^{WHITE_SPACE}]+)"
-    f"|[{WHITE_SPACE}]+"
-)
+#: Last bytes of the characters beyond ASCII that Unicode calls white space, all of them in UTF-8 with a first
+#: byte C2 (of two) or E1 to E3 (of three).
+OTHER_SPACES = np.zeros(256, dtype=bool)
+OTHER_SPACES[[*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = True
 
 MANIFEST = "doc_id long, part int, file string, place long, n_tokens long"
 
@@ -66,10 +61,9 @@ def write_token_files(
         for batch in hashing.text_slices(batches, limit=TEXTS_AT_ONCE):
             if writer is None:
                 writer = SequenceWriter(name, sequence_tokens, encoder.dtype)
-            end = np.array([end_id], dtype=encoder.dtype).tobytes()
-            found = [ids + end for ids in encoder.encode([text or "" for text in batch.column("text").to_pylist()])]
-            counts = np.array([len(ids) for ids in found]) // encoder.dtype.itemsize
-            writer.write(np.frombuffer(b"".join(found), dtype=encoder.dtype))
+            tokens, counts = encoder.encode(batch.column("text"))
+            writer.write(np.insert(tokens, np.cumsum(counts), end_id))
+            counts += 1
             places = place + np.cumsum(counts) - counts
             place += int(counts.sum())
             n = batch.num_rows
@@ -87,14 +81,14 @@ def write_token_files(
 
 
 class TextEncoder:
-    """Encodes texts as the bytes of their token ids, each distinct word once.
+    """Encodes texts as token ids, each distinct word once.
 
-    A byte-level tokenizer that splits texts by its own pattern never joins letters to the marks or the
-    white space behind them, so a text is the sum of its pieces. Pieces met before are looked up; the
-    tokenizer encodes the others. A tokenizer of another kind encodes whole texts.
+    A byte-level tokenizer that splits texts by its own pattern never joins a character to the white space
+    behind it, so a text is the sum of its pieces: words with the white space before them. Pieces are told
+    apart by 64-bit hashes. Those met before are looked up; the tokenizer encodes the others. A tokenizer of
+    another kind encodes whole texts.
     """
 
-    MOST_PIECES = 1_000_000
     _held: dict[str, TextEncoder] = {}
 
     def __init__(self, definition: str):
@@ -107,8 +101,8 @@ class TextEncoder:
         split = parts.get("pre_tokenizer") or {}
         self.by_piece = not parts.get("normalizer") and split.get("type") == "ByteLevel"
         self.by_piece = self.by_piece and split.get("use_regex", True) and not split["add_prefix_space"]
-        self.added = [token["content"] for token in parts.get("added_tokens", [])]
-        self.pieces: dict[str, bytes] = {}
+        self.added = [token["content"].encode() for token in parts.get("added_tokens", [])]
+        self.pieces = PieceMemo(self.dtype)
 
     @classmethod
     def of(cls, definition: str) -> TextEncoder:
@@ -121,15 +115,33 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if not self.by_piece or any(token in text for token in self.added for text in texts):
-            return self._encode(texts)
-        split = [PIECE.findall(text) for text in texts]
-        if len(self.pieces) > self.MOST_PIECES:
-            self.pieces.clear()
-        new = list(set().union(*split).difference(self.pieces))
-        self.pieces.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all texts behind each other, and how many each has. A null text has none."""
+        data, offsets = hashing.byte_view(texts)
+        raw = data.tobytes()
+        if not self.by_piece or any(token in raw for token in self.added):
+            found = self._encode([text or "" for text in texts.to_pylist()])
+            counts = np.array([len(ids) for ids in found], dtype=np.int64) // self.dtype.itemsize
+            return np.frombuffer(b"".join(found), dtype=self.dtype), counts
+        starts = self._piece_starts(data, offsets)
+        ends = np.append(starts[1:], len(data))[: len(starts)]
+
+        def encode(places: np.ndarray) -> list[bytes]:
+            return self._encode([raw[start:end].decode() for start, end in zip(starts[places].tolist(), ends[places].tolist())])
+
+        tokens, before = self.pieces.encode(hashing.range_hashes(hashing.prefix_sums(data), starts, ends), encode)
+        return tokens, np.diff(before[np.searchsorted(starts, offsets)])
+
+    def _piece_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The first byte of each text and of each run of ASCII white space that no other white space precedes."""
+        space = hashing.SPACES[data]
+        last = np.zeros(len(data) + 3, dtype=np.uint8)
+        last[3:] = data
+        other = OTHER_SPACES[last[2:-1]] & ((last[1:-2] == 0xC2) | ((last[:-3] >= 0xE1) & (last[:-3] <= 0xE3)))
+        begins = space & ~other
+        begins[1:] &= ~space[:-1]
+        begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+        return np.flatnonzero(begins)
 
 
 class SequenceWriter:
