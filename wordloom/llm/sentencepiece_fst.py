@@ -12,7 +12,7 @@ least one wins).
   path, which is the model's own segmentation.
 
 No piece joins the characters before a space to it, so a text is composed word by word, and each worker
-keeps the paths of words it has met.
+keeps the ids of words it has met.
 """
 
 from __future__ import annotations
@@ -25,16 +25,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wordloom.llm import hashing
+from wordloom.llm.piece_memo import PieceMemo
 
 SPACE = "▁"
+WHOLE = "(?s).+"
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 UNIGRAM, BPE = 1, 2
 
 
 class PieceTransducer:
-    """The compiled model. ``encode`` gives ids as little-endian 32-bit bytes, ``decode`` takes ids."""
+    """The compiled model. ``encode`` takes a column of texts, ``decode`` the ids of one text."""
 
-    MOST_WORDS = 1_000_000
+    #: Words, and pairs of pieces, that a worker keeps for later texts and tasks; about 200 bytes each.
+    MOST_WORDS = 300_000
     _held: dict[bytes, PieceTransducer] = {}
 
     def __init__(self, model: bytes):
@@ -61,6 +64,7 @@ class PieceTransducer:
             self.texts[i] = bytes([value])
         self.word = self._word_pattern()
         self.paths: dict[str, bytes] = {}
+        self.parts = PieceMemo(np.dtype("<i4"))
         self.follow: dict[tuple[str, str], bool] = {}
         self.edges: dict[str, tuple[list[tuple[str, float]], list[tuple[str, float]]]] = {}
 
@@ -75,7 +79,7 @@ class PieceTransducer:
         """Parts of a text between which no piece stands: runs of letters, runs of other characters, each
         with the spaces before it, and single characters that join no other in any piece."""
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
-            return re.compile(r"(?s).+")
+            return re.compile(WHOLE)
         neighbours = {pair for piece in self.ids for pair in zip(piece, piece[1:]) if pair[0] != SPACE}
         joined = {c for piece in self.ids if len(piece) > 1 for c in piece}
         letters = {chr(c) for c in range(0x250) if chr(c).isalpha()}
@@ -85,15 +89,40 @@ class PieceTransducer:
         run = re.escape("".join(sorted(letters))) or alone
         return re.compile(f"{SPACE}*(?:[{run}]+|[^{SPACE}{run}{alone}]+)|{SPACE}+|[{alone}]")
 
-    def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
-        words = self.word.findall(self.prefix + text.replace(" ", SPACE))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts behind each other, and where each text's begin (with the end as last).
+
+        Texts are cut before their spaces. Parts met before are looked up, the others composed.
+        """
+        data, offsets = hashing.byte_view(texts)
+        raw, begins = data.tobytes(), np.zeros(len(data) + 1, dtype=bool)
+        if self.word.pattern != WHOLE:
+            begins[:-1] = data == 32
+            begins[1:-1] &= data[:-1] != 32
+            # The mark that stands for a space may be in a text as well.
+            marks = (data[:-2] == 0xE2) & (data[1:-1] == 0x96) & (data[2:] == 0x81)
+            begins[3:][marks] = False
+        firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
+        begins[firsts] = True
+        starts = np.flatnonzero(begins[:-1])
+        ends = np.append(starts[1:], len(data))[: len(starts)]
+        hashes, first = hashing.range_hashes(hashing.prefix_sums(data), starts, ends), np.isin(starts, firsts)
+        hashes[first] = hashing.mix(hashes[first] + np.uint64(1))
+
+        def compose(places: np.ndarray) -> list[bytes]:
+            rows = zip(starts[places].tolist(), ends[places].tolist(), first[places].tolist())
+            return [self._compose((self.prefix if begin else "") + raw[start:end].decode()) for start, end, begin in rows]
+
+        ids, before = self.parts.encode(hashes, compose)
+        return ids, before[np.searchsorted(starts, offsets)]
+
+    def _compose(self, text: str) -> bytes:
+        words = self.word.findall(text.replace(" ", SPACE))
         if len(self.paths) > self.MOST_WORDS:
             self.paths.clear()
         for word in words:
             if word not in self.paths:
-                self.paths[word] = self._path(word)
+                self.paths[word] = self._only_path(word) if self.bpe else self._path(word)
         return b"".join(map(self.paths.__getitem__, words))
 
     def decode(self, ids: list[int]) -> str:
@@ -103,34 +132,47 @@ class PieceTransducer:
     def _path(self, word: str) -> bytes:
         """The ids on the path of least weight from the start of a word to its end."""
         # For each position: the weight to it, where its last piece begins, and that piece.
-        follow = self.follow
         best: list[tuple[float, int, str] | None] = [(0.0, 0, ""), *[None] * len(word)]
         for start in range(len(word)):
-            if best[start] is None:
-                continue
-            weight, _, before = best[start]
-            for end in range(start + 1, len(word) + 1):
-                piece = word[start:end]
-                if piece in self.ids:
-                    if self.bpe:
-                        known = follow.get((before, piece)) if start else True
-                        if known is False or known is None and not self._may_follow(before, piece):
-                            continue
-                        total = weight
-                    else:
-                        total = weight - self.score[piece]
-                elif end == start + 1:
-                    total = weight + self.fallback_weight
-                elif piece in self.beginnings:
-                    continue
-                else:
-                    break
+            for end, piece in self._arcs(word, start):
+                total = best[start][0] + (-self.score[piece] if piece in self.ids else self.fallback_weight)
                 if best[end] is None or total < best[end][0]:
                     best[end] = total, start, piece
-        pieces, at = [], len(word)
+        return self._walked([came and came[1:] for came in best])
+
+    def _only_path(self, word: str) -> bytes:
+        """The same in a BPE model, where a single path leads to each position. The search therefore follows
+        the longest pieces first and ends where the word does."""
+        came: list[tuple[int, str] | None] = [(0, ""), *[None] * len(word)]
+        follow, reached = self.follow, [0]
+        while came[-1] is None:
+            start = reached.pop()
+            before = came[start][1]
+            for end, piece in self._arcs(word, start):
+                if came[end] is None:
+                    if start and piece in self.ids:
+                        apart = follow.get((before, piece))
+                        if not (self._may_follow(before, piece) if apart is None else apart):
+                            continue
+                    came[end] = start, piece
+                    reached.append(end)
+        return self._walked(came)
+
+    def _arcs(self, word: str, start: int) -> Iterator[tuple[int, str]]:
+        """The pieces that fit at a position, and its character if that is none, with where they end."""
+        ids, beginnings = self.ids, self.beginnings
+        for end in range(start + 1, len(word) + 1):
+            piece = word[start:end]
+            if piece in ids or end == start + 1:
+                yield end, piece
+            if piece not in beginnings:
+                return
+
+    def _walked(self, came: list[tuple[int, str] | None]) -> bytes:
+        pieces, at = [], len(came) - 1
         while at:
-            pieces.append(best[at][2])
-            at = best[at][1]
+            at, piece = came[at]
+            pieces.append(piece)
         return np.array([i for piece in reversed(pieces) for i in self._ids_of(piece)], dtype="<i4").tobytes()
 
     def _ids_of(self, piece: str) -> list[int]:
@@ -211,15 +253,14 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = PieceTransducer.of(shared.value)
         for batch in hashing.text_slices(batches):
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            found = [np.frombuffer(pieces.encode(text), dtype="<i4") for text in texts]
-            ends = np.cumsum([0, *map(len, found)])
+            ids, ends = pieces.encode(batch.column("text"))
+            texts = zip(batch.column("text").to_pylist(), ends[:-1].tolist(), ends[1:].tolist())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(np.diff(ends)),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found))),
-                    pa.array([pieces.decode(ids.tolist()) == text for ids, text in zip(found, texts)]),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
+                    pa.array([pieces.decode(ids[start:end].tolist()) == (text or "") for text, start, end in texts]),
                 ],
                 names=["doc_id", "n_pieces", "ids", "round_trip"],
             )
