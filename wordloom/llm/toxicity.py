@@ -6,8 +6,7 @@ models discount what they saw and give the rest to how many different words a wo
 class, and that in turn backs off to counts shared by both classes. A rare expression, seen in one
 class by chance, thereby says next to nothing.
 
-The counts cover every labelled text, and the model keeps each word and pair whose share differs between
-the classes, however many they are. It is a table of weights that add up to a text's evidence: a small
+The model keeps each word and pair whose share differs between the classes, however many they are. It is a table of weights that add up to a text's evidence: a small
 one is broadcast, a large one is joined to the expressions of the texts.
 """
 
@@ -32,6 +31,8 @@ WORD_STRENGTH = 1.0
 #: log-likelihood ratio statistic is over LEAST_CHANCE.
 LEAST_FACTOR = 3.0
 LEAST_CHANCE = 20.0
+#: The models are fitted to about this many labelled texts at most, chosen by their hashes.
+LABELLED_TEXTS = 20_000
 #: One labelled text in CALIBRATION_SHARE, at most CALIBRATION_ROWS, is not counted but used to turn
 #: evidence into a probability.
 CALIBRATION_SHARE = 5
@@ -52,16 +53,21 @@ class ToxicityModel:
     chances: np.ndarray | None = None
 
 
-def toxicity_model(labelled: DataFrame, most_broadcast: int = BROADCAST_ROWS) -> ToxicityModel:
+def toxicity_model(labelled: DataFrame, most_broadcast: int = BROADCAST_ROWS, most_texts: int = LABELLED_TEXTS) -> ToxicityModel:
     """Fit a model to ``labelled (text, toxic)``; rows with a null in either are left out.
 
-    Without labelled texts every score is near 0.5. More than ``most_broadcast`` weights are joined to the
+    Of more than ``most_texts`` rows about that many are used, the same ones in every run. Without labelled
+    texts every score is near 0.5. More than ``most_broadcast`` weights are joined to the
     texts instead of broadcast.
     """
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic is not null")
     rows = rows.withColumn("place", F.xxhash64("text"))
+    share = most_texts / max(rows.count(), 1)
+    if share < 1:
+        rows = rows.where(F.xxhash64("place") < int((2 * share - 1) * (1 << 63)))
+    rows = written(rows, "labelled")
     held = F.pmod("place", F.lit(CALIBRATION_SHARE)) == 0
-    model = ToxicityModel(_weights(written(rows.where(~held), "labelled")))
+    model = ToxicityModel(_weights(rows.where(~held)))
     if model.weights.count() <= most_broadcast:
         few = model.weights.toPandas()
         keys = few["key"].to_numpy().astype(np.int64).view(np.uint64)
@@ -113,7 +119,7 @@ def _weights(rows: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Texts of each class per pair of words; one that a text repeats counts once."""
-        for batch in hashing.text_slices(batches, limit=1 << 22):
+        for batch in hashing.text_slices(batches, limit=1 << 20):
             words, ends = _words(batch)
             at, pairs = _pairs(words, ends)
             row = np.repeat(np.arange(batch.num_rows), np.diff(ends))[at]
