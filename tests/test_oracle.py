@@ -88,6 +88,10 @@ CASES = {
     "top_client_ips_per_day": (logs.top_client_ips_per_day, logs_sql.TOP_CLIENT_IPS_PER_DAY),
     "word_collocations": (corpus.word_collocations, corpus_sql.WORD_COLLOCATIONS),
     "file_version_changes": (corpus.file_version_changes, corpus_sql.FILE_VERSION_CHANGES),
+    "misspelled_words": (corpus.misspelled_words, corpus_sql.MISSPELLED_WORDS),
+    "phrase_search": (corpus.phrase_search, corpus_sql.PHRASE_SEARCH),
+    "ranked_file_search": (corpus.ranked_file_search, corpus_sql.RANKED_FILE_SEARCH),
+    "requests_before_errors": (logs.requests_before_errors, logs_sql.REQUESTS_BEFORE_ERRORS),
     "left_out_line_report": (keyed.left_out_line_report, keyed_sql.LEFT_OUT_LINE_REPORT),
     "error_pattern_digest": (logs.error_pattern_digest, logs_sql.ERROR_PATTERN_DIGEST),
     "log_event_assembly": (logs.log_event_assembly, logs_sql.LOG_EVENT_ASSEMBLY),

@@ -1,7 +1,7 @@
 """Command line: run one job over a folder of tables and write its text output.
 
-    python -m wordloom.cli JOB INPUT_TABLES_DIR OUTPUT_DIR [K]
-    python -m wordloom.cli JOB --text INPUT_TEXT OUTPUT_DIR [K]
+    python -m wordloom.cli JOB [--merged] INPUT_TABLES_DIR OUTPUT_DIR [K]
+    python -m wordloom.cli JOB [--merged] --text INPUT_TEXT OUTPUT_DIR [K]
     python -m wordloom.cli STATEFUL_JOB INPUT_TABLE STATE_DIR
 
 The output folder must not exist. Results are written as ``key<TAB>value``
@@ -11,7 +11,7 @@ only. The keyed aggregates report how many lines they left out;
 ``parse_reading_lines`` and ``parse_salary_lines`` write the typed rows and the
 rejected lines as two Parquet tables, ``parsed`` and ``rejected``.
 
-With ``--text`` the input is a plain text file or a folder tree of them, read
+With ``--merged`` the result is one text file instead of one per task. With ``--text`` the input is a plain text file or a folder tree of them, read
 as lines with their byte offsets, and the job's operator runs on those lines
 directly. Stateful jobs (the streams, the snapshot refresh and the incremental
 word count) take the table's location and a state folder; each run resumes
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.jobs import corpus, keyed, logs
-from wordloom.jobs.export import export_word_count
+from wordloom.jobs.export import export_word_count, write_merged
 from wordloom.operators import frequency, perfile, ranking, stats
 from wordloom.operators import keyed as keyed_ops
 from wordloom.operators import logs as logs_ops
@@ -49,6 +49,7 @@ class Job:
     label: str = ""
     takes_k: bool = False
     parses: str | None = None  # the keyed table whose left-out lines are reported
+    order: tuple[str, ...] = ()  # of a sorted result; with a minus, greatest first
 
 
 JOBS: dict[str, Job] = {
@@ -67,8 +68,8 @@ JOBS: dict[str, Job] = {
     "stop_word_filter": Job(corpus.stop_word_filter),
     "repeated_words": Job(corpus.repeated_words),
     "words_ending_with_s": Job(corpus.words_ending_with_s),
-    "alphabetical_word_sort": Job(corpus.alphabetical_word_sort, style="sorted"),
-    "anagram_groups": Job(corpus.anagram_groups, style="sorted"),
+    "alphabetical_word_sort": Job(corpus.alphabetical_word_sort, style="sorted", order=("word",)),
+    "anagram_groups": Job(corpus.anagram_groups, style="sorted", order=("signature", "word")),
     "email_domain_count": Job(corpus.email_domain_count),
     "word_count_per_file": Job(corpus.word_count_per_file),
     "total_words_per_file": Job(corpus.total_words_per_file),
@@ -77,7 +78,7 @@ JOBS: dict[str, Job] = {
     "longest_word_per_line": Job(corpus.longest_word_per_line),
     "numbers_per_line": Job(corpus.numbers_per_line),
     "most_frequent_word": Job(corpus.most_frequent_word),
-    "top_frequent_words": Job(corpus.top_frequent_words, style="sorted", takes_k=True),
+    "top_frequent_words": Job(corpus.top_frequent_words, style="sorted", takes_k=True, order=("-n", "word")),
     # One number under a label.
     "line_count": Job(corpus.line_count, "label", "total lines"),
     "total_word_count": Job(corpus.total_word_count, "label", "total words"),
@@ -111,7 +112,7 @@ JOBS: dict[str, Job] = {
     "ip_address_count": Job(logs.ip_address_count),
 }
 
-USAGE = "usage: python -m wordloom.cli JOB [--text] INPUT OUTPUT_DIR [K] | STATEFUL_JOB INPUT_TABLE STATE_DIR"
+USAGE = "usage: python -m wordloom.cli JOB [--merged] [--text] INPUT OUTPUT_DIR [K] | STATEFUL_JOB INPUT_TABLE STATE_DIR"
 
 KEYED_OPERATORS = {
     "max_temperature": ("year", ["maximum"]),
@@ -163,13 +164,13 @@ STATEFUL_JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
 }
 
 
-def run_text(spark: SparkSession, name: str, text_input: str, output: str, k: int | None = None) -> None:
+def run_text(spark: SparkSession, name: str, text_input: str, output: str, k: int | None = None, merged: bool = False) -> None:
     """Run job ``name`` over plain text files and write its text output to ``output``."""
     job = JOBS[name]
     lines = read_lines_with_offset(spark, text_input, recursive=True)
     op = text_operator(name)
     df = op(lines, k) if (job.takes_k and k is not None) else op(lines)
-    _write(df, job, output)
+    _write(df, job, output, merged)
     if job.parses:
         _report_left_out(keyed_ops.rejected_lines(lines).count(), text_input)
 
@@ -178,18 +179,23 @@ def _report_left_out(count: int, source: str) -> None:
     print(f"{count} lines of {source} left out; the validation jobs list them", file=sys.stderr)
 
 
-def _write(df: DataFrame, job: Job, output: str) -> None:
-    if job.style == "label":
-        write_labeled_value(df, job.label, output)
-    elif job.style == "lines":
-        write_lines(df, output)
+def _write(df: DataFrame, job: Job, output: str, merged: bool) -> None:
+    if job.style in ("label", "lines"):
+        df = df.coalesce(1) if merged else df
+        if job.style == "label":
+            write_labeled_value(df, job.label, output)
+        else:
+            write_lines(df, output)
     elif job.style == "sorted":
-        write_key_value_text(df, output, order=[])
+        order = [F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in job.order] if merged else []
+        write_key_value_text(df, output, order=order, single_file=merged)
+    elif merged:
+        write_merged(df, output)
     else:
         write_key_value_text(df, output, order=[c for c in df.columns[:-1]] or None)
 
 
-def run(spark: SparkSession, name: str, tables_dir: str, output: str, k: int | None = None) -> None:
+def run(spark: SparkSession, name: str, tables_dir: str, output: str, k: int | None = None, merged: bool = False) -> None:
     """Run job ``name`` over ``tables_dir`` and write its text output to ``output``."""
     if name == "word_count_single_file_export":
         export_word_count(spark, tables_dir, output)
@@ -202,7 +208,7 @@ def run(spark: SparkSession, name: str, tables_dir: str, output: str, k: int | N
         return
     job = JOBS[name]
     df = job.run(spark, tables_dir, k) if (job.takes_k and k is not None) else job.run(spark, tables_dir)
-    _write(df, job, output)
+    _write(df, job, output, merged)
     if job.parses:
         _report_left_out(keyed.rejected_count(spark, tables_dir, job.parses), job.parses)
 
@@ -217,10 +223,11 @@ def main(argv: list[str] | None = None) -> int:
         result = STATEFUL_JOBS[args[0]](spark, args[1], args[2])
         print(f"{args[0]}: {result.count()} rows in the current result", file=sys.stderr)
         return 0
-    text = "--text" in args[1:2]
-    if text:
-        args.pop(1)
-    known = (args[0] in JOBS) if text else (args[0] in JOBS or args[0] in SPECIAL_JOBS) if args else False
+    options = set()
+    while args[1:2] and args[1] in ("--text", "--merged"):
+        options.add(args.pop(1))
+    text, merged = "--text" in options, "--merged" in options
+    known = (args[0] in JOBS) if options else (args[0] in JOBS or args[0] in SPECIAL_JOBS) if args else False
     if not known:
         print(USAGE, file=sys.stderr)
         print("jobs: " + " ".join(sorted([*JOBS, *SPECIAL_JOBS, *STATEFUL_JOBS])), file=sys.stderr)
@@ -231,7 +238,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     k = int(args[3]) if len(args) == 4 else None
     spark = build_session(app_name=f"wordloom-{args[0]}")
-    (run_text if text else run)(spark, args[0], args[1], args[2], k)
+    (run_text if text else run)(spark, args[0], args[1], args[2], k, merged)
     return 0
 
 

@@ -11,14 +11,20 @@ removed, so that shuffle carries those numbers instead of text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.operators import frequency, logs, perfile, ranking, stats
+from wordloom.operators import frequency, keywords, logs, perfile, ranking, spelling, stats
 from wordloom.operators.stats import LineStatistic, measure
 from wordloom.session import fresh_folder
 from wordloom.sources.current import VERSION_KEY, current_lines, current_rows
 from wordloom.sources.tables import CORPUS_LINES, read_table
+from wordloom.tables.search_index import find_phrases, rank_files, write_search_index
+
+PHRASES = ("of the", "out of", "one of the")
+FILE_QUERIES = ("more than one", "who would have been there", "when will they go out")
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,3 +364,35 @@ def word_collocations(spark: SparkSession, tables_dir: str, least: int = 5) -> D
 def file_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines that each re-upload of a file added and removed."""
     return perfile.version_changes(corpus(spark, tables_dir).select(*VERSION_KEY, "line").distinct())
+
+
+def keyword_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keywords of the corpus: every word with a rank for how well it is linked to other important words."""
+    return keywords.keyword_rank(keywords.word_links(lines(spark, tables_dir)), _written)
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table below the checkpoint folder and read it back."""
+    folder = fresh_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def misspelled_words(spark: SparkSession, tables_dir: str, least_letters: int = 4, times: int = 10) -> DataFrame:
+    """Words one edit away from a word that is ``times`` as frequent, which was probably meant."""
+    vocabulary = spelling.whole_word_count(lines(spark, tables_dir), least_letters)
+    return spelling.misspelled_words(_written(vocabulary, "vocabulary"), times)
+
+
+def phrase_search(spark: SparkSession, tables_dir: str, phrases: Sequence[str] = PHRASES) -> DataFrame:
+    """Every place where one of the phrases occurs, from a freshly written search index."""
+    folder = fresh_folder(spark, "search_index")
+    write_search_index(lines(spark, tables_dir), folder)
+    return find_phrases(spark, folder, phrases)
+
+
+def ranked_file_search(spark: SparkSession, tables_dir: str, queries: Sequence[str] = FILE_QUERIES, k: int = 10) -> DataFrame:
+    """The ``k`` files that match each query best, from a freshly written search index."""
+    folder = fresh_folder(spark, "search_index")
+    write_search_index(lines(spark, tables_dir), folder)
+    return rank_files(spark, folder, queries, k)

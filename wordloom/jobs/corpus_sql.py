@@ -297,3 +297,37 @@ old AS (SELECT v.path, v.loaded_at, c.line, c.n FROM versions v JOIN counts c ON
 new AS (SELECT v.path, v.loaded_at, c.line, c.n FROM versions v JOIN counts c USING (path, loaded_at) WHERE before IS NOT NULL)
 SELECT path, loaded_at, line, coalesce(new.n, 0) - coalesce(old.n, 0) AS change
 FROM new FULL JOIN old USING (path, loaded_at, line) WHERE coalesce(new.n, 0) <> coalesce(old.n, 0)"""
+
+MISSPELLED_WORDS = _with(
+    r""", runs AS (SELECT unnest(regexp_extract_all(line, '[\p{L}\p{M}\p{Nd}''’]+')) AS run FROM current_lines),
+    whole AS (SELECT lower(run) AS word, count(*) AS n FROM runs WHERE regexp_full_match(run, '[a-zA-Z]{4,}') GROUP BY 1)
+    SELECT word, n, correction, correction_n FROM (
+        SELECT a.word, a.n, b.word AS correction, b.n AS correction_n,
+               row_number() OVER (PARTITION BY a.word ORDER BY b.n DESC, b.word) AS place
+        FROM whole a JOIN whole b ON b.n >= 10 * a.n AND abs(length(a.word) - length(b.word)) <= 1
+        WHERE damerau_levenshtein(a.word, b.word) = 1
+    ) WHERE place = 1"""
+)
+
+PHRASE_SEARCH = _with(
+    """SELECT phrase, path, line_offset, CAST(place AS INTEGER) AS position FROM (
+        SELECT path, line_offset, regexp_extract_all(lower(line), '[a-z]+') AS w, unnest(range(1, len(w) + 1)) AS place
+        FROM (SELECT path, line_offset, regexp_replace(line, '[^a-zA-Z]', ' ', 'g') AS line FROM current_lines)
+    ), (SELECT unnest(['of the', 'out of', 'one of the']) AS phrase)
+    WHERE array_to_string(w[place : place + len(string_split(phrase, ' ')) - 1], ' ') = phrase"""
+)
+
+RANKED_FILE_SEARCH = _with(
+    """SELECT query, CAST(position AS INTEGER) AS position, path, score FROM (
+        SELECT query, path, score, row_number() OVER (PARTITION BY query ORDER BY score DESC, path) AS position FROM (
+            SELECT query, path, round(sum(
+                ln(1 + (files - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * words / average))), 6) AS score
+            FROM (SELECT path, word, count(*) AS tf, count(*) OVER (PARTITION BY word) AS df FROM lower_words GROUP BY path, word)
+            JOIN (SELECT path, count(*) AS words, avg(count(*)) OVER () AS average, count(*) OVER () AS files
+                  FROM lower_words GROUP BY path) USING (path)
+            JOIN (SELECT DISTINCT query, unnest(string_split(query, ' ')) AS word FROM (
+                  SELECT unnest(['more than one', 'who would have been there', 'when will they go out']) AS query)) USING (word)
+            GROUP BY query, path
+        )
+    ) WHERE position <= 10"""
+)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.patterns import dotted_quads, email_domains, log_level
-from wordloom.operators import events, logs, web
+from wordloom.operators import events, incidents, logs, web
 from wordloom.session import fresh_folder
 from wordloom.sources.current import LOG_LINE_KEY, distinct_log_lines
 from wordloom.sources.tables import ACCESS_LOG_LINES, APP_LOG_LINES, read_table
@@ -133,3 +133,13 @@ def web_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_requests(spark, tables_dir, output)
     requests, rejected = (spark.read.parquet(f"{output}/{name}") for name in ("requests", "rejected"))
     return web.traffic_by_day(requests.unionByName(rejected.drop("line"), allowMissingColumns=True))
+
+
+def requests_before_errors(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
+    """For each address that an ERROR or FATAL line names, the web requests it made in the ``hours`` before."""
+    addresses = F.array_distinct(dotted_quads("line")).alias("ips")
+    failed = app_log(spark, tables_dir).where(log_level("line").isin(*logs.ERROR_LEVELS) & F.col("logged_at").isNotNull())
+    errors = distinct_log_lines(failed.select(*LOG_LINE_KEY, addresses, "service", "logged_at").where(F.size("ips") > 0))
+    made = access_log(spark, tables_dir).where("logged_at is not null").select(*LOG_LINE_KEY, addresses, "logged_at")
+    requests = distinct_log_lines(made.where(F.size("ips") > 0)).select(F.explode("ips").alias("ip"), "logged_at")
+    return incidents.requests_before(errors.select(*LOG_LINE_KEY, F.explode("ips").alias("ip"), "service", "logged_at"), requests, hours)

@@ -131,3 +131,17 @@ SELECT CAST(logged_at AS DATE) AS day, server, count(*) FILTER (WHERE short OR l
        CAST(coalesce(sum(CAST(CASE WHEN long THEN t[-1] END AS HUGEINT)), 0) AS DECIMAL(38,0)) AS bytes,
        count(*) FILTER (WHERE NOT coalesce(short OR long, false)) AS rejected
 FROM parsed GROUP BY 1, 2"""
+
+REQUESTS_BEFORE_ERRORS = APP_LINES + r""",
+errors AS (
+    SELECT path, line_offset, unnest(list_distinct(regexp_extract_all(line, '[0-9]{1,3}(?:\.[0-9]{1,3}){3}'))) AS ip, service, logged_at
+    FROM leveled WHERE level IN ('ERROR', 'FATAL') AND logged_at IS NOT NULL
+),
+requests AS (
+    SELECT DISTINCT path, line_offset, logged_at, unnest(regexp_extract_all(line, '[0-9]{1,3}(?:\.[0-9]{1,3}){3}')) AS ip
+    FROM access_log_lines WHERE logged_at IS NOT NULL
+)
+SELECT e.path, e.line_offset, e.ip, e.service, e.logged_at, count(r.ip) AS requests, max(r.logged_at) AS last_request
+FROM errors e LEFT JOIN requests r
+  ON r.ip = e.ip AND r.logged_at BETWEEN e.logged_at - INTERVAL 24 HOUR AND e.logged_at
+GROUP BY ALL"""

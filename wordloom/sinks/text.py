@@ -49,3 +49,12 @@ def write_lines(df: DataFrame, path: str, column: str | None = None) -> None:
     """Write one column's values, one per text line, with no key; no shuffle."""
     c = column or df.columns[0]
     df.select(as_text(F.col(c)).alias("value")).write.mode("errorifexists").text(path)
+
+
+def write_text_files(lines: DataFrame, path: str) -> None:
+    """Write ``lines (path, line_offset, line)`` as one text file per path, each in a folder named after it.
+
+    A file is sorted and written by one task, as it cannot be put together from parts.
+    """
+    ordered = lines.select("path", "line_offset", "line").repartition("path").sortWithinPartitions("path", "line_offset")
+    ordered.select("path", F.col("line").alias("value")).write.mode("errorifexists").partitionBy("path").text(path)
