@@ -4,6 +4,11 @@ The stages drop toxic documents, keep one document of each group of near duplica
 passages that occur more than once, mix the sources to target weights, and encode the texts as
 SentencePiece ids. Each result is written as Parquet in the cluster's shared folder before the next
 stage reads it, so a stage can run again on its own.
+
+Documents without text count as empty: they are never toxic, near duplicates or cut, have no words to mix,
+and get no ids. Rows that repeat an id or a text are separate documents until the second stage, which keeps one
+of each text. Columns other than ``doc_id``, ``text``, ``source`` and ``n_chars`` pass through unseen, and an empty table
+stays empty.
 """
 
 from __future__ import annotations
