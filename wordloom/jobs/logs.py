@@ -143,3 +143,14 @@ def requests_before_errors(spark: SparkSession, tables_dir: str, hours: int = 24
     made = access_log(spark, tables_dir).where("logged_at is not null").select(*LOG_LINE_KEY, addresses, "logged_at")
     requests = distinct_log_lines(made.where(F.size("ips") > 0)).select(F.explode("ips").alias("ip"), "logged_at")
     return incidents.requests_before(errors.select(*LOG_LINE_KEY, F.explode("ips").alias("ip"), "service", "logged_at"), requests, hours)
+
+
+def pages_visited_together(spark: SparkSession, tables_dir: str, one_in: int = 1000) -> DataFrame:
+    """Sets of pages that one in ``one_in`` visitors of a day request, whatever ids the pages' paths carry."""
+    raw = access_log(spark, tables_dir).where("logged_at is not null").select(*LOG_LINE_KEY, "logged_at", "line")
+    requests = web.with_request(raw).where("client is not null").select(
+        *LOG_LINE_KEY, web.first_address().alias("ip"), "logged_at", web.page().alias("page")
+    )
+    folder = fresh_folder(spark, "page_visits")
+    web.pages_by_visit(requests.where("ip <> ''")).write.parquet(folder)
+    return web.frequent_page_sets(spark.read.parquet(folder), one_in)

@@ -5,6 +5,7 @@ Inputs hold one row per delivered line (``distinct_log_lines``).
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,3 +75,28 @@ def sessions(requests: DataFrame, pause_minutes: int = 30) -> DataFrame:
     return numbered.groupBy("ip", "session").agg(
         F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("requests")
     ).drop("session")
+
+
+def page(target: str = "target"):
+    """The page of a request's target: path parts with a digit, such as ids, become ``*``."""
+    return F.regexp_replace(target, r"(?<![^/])[^/0-9]*+[0-9][^/]*+", "*")
+
+
+def pages_by_visit(requests: DataFrame) -> DataFrame:
+    """``(pages)`` for each address and day of ``(ip, logged_at, page)`` rows: the different pages requested."""
+    seen = requests.select("ip", F.to_date("logged_at").alias("day"), "page").distinct()
+    return seen.groupBy("ip", "day").agg(F.collect_set("page").alias("pages")).select("pages")
+
+
+def frequent_page_sets(visits: DataFrame, one_in: int = 1000) -> DataFrame:
+    """``(pages, visits)``: sets of two or more pages that at least one in ``one_in`` of the written visits
+    contain, in byte order and joined by spaces.
+
+    FP-growth sends each page's part of every visit to one of many tasks, which grow a prefix tree of it, so
+    no candidate set is counted that no visit holds.
+    """
+    least = visits.count() / one_in
+    # A little less than the share, as its product with the number of visits may be rounded up.
+    sets = FPGrowth(itemsCol="pages", minSupport=min(1.0, 0.999 / one_in)).fit(visits).freqItemsets
+    frequent = sets.where((F.size("items") > 1) & (F.col("freq") >= least))
+    return frequent.select(F.array_join(F.array_sort("items"), " ").alias("pages"), F.col("freq").alias("visits"))
