@@ -169,7 +169,24 @@ def test_repeated_short_sentences(spark):
     passage = " ".join(f"{w}!!" for w in re.findall(r"\w+", prose(70, 60)))
     rows = [(1, passage), (2, passage), (3, f"Before it. {passage} And after."), (4, "Yes. No. Yes."), (5, "Yes. No. Yes.")]
     found = {r.doc_id: r.text for r in without_repeated_sentences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == {1: passage, 2: "", 3: "Before it. And after.", 4: rows[3][1], 5: rows[4][1]}
+    assert found == {1: passage, 2: "", 3: "Before it. And after.", 4: "Yes. No. Yes.", 5: ""}
+
+
+def test_repeated_runs_of_sentences(spark):
+    """Every run of three sentences, compared with all others."""
+    r = random.Random(13)
+    sentences = [" ".join(prose(500 + i, r.randint(1, 4)).replace(",", "").replace(".", "").split()) + "." for i in range(12)]
+    docs = [[r.choice(sentences) for _ in range(r.randint(0, 40))] for _ in range(60)]
+    places = {}
+    for i, doc in enumerate(docs):
+        for at in range(len(doc) - 2):
+            places.setdefault(tuple(doc[at : at + 3]), []).append((i, at))
+    gone = {(i, at + k) for found in places.values() for i, at in found[1:] for k in range(3)}
+    table = spark.createDataFrame([(i, " ".join(doc)) for i, doc in enumerate(docs)], "doc_id long, text string")
+    found = {row.doc_id: row for row in without_repeated_sentences(table.repartition(3)).collect()}
+    for i, doc in enumerate(docs):
+        assert found[i].text.split() == " ".join(s for at, s in enumerate(doc) if (i, at) not in gone).split()
+        assert (found[i].n_sentences, found[i].n_removed) == (len(doc), sum((i, at) in gone for at in range(len(doc))))
 
 
 def test_repeated_words_without_full_stops(spark):
@@ -233,6 +250,8 @@ def test_language(spark, docs, empty):
     held = identify_language(table.where("doc_id % 4 = 2").withColumn("doc_id", F.xxhash64("text")), known)
     truth = table.select(F.xxhash64("text").alias("doc_id"), "lang").distinct()
     assert held.join(truth, "doc_id").where("lang <> lang_pred").count() == 0
+    marks = spark.createDataFrame([(1, "\u0301 \u0301\u0301\u0301"), (2, "12 !")], "doc_id long, text string")
+    assert {r.lang_pred for r in identify_language(marks, known).collect()} == {"und"}
     odd = {r.doc_id: r for r in identify_language(docs, known).collect()}
     assert all(odd[i].lang_pred == "und" and odd[i].score == 0 for i in (50, 51, 52))
     assert identify_language(empty, known).count() == 0

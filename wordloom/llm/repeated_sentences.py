@@ -3,7 +3,7 @@
 Every run of SPAN consecutive sentences of a document is hashed, and equal hashes meet in one global
 aggregation. The first place of each repeated run keeps its words; every other place loses all words
 that the run covers. Runs overlap, so a passage goes from its first repeated sentence to its last
-however long it is, and short common sentences stay.
+however long it is, and a common sentence among others stays.
 
 Not every repeated passage consists of whole sentences, and some texts have no full stops. So sentences
 are cut into pieces where their own words say so, and LONG_RUN words in whole pieces are a run too. Any
@@ -20,11 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm import hashing
-from wordloom.llm.scratch import broadcast_if_small, written
+from wordloom.llm.scratch import written
 
 SPAN = 3
-#: Fewer words, such as three one-word sentences, repeat by chance, so a shorter run takes in what follows.
-LEAST_WORDS = 12
 #: So many words are a run, however few sentences they belong to.
 LONG_RUN = 24
 #: A piece has at most so many words.
@@ -71,10 +69,9 @@ def without_repeated_sentences(docs: DataFrame, span: int = SPAN) -> DataFrame:
         "repeated_runs",
     )
     same = F.expr("doc_id <=> first_id and version = first_version and at = first_at")
-    covered = found.join(broadcast_if_small(repeated), "run").where(~same)
+    covered = found.join(repeated, "run").where(~same)
     removed = covered.groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of")).agg(F.collect_set(F.struct("at", "upto")).alias("runs"))
     removed = removed.select("id", "of", F.col("runs.at").alias("starts"), F.col("runs.upto").alias("ends"))
-    removed = broadcast_if_small(written(removed, "covered_runs"), F.size("starts"))
     marked = docs.join(removed, F.expr("doc_id <=> id and version = of"), "left").select("doc_id", "text", "starts", "ends")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,13 +133,13 @@ def _runs(words: np.ndarray, rows: np.ndarray, ends: np.ndarray, span: int) -> n
     far = np.full(span, 2 * len(words) + LONG_RUN)
 
     whole = np.r_[sentences, far][np.searchsorted(sentences, begins) + span]
-    end = np.searchsorted(upto, np.minimum(begins + LONG_RUN, np.maximum(whole, begins + LEAST_WORDS)))
+    end = np.searchsorted(upto, np.minimum(begins + LONG_RUN, whole))
     there = end < len(upto)
     onward = np.stack([begins[there], upto[end[there]]])
 
     stop = sentences[1:]
     whole = np.r_[np.full(span, -1), sentences][1 : len(sentences)]
-    begin = np.searchsorted(begins, np.maximum(stop - LONG_RUN, np.minimum(whole, stop - LEAST_WORDS)), side="right") - 1
+    begin = np.searchsorted(begins, np.maximum(stop - LONG_RUN, whole), side="right") - 1
     there = begin >= 0
     back = np.stack([begins[begin[there]], stop[there]])
 
