@@ -42,8 +42,8 @@ class LanguageFilter:
 def language_filter(labelled: DataFrame) -> LanguageFilter:
     """Build the filter from ``labelled (text, lang)``; rows with a null in either are left out."""
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    share = min(1.0, SAMPLE_TEXTS / max(rows.count(), 1))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20))))
+    share = SAMPLE_TEXTS / max(rows.count(), 1)
+    sample = rows.where(F.xxhash64("text") < int((2 * share - 1) * (1 << 63))) if share < 1 else rows
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.text_slices(batches, limit=1 << 23):
@@ -106,10 +106,10 @@ def _places(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (grams >> np.uint64(64 - FILTER_BITS)).astype(np.int64), (grams & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
 
 
-def _is_letter() -> np.ndarray:
-    """For each code point, whether it is a letter or a mark on one."""
+def _letter_kinds() -> np.ndarray:
+    """For each code point 2 if it is a letter, 1 if it is a mark on one, and 0 for all others."""
     if not _letters:
-        _letters.append(np.array([unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)]))
+        _letters.append(np.array(["ML".find(unicodedata.category(chr(c))[0]) + 1 for c in range(0x110000)], dtype=np.uint8))
     return _letters[0]
 
 
@@ -117,17 +117,20 @@ def _ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all n-grams of each text and the offsets of each text's first one.
 
     Texts are lowercased and each run of other characters than letters is one space, with a space at
-    either end, so an n-gram also tells where a word begins or ends.
+    either end, so an n-gram also tells where a word begins or ends. A text with marks but no letter has none.
     """
     texts = [f" {text.lower()} " if text else "" for text in texts]
     codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     starts = np.r_[0, np.cumsum([len(text) for text in texts])]
-    letter = _is_letter()[codes]
+    kinds = _letter_kinds()[codes]
+    letter = kinds > 0
     kept = letter.copy()
     kept[1:] |= letter[:-1]
     first = starts[:-1][np.diff(starts) > 0]
     kept[first] = True  # the space before the first word
-    row_of = np.repeat(np.arange(len(texts)), np.diff(starts))[kept]
+    row_of = np.repeat(np.arange(len(texts)), np.diff(starts))
+    lettered = np.bincount(row_of[kinds == 2], minlength=len(texts)) > 0
+    row_of = row_of[kept]
     codes = np.where(letter, codes, 32)[kept].astype(np.uint64)
     if len(codes) < NGRAM:
         return np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
@@ -136,5 +139,5 @@ def _ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     for i in range(NGRAM):
         grams = grams * np.uint64(1 << 21) + codes[i : i + n]
     middle = codes[1 : 1 + n] != 32  # of three characters, so that none is between two words
-    inside = (row_of[:n] == row_of[NGRAM - 1 :]) & middle
+    inside = (row_of[:n] == row_of[NGRAM - 1 :]) & middle & lettered[row_of[:n]]
     return hashing.mix(grams[inside]), np.searchsorted(row_of[:n][inside], np.arange(len(texts) + 1))
