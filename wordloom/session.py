@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and partition
 # counts from runtime sizes and splits skewed join partitions; timestamps are
-# read and written as UTC; streaming state (dedupe keys, running word counts)
-# lives in RocksDB on local disk rather than in executor memory.
+# read and written as UTC; the state of stateful streams lives in RocksDB on
+# local disk rather than in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
