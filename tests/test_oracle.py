@@ -92,6 +92,7 @@ CASES = {
     "phrase_search": (corpus.phrase_search, corpus_sql.PHRASE_SEARCH),
     "ranked_file_search": (corpus.ranked_file_search, corpus_sql.RANKED_FILE_SEARCH),
     "requests_before_errors": (logs.requests_before_errors, logs_sql.REQUESTS_BEFORE_ERRORS),
+    "station_temperature_trend": (keyed.station_temperature_trend, keyed_sql.STATION_TEMPERATURE_TREND),
     "left_out_line_report": (keyed.left_out_line_report, keyed_sql.LEFT_OUT_LINE_REPORT),
     "error_pattern_digest": (logs.error_pattern_digest, logs_sql.ERROR_PATTERN_DIGEST),
     "log_event_assembly": (logs.log_event_assembly, logs_sql.LOG_EVENT_ASSEMBLY),

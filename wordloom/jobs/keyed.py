@@ -134,3 +134,8 @@ def left_out_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         for table in (READING_LINES, SALARY_LINES)
     )
     return readings.union(salaries)
+
+
+def station_temperature_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many degrees warmer or colder each weather station gets in ten years."""
+    return keyed.yearly_trend(parse_reading_lines(spark, tables_dir))

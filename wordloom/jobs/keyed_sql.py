@@ -77,3 +77,15 @@ LEFT_OUT_LINE_REPORT = (
     "SELECT * FROM (" + READINGS + _LEFT_OUT.format("reading_lines") + ") UNION ALL "
     "SELECT * FROM (" + SALARIES + _LEFT_OUT.format("salary_lines") + ")"
 )
+
+STATION_TEMPERATURE_TREND = READINGS.rstrip() + """,
+yearly AS (
+    SELECT path, CAST(k AS INTEGER) AS year, median(v) AS t, count(*) AS n FROM valid
+    WHERE regexp_full_match(k, '[0-9]{4}') GROUP BY 1, 2
+),
+slopes AS (
+    SELECT a.path, median((b.t - a.t) / (b.year - a.year)) AS slope
+    FROM yearly a JOIN yearly b ON a.path = b.path AND a.year < b.year GROUP BY a.path
+)
+SELECT path, CAST(sum(n) AS BIGINT) AS readings, min(year) AS first_year, max(year) AS last_year, 10 * any_value(slope) AS trend
+FROM yearly LEFT JOIN slopes USING (path) GROUP BY path"""

@@ -122,3 +122,25 @@ def approx_quantiles_by_key(records: DataFrame, key: str = "key", value: str = "
     )
     at = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     return sketches.select(name, "n", *[F.kll_sketch_get_quantile_bigint("sketch", F.lit(r)).alias(c) for c, r in at.items()])
+
+
+def yearly_trend(readings: DataFrame) -> DataFrame:
+    """``(path, readings, first_year, last_year, trend)`` of ``(path, year, temperature)`` rows.
+
+    ``trend`` is the change in ten years: the median slope over all pairs of a path's years, each with its
+    median temperature, so single wrong readings hardly matter (the Theil-Sen estimate). It is null with a
+    single year. Years that are not four ASCII digits are left out. A path has at most 10,000 years, however
+    many readings, so their slopes fit one row.
+    """
+    value = F.median(F.col("temperature").cast("double"))
+    dated = readings.where(F.col("year").rlike(r"^[0-9]{4}\z")).withColumn("year", F.col("year").cast("int"))
+    yearly = dated.groupBy("path", "year").agg(value.alias("value"), F.count(F.lit(1)).alias("n"))
+    stations = yearly.groupBy("path").agg(
+        F.sum("n").alias("readings"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.sort_array(F.collect_list(F.struct("year", "value"))).alias("years"),
+    )
+    slopes = F.expr(
+        "array_sort(flatten(transform(years, (a, i) -> transform(slice(years, i + 2, size(years)), b -> (b.value - a.value) / (b.year - a.year)))))"
+    )
+    middle = F.expr("(get(slopes, (size(slopes) - 1) div 2) + get(slopes, size(slopes) div 2)) / 2")
+    return stations.withColumn("slopes", slopes).select("path", "readings", "first_year", "last_year", (10 * middle).alias("trend"))
