@@ -1,10 +1,10 @@
 """Phrases whose words stand together more often than apart, from truncated suffix trees.
 
-Every place in a text starts a suffix, cut off after the longest phrase of interest. A first pass counts the
-words, which are the shortest prefixes of these suffixes. Suffixes are then partitioned vertically: all
-with the same prefix go to the same group, there are as many groups as a memory budget asks for, and a prefix
-too frequent for its share of a group grows by a second word. Each group builds its part of the suffix tree on its own by
-sorting, and a phrase's count is the sum of the leaves below its node.
+Every place in a text starts a suffix, cut off after the longest phrase of interest. A first pass counts
+the words, which are the shortest prefixes of these suffixes. Suffixes are then partitioned vertically: all
+with the same prefix go to the same group, there are as many groups as a memory budget asks for, and a
+prefix too frequent for its share of a group grows by a second word. Each group builds its part of the
+suffix tree on its own by sorting, and a phrase's count is the sum of the leaves below its node.
 
 Words are runs of characters other than space and tab, with A-Z lowercased. They are known by 64-bit hashes
 that include the language, and their texts come back at the end.
@@ -40,8 +40,9 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, group_suffix
 
     Returned are ``(lang, rank, phrase, a, l, r, n, score)``: ``a`` occurrences of the phrase, which are at
     least ``least``, ``l`` and ``r`` of its parts before and after a cut, and ``n`` words of the language.
-    The score is ``a * a / (l * r)`` in millionths, rounded down, at the cut where it is lowest. A phrase is left out if
-    half of its occurrences or more lie in the same longer one. Equal scores are ranked by ``a``, then by text.
+    The score is ``a * a / (l * r)`` in millionths, rounded down, at the cut where it is lowest. A phrase is
+    left out if half of its occurrences or more lie in the same longer one. Equal scores are ranked by ``a``,
+    then by text.
 
     A null text is empty and a null language is ``und``. Phrases do not cross punctuation, line ends or texts.
     """
@@ -76,7 +77,8 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, group_suffix
 
 def _phrases(texts: DataFrame, words: DataFrame, least: int, group_suffixes: int) -> DataFrame:
     """``(w1, w2, w3, a, before, followed)`` of every phrase with ``least`` occurrences; ``w3`` is 0 for two
-    words. ``before`` counts the first two of three words, ``followed`` the most frequent such phrase that two words begin."""
+    words. ``before`` counts the first two of three words, ``followed`` the most frequent such phrase that
+    two words begin."""
     spark = texts.sparkSession
     total = words.agg(F.sum("n")).first()[0] or 0
     groups = max(1 + total // group_suffixes, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
