@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.patterns import dotted_quads, email_domains, log_level
-from wordloom.operators import events, incidents, logs, web
+from wordloom.operators import events, incidents, json_fields, logs, web
 from wordloom.session import fresh_folder
 from wordloom.sources.current import LOG_LINE_KEY, distinct_log_lines
 from wordloom.sources.tables import ACCESS_LOG_LINES, APP_LOG_LINES, read_table
@@ -154,3 +154,23 @@ def pages_visited_together(spark: SparkSession, tables_dir: str, one_in: int = 1
     folder = fresh_folder(spark, "page_visits")
     web.pages_by_visit(requests.where("ip <> ''")).write.parquet(folder)
     return web.frequent_page_sets(spark.read.parquet(folder), one_in)
+
+
+def write_json_lines(spark: SparkSession, tables_dir: str, output: str) -> None:
+    """Write the JSON lines of the application log to ``<output>/set_aside=false`` with their ``members``, and
+    those that aren't valid to ``<output>/set_aside=true`` with their ``line``."""
+    raw = app_log(spark, tables_dir).select(*LOG_LINE_KEY, "line").where(json_fields.starts_json())
+    parsed = json_fields.with_members(distinct_log_lines(raw)).withColumn("set_aside", F.col("members").isNull())
+    parsed.withColumn("line", F.when(F.col("set_aside"), F.col("line"))).write.partitionBy("set_aside").parquet(output)
+
+
+def json_log_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields of application log lines written as JSON, from freshly written tables of valid and other lines."""
+    output = fresh_folder(spark, "json_lines")
+    write_json_lines(spark, tables_dir, output)
+    schema = (
+        "path string, line_offset bigint, line string, set_aside boolean, "
+        "members array<struct<field: string, kind: string, text: string, json: string>>"
+    )
+    valid = spark.read.schema(schema).parquet(output).where("not set_aside")
+    return valid.select(*LOG_LINE_KEY, F.inline("members"))
