@@ -193,7 +193,8 @@ def _batch_jobs():
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
                 if name not in ("corpus", "lines", "measured", "app_log", "access_log", "current_readings",
-                                "current_salaries", "write_parsed_and_rejected", "rejected_count", "write_requests"):
+                                "current_salaries", "write_parsed_and_rejected", "rejected_count", "write_requests",
+                                "write_json_lines", "write_version_edits"):
                     found.append((module.__name__.rsplit(".", 1)[1], name, fn))
     return found
 

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.operators import frequency, keywords, logs, perfile, ranking, spelling, stats
+from wordloom.operators import frequency, keywords, logs, perfile, ranking, rearranged, spelling, stats
 from wordloom.operators.stats import LineStatistic, measure
 from wordloom.session import fresh_folder
 from wordloom.sources.current import VERSION_KEY, current_lines, current_rows
@@ -366,6 +366,24 @@ def file_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return perfile.version_changes(corpus(spark, tables_dir).select(*VERSION_KEY, "line").distinct())
 
 
+def write_version_edits(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
+    """Write the shortest list of line insertions and deletions that leads to each version of a file from the
+    one before to ``<output>/edits``, and return the compared versions."""
+    uploads = corpus(spark, tables_dir).select(*VERSION_KEY, "line")
+    pairs = _written(rearranged.version_pairs(uploads.select(*VERSION_KEY).distinct()), "version_pairs")
+    texts = _written(rearranged.lines_of_pairs(uploads, pairs), "version_lines")
+    edits = rearranged.shortest_edits(texts).join(texts, ["pair", "inserted", "line_offset"])
+    edits.join(pairs.select("pair", "path", "loaded_at"), "pair").write.parquet(f"{output}/edits")
+    return pairs
+
+
+def moved_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that each re-upload of a file kept in order, moved, added and removed."""
+    output = fresh_folder(spark, "version_edits")
+    pairs = write_version_edits(spark, tables_dir, output)
+    return rearranged.rearranged(pairs, spark.read.parquet(f"{output}/edits"))
+
+
 def keyword_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keywords of the corpus: every word with a rank for how well it is linked to other important words."""
     return keywords.keyword_rank(keywords.word_links(lines(spark, tables_dir)), _written)
