@@ -77,9 +77,8 @@ def test_hourly_stream_over_many_micro_batches(spark, scratch_dir):
     raw = read_table(spark, folder, "app_log_lines")
     source = os.path.join(scratch_dir, "source")
     _arrival_files(spark, raw, source)
-    got = jobs.log_level_count_hourly_stream(
-        spark, source, os.path.join(scratch_dir, "state"), files_per_batch=1
-    )
+    state = os.path.join(scratch_dir, "state")
+    got = jobs.log_level_count_hourly_stream(spark, source, state, files_per_batch=1)
     rows = distinct_log_lines(raw)
     late = F.col("logged_at").isNull() | (F.col("received_at") - F.col("logged_at") > F.expr("INTERVAL 2 HOURS"))
     expected = (
@@ -88,6 +87,12 @@ def test_hourly_stream_over_many_micro_batches(spark, scratch_dir):
         .agg(F.count(F.lit(1)).alias("n"))
     )
     assert_same_rows(got.collect(), expected.collect())
+    # Hours are given out while the stream runs, each once.
+    given = spark.read.parquet(f"{state}/closed/batches")
+    assert given.select("batch_id").distinct().count() > 1
+    last = raw.agg(F.max("received_at")).first()[0]
+    over = F.expr(f"window_start + INTERVAL 3 hours < timestamp_ntz'{last}'")
+    assert_same_rows(given.drop("batch_id").collect(), expected.where(over).collect())
 
 
 def test_level_stream_over_many_micro_batches(spark, scratch_dir):
@@ -123,7 +128,7 @@ def test_no_line_is_lost_to_another_lines_time_stamp(spark, scratch_dir):
         assert sorted((str(r.window_start), r.n) for r in counts.collect()) == [
             ("2026-02-20 10:00:00", 1), ("2026-03-02 10:00:00", 1), ("2026-03-05 10:00:00", 1),
         ]
-        assert [str(r.window_start) for r in jobs.closed_hours(counts, state).collect()] == ["2026-02-20 10:00:00"]
+        assert [str(r.window_start) for r in jobs.closed_hours(spark, state, jobs.HOURLY_LEVEL_SCHEMA).collect()] == ["2026-02-20 10:00:00"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
 

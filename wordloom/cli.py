@@ -37,6 +37,7 @@ from wordloom.session import build_session
 from wordloom.sinks.text import write_key_value_text, write_labeled_value, write_lines
 from wordloom.sources.tables import READING_LINES, SALARY_LINES, exact_glob
 from wordloom.sources.text_files import read_lines_with_offset
+from wordloom.streaming import bursts
 from wordloom.streaming import jobs as streams
 from wordloom.tables.incremental import refresh_word_count
 from wordloom.tables.snapshot import refresh_snapshot
@@ -159,6 +160,7 @@ STATEFUL_JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "streaming_word_count": _stream(streams.word_count_stream),
     "log_level_count_hourly_stream": _stream(streams.log_level_count_hourly_stream),
     "ip_hits_per_hour_stream": _stream(streams.ip_hits_per_hour_stream),
+    "request_burst_alerts": _stream(bursts.request_burst_alerts),
     "corpus_snapshot_refresh": _refresh(refresh_snapshot),
     "incremental_word_count": _refresh(refresh_word_count),
 }

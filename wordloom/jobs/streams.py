@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.session import fresh_folder
 from wordloom.sources.tables import ACCESS_LOG_LINES, APP_LOG_LINES, CORPUS_LINES, stream_location
-from wordloom.streaming import jobs
+from wordloom.streaming import bursts, jobs
 
 
 def streaming_log_level_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,3 +37,9 @@ def ip_hits_per_hour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly dotted-quad counts of on-time access log lines."""
     state = fresh_folder(spark, "ip_hits_per_hour_stream")
     return jobs.ip_hits_per_hour_stream(spark, stream_location(tables_dir, ACCESS_LOG_LINES), state)
+
+
+def request_burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times at which a client address had sent many web requests within an hour."""
+    state = fresh_folder(spark, "request_burst_alerts")
+    return bursts.request_burst_alerts(spark, stream_location(tables_dir, ACCESS_LOG_LINES), state)

@@ -21,20 +21,29 @@ from pyspark.sql import functions as F
 MARKER_SCHEMA = "upto long"
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write the rows of one micro-batch; a batch that runs again replaces what it wrote."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batches/batch_id={batch_id}")
+    rows.write.mode("overwrite").parquet(f"{path}/batches/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows written by :func:`write_batch`, with their ``batch_id``."""
-    schema = f"{schema}, batch_id long"
+def read_written(spark: SparkSession, location: str, schema: str, **options: str) -> DataFrame:
+    """The rows at a location, or none if nothing was written there yet."""
     try:
-        return spark.read.schema(schema).parquet(f"{path}/batches")
+        return spark.read.schema(schema).options(**options).parquet(location)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows written by :func:`write_batch`, with their ``batch_id``."""
+    return read_written(spark, f"{path}/batches", f"{schema}, batch_id long")
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """The rows that one micro-batch wrote; no other batch is looked at."""
+    return read_written(spark, f"{path}/batches/batch_id={batch_id}", schema)
+
+
 class CountLog:
     """Running counts ``(keys..., n)``."""
 
