@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.operators import frequency, keywords, logs, perfile, ranking, rearranged, spelling, stats
+from wordloom.operators import frequency, keywords, logs, perfile, ranking, rearranged, spelling, stats, topics
 from wordloom.operators.stats import LineStatistic, measure
 from wordloom.session import fresh_folder
 from wordloom.sources.current import VERSION_KEY, current_lines, current_rows
@@ -389,6 +389,11 @@ def keyword_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keywords.keyword_rank(keywords.word_links(lines(spark, tables_dir)), _written)
 
 
+def corpus_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Themes of the corpus, and each file's share of each theme."""
+    return topics.corpus_topics(lines(spark, tables_dir), _written)
+
+
 def _written(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table below the checkpoint folder and read it back."""
     folder = fresh_folder(df.sparkSession, name)
