@@ -311,6 +311,19 @@ def test_nearest_vectors(spark):
     assert few.count() == 2
 
 
+def test_nearest_vectors_with_huge_components(spark):
+    r = np.random.default_rng(8)
+    rows = [(i, (v * 10.0 ** r.choice([0, 0, 6, 12], 6)).tolist()) for i, v in enumerate(r.normal(size=(300, 6)))]
+    rows += [(300, [1e300] * 6), (301, [-1e300] * 6)]
+    whole = {i: [int(np.floor(max(-(2.0**56), min(2.0**56, 256 * x)))) for x in v] for i, v in rows}
+    expected = set()
+    for q in range(0, 302, 10):
+        best = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:5]
+        expected |= {(q, rank + 1, i, max(1 - 2**63, min(2**63 - 1, -s))) for rank, (s, i) in enumerate(best)}
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0)
+    assert {(r.query_id, r.rank, r.vec_id, r.score) for r in found.collect()} == expected
+
+
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
