@@ -18,9 +18,10 @@ def test_events_run_over_pieces(spark, monkeypatch):
 def test_requests_and_rejected_lines_are_written(spark, scratch_dir):
     folder = tables_dir("sf0.001")
     cli.run(spark, "parse_access_log_lines", folder, f"{scratch_dir}/out")
-    requests = spark.read.parquet(f"{scratch_dir}/out/requests")
-    rejected = spark.read.parquet(f"{scratch_dir}/out/rejected")
+    requests = spark.read.parquet(f"{scratch_dir}/out/rejected=false")
+    rejected = spark.read.parquet(f"{scratch_dir}/out/rejected=true")
     assert {"client", "method", "target", "status", "bytes"} <= set(requests.columns)
     assert "line" in rejected.columns
     lines = logs.access_log(spark, folder).select("path", "line_offset").distinct().count()
     assert requests.count() + rejected.count() == lines
+    assert requests.where("client is null or line is not null").count() == rejected.where("client is not null or line is null").count() == 0

@@ -17,6 +17,8 @@ from wordloom.session import fresh_folder
 from wordloom.sources.current import LOG_LINE_KEY, distinct_log_lines
 from wordloom.sources.tables import ACCESS_LOG_LINES, APP_LOG_LINES, read_table
 
+REQUEST_SCHEMA = "server string, logged_at timestamp_ntz, client string, status int, bytes bigint"
+
 
 def app_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, APP_LOG_LINES)
@@ -119,20 +121,18 @@ def web_sessions(spark: SparkSession, tables_dir: str, pause_minutes: int = 30)
 
 
 def write_requests(spark: SparkSession, tables_dir: str, output: str) -> None:
-    """Write parsed access log lines to ``<output>/requests`` and all others to ``<output>/rejected``."""
+    """Write parsed access log lines to ``<output>/rejected=false`` and all others, with their ``line``, to
+    ``<output>/rejected=true``."""
     raw = access_log(spark, tables_dir).select(*LOG_LINE_KEY, "server", "logged_at", "line")
-    parsed = web.with_request(distinct_log_lines(raw))
-    request = ["client", "method", "target", "status", "bytes"]
-    parsed.where("client is not null").drop("line").write.parquet(f"{output}/requests")
-    parsed.where("client is null").drop(*request).write.parquet(f"{output}/rejected")
+    parsed = web.with_request(distinct_log_lines(raw)).withColumn("rejected", F.col("client").isNull())
+    parsed.withColumn("line", F.when(F.col("rejected"), F.col("line"))).write.partitionBy("rejected").parquet(output)
 
 
 def web_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests, failures, bytes and rejected lines per day and server, from freshly parsed tables."""
+    """Requests, failures, bytes and rejected lines per day and server, from a freshly parsed table."""
     output = fresh_folder(spark, "web_traffic")
     write_requests(spark, tables_dir, output)
-    requests, rejected = (spark.read.parquet(f"{output}/{name}") for name in ("requests", "rejected"))
-    return web.traffic_by_day(requests.unionByName(rejected.drop("line"), allowMissingColumns=True))
+    return web.traffic_by_day(spark.read.schema(REQUEST_SCHEMA).parquet(output))
 
 
 def requests_before_errors(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
