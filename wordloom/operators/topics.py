@@ -16,7 +16,7 @@ SHARE_SCHEMA = "path string, topic int, words string, share double"
 
 
 def corpus_topics(lines: DataFrame, write: Callable[[DataFrame, str], DataFrame], topics: int = 10,
-                  passes: int = 40, vocabulary_size: int = 20_000) -> DataFrame:
+                  passes: int = 12, vocabulary_size: int = 20_000) -> DataFrame:
     """``(path, topic, words, share)``: each file's share of each topic, and the ten words that mark the topic.
 
     Topics are made of the ``vocabulary_size`` words that most files have, apart from stop words, words of
@@ -39,8 +39,8 @@ def corpus_topics(lines: DataFrame, write: Callable[[DataFrame, str], DataFrame]
     texts = counts.join(F.broadcast(known), "word").groupBy("path").agg(F.flatten(F.collect_list(repeated)).alias("words"))
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features").transform(texts)
     vectors = write(vectors.select("path", "features"), "file_vectors")
-    # Each pass draws as many files as there are.
-    model = LDA(k=topics, maxIter=passes, seed=1, optimizer="online", subsamplingRate=1.0).fit(vectors)
+    # Each pass draws as many files as there are, so the first ones may already count for much.
+    model = LDA(k=topics, maxIter=passes, seed=1, optimizer="online", subsamplingRate=1.0, learningOffset=1.0).fit(vectors)
 
     marks = [(row.topic, " ".join(vocabulary[i] for i in row.termIndices)) for row in model.describeTopics(10).collect()]
     names = lines.sparkSession.createDataFrame(marks, "topic int, words string")
