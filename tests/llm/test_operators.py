@@ -146,6 +146,37 @@ def test_a_common_passage_does_not_fill_one_bucket(spark, monkeypatch):
     assert len(found) == 600
 
 
+def test_a_common_passage_goes_back_in_few_pieces(spark, monkeypatch):
+    passage, places = prose(98, 70), repeated_bytes._places
+    rows = [(i, f"{prose(2000 + i, 60)}{passage}{prose(4000 + i, 60)}") for i in range(300)]
+
+    def few(batches, known):
+        for batch in places(batches, known):
+            texts = len(set(batch.column("doc_id").to_pylist()))
+            assert batch.num_rows < 20 * texts, f"{batch.num_rows} places for {texts} texts"
+            yield batch
+
+    monkeypatch.setattr(repeated_bytes, "BUCKET_SUFFIXES", 100)
+    monkeypatch.setattr(repeated_bytes, "_places", few)
+    found = without_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert all(len(r.spans) == 1 and r.spans[0].end - r.spans[0].start >= len(passage.encode()) for r in found)
+
+
+def test_a_filter_reaches_the_driver_in_few_rows(spark, monkeypatch):
+    anchors, rows = spark.range(50_000).select(F.xxhash64("id").alias("anchor")), []
+    hashes = np.array([r.anchor for r in anchors.collect()]).view(np.uint64)
+    for name in ("toArrow", "toPandas"):
+        def counted(self, plain=getattr(type(anchors), name)):
+            table = plain(self)
+            rows.append(len(table))
+            return table
+
+        monkeypatch.setattr(type(anchors), name, counted)
+    known = repeated_bytes._filter(anchors)
+    assert repeated_bytes._passes(hashes, known).all() and sum(rows) < 10
+    assert repeated_bytes._passes(hashes + np.uint64(1 << 50), known).mean() < 0.1
+
+
 def test_merge_of_front_coded_runs():
     r = random.Random(4)
     runs = [sorted(bytes(r.choice(b"ab") for _ in range(r.randint(0, 9))) for _ in range(n)) for n in (0, 1, 7, 40, 3)]

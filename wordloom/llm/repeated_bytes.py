@@ -20,7 +20,8 @@ the sorted suffix at its anchor stands beside one with the same bytes after the
 
 An anchor at the edge of a common passage can have a context in every text. Where an anchor has more
 places than a bucket holds, each string around it is a context of its own, dealt by its own hash, so equal
-strings still meet; those that a count of the hashes finds only once are left out.
+strings still meet; those that a count of the hashes finds only once are left out. In step 4, neighbouring strings
+that repeat go back as one where the stretch that they make repeats as a whole.
 """
 
 from __future__ import annotations
@@ -44,17 +45,23 @@ PLACE_BITS = 31
 #: Bits of a filter for each anchor in it, and the most that a filter has, as a power of two.
 BITS_PER_ANCHOR = 16
 FILTER_BITS = 28
+#: Words of 64 bits in a part of a filter.
+PART_WORDS = 1 << 13
+#: Most strings in a stretch that goes back as one: all around an anchor, or else a part.
+STRETCHES = (1024, 16)
 #: Suffixes that a task sorts and sends at a time, and those that a bucket holds on average.
 RUN_SUFFIXES = 50_000
 BUCKET_SUFFIXES = 20_000
 
 
 class Known(NamedTuple):
-    """A filter of anchors, the sorted hashes of the crowded ones, and a filter of the strings around those."""
+    """A filter of anchors, the sorted hashes of the crowded ones, and filters of the strings around those and
+    of the stretches of such strings that occur only once."""
 
     anchors: np.ndarray
     crowded: np.ndarray
     strings: np.ndarray | None
+    lone: np.ndarray | None
 
 
 def without_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -97,20 +104,24 @@ def _with_spans(docs: DataFrame, row: Column) -> DataFrame:
     mixed = repeated.where("context <> other")
     context = docs.sparkSession.sparkContext
     # Few, as each has many places.
-    crowded = np.sort(mixed.where(F.col("count") > BUCKET_SUFFIXES).select("anchor").toPandas()["anchor"].to_numpy(dtype=np.int64).view(np.uint64))
-    suffixes, strings = mixed.where(F.col("count") <= BUCKET_SUFFIXES).agg(F.sum("count")).first()[0] or 0, None
+    crowded = np.sort(np.asarray(mixed.where(F.col("count") > BUCKET_SUFFIXES).select("anchor").toArrow().column(0)).view(np.uint64))
+    suffixes, strings, lone = mixed.where(F.col("count") <= BUCKET_SUFFIXES).agg(F.sum("count")).first()[0] or 0, None, None
+    whole = repeated.where("context = other").select("context")
     if len(crowded):
         around = context.broadcast(crowded)
         counts = docs.select("text").mapInArrow(lambda batches: _string_hashes(batches, around.value), "anchor long").groupBy("anchor").count()
         twice = written(counts.where("count > 1"), "strings")
         suffixes, strings = suffixes + (twice.agg(F.sum("count")).first()[0] or 0), _filter(twice)
-    anywhere, compared = (context.broadcast(Known(_filter(anchors), crowded, strings)) for anchors in (repeated, mixed))
+        passing = context.broadcast(strings)
+        counts = docs.select("text").mapInArrow(lambda batches: _stretch_hashes(batches, around.value, passing.value), "anchor long").groupBy("anchor").count()
+        stretches = written(counts, "stretches")
+        lone, whole = _filter(stretches.where("count = 1")), whole.union(stretches.where("count > 1").select("anchor"))
+    anywhere, compared = (context.broadcast(Known(_filter(anchors), crowded, strings, lone)) for anchors in (repeated, mixed))
     buckets = max(1, suffixes // BUCKET_SUFFIXES)
 
     runs = docs.select("text").mapInArrow(lambda batches: _sorted_runs(batches, compared.value, buckets), RUN)
     ranges = written(runs.groupBy("bucket").applyInArrow(_repeats, "context long, low int, high int"), "repeats")
-    whole = repeated.where("context = other").selectExpr("context", "0 as low", "cast(null as int) as high")
-    found = written(ranges.union(whole), "repeats")
+    found = written(ranges.union(whole.selectExpr("context", "0 as low", "cast(null as int) as high")), "repeats")
     places = known.select("doc_id", "text", "version").where(f"octet_length(text) >= {LENGTH}").mapInArrow(
         lambda batches: _places(batches, anywhere.value), "context long, doc_id long, version long, at long, last int"
     )
@@ -123,15 +134,23 @@ def _with_spans(docs: DataFrame, row: Column) -> DataFrame:
 
 
 def _filter(anchors: DataFrame) -> np.ndarray:
-    """A bit set of the hashes in ``anchors``, by their first bits."""
+    """A bit set of the hashes in ``anchors``, by their first bits. Tasks make its parts."""
     bits = min(max((BITS_PER_ANCHOR * anchors.count()).bit_length(), 16), FILTER_BITS)
     slot = f"shiftrightunsigned(anchor, {64 - bits})"
-    rows = anchors.groupBy(F.expr(f"shiftright({slot}, 6)").alias("at")).agg(
+    words = anchors.groupBy(F.expr(f"shiftright({slot}, 6)").alias("at")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast({slot} & 63 as int))")).alias("bits")
-    ).toPandas()  # at most 2**(FILTER_BITS - 6) rows
-    words = np.zeros(1 << (bits - 6), dtype=np.int64)
-    words[rows["at"].to_numpy(dtype=np.int64)] = rows["bits"]
-    return words.view(np.uint64)
+    )
+
+    def packed(part: pa.Table) -> pa.Table:
+        at, held = np.asarray(part.column("at")), np.zeros(PART_WORDS, dtype=np.int64)
+        held[at % PART_WORDS] = np.asarray(part.column("bits"))
+        return pa.table({"part": [int(at[0]) // PART_WORDS], "words": pa.array([held.tobytes()], pa.binary())})
+
+    parts = words.groupBy(F.expr(f"at div {PART_WORDS}")).applyInArrow(packed, "part long, words binary").toArrow()
+    found = np.zeros(max(1 << (bits - 6), PART_WORDS), dtype=np.uint64)
+    for part, held in zip(parts.column("part").to_pylist(), parts.column("words")):
+        found[part * PART_WORDS : (part + 1) * PART_WORDS] = np.frombuffer(held.as_buffer(), np.uint64)
+    return found[: 1 << (bits - 6)]
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -196,13 +215,52 @@ def _string_hashes(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> It
         yield pa.RecordBatch.from_pydict({"anchor": _strings(at[own], first[own], last[own], sums)[2].view(np.int64)})
 
 
+def _stretches(at: np.ndarray, start: np.ndarray, sums: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The first and last start of each stretch of neighbouring strings with one anchor, and its key as a context.
+
+    Stretches are cut at multiples of ``width`` from the anchor, so that their inner parts are alike even if
+    their ends are not.
+    """
+    if not len(start):
+        return start, start, np.zeros(0, dtype=np.uint64)
+    part = (at - start) // width
+    edge = np.ones(len(start) + 1, dtype=bool)
+    edge[1:-1] = (at[1:] != at[:-1]) | (start[1:] != start[:-1] + 1) | (part[1:] != part[:-1])
+    edges = np.flatnonzero(edge)
+    first, last = start[edges[:-1]], start[edges[1:] - 1]
+    return first, last, _contexts(at[edges[:-1]], first, last, sums) + np.uint64(width - 1)
+
+
+def _joined_strings(at: np.ndarray, start: np.ndarray, sums: np.ndarray, lone: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The longest stretches that the filter ``lone`` does not have, and the strings of all others one by one."""
+    found = []
+    for width in (*STRETCHES, 1):
+        first, last, keys = _stretches(at, start, sums, width)
+        alone = _passes(keys, lone) if width > 1 else np.zeros(len(keys), dtype=bool)
+        found.append((first[~alone], last[~alone], keys[~alone]))
+        rest = np.repeat(alone, last - first + 1)
+        at, start = at[rest], start[rest]
+    return tuple(np.concatenate(values) for values in zip(*found))
+
+
+def _stretch_hashes(batches: Iterator[pa.RecordBatch], crowded: np.ndarray, strings: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in hashing.text_slices(batches):
+        at, hashes, first, last, sums = _anchors(*hashing.byte_view(batch.column("text")))
+        own = np.isin(hashes, crowded)
+        places, start, keys = _strings(at[own], first[own], last[own], sums)
+        twice = _passes(keys, strings)
+        found = [_stretches(places[twice], start[twice], sums, width)[2] for width in STRETCHES]
+        yield pa.RecordBatch.from_pydict({"anchor": np.concatenate(found).view(np.int64)})
+
+
 def _passes(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     slot = hashes >> np.uint64(64 - (64 * len(known)).bit_length() + 1)
     return (known[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _candidates(batch: pa.RecordBatch, known: Known) -> tuple[np.ndarray, ...]:
-    """The bytes, offsets, and anchors that the filter knows, with the keys of their contexts."""
+def _candidates(batch: pa.RecordBatch, known: Known, joined: bool = False) -> tuple[np.ndarray, ...]:
+    """The bytes, offsets, and anchors that the filter knows, with the keys of their contexts. With ``joined``, the
+    strings around a crowded anchor stand together where their stretch repeats as a whole."""
     data, offsets = hashing.byte_view(batch.column("text"))
     at, hashes, first, last, sums = _anchors(data, offsets)
     hit = _passes(hashes, known.anchors)
@@ -213,14 +271,18 @@ def _candidates(batch: pa.RecordBatch, known: Known) -> tuple[np.ndarray, ...]:
         places, start, keys = _strings(at[own], first[own], last[own], sums)
         twice = _passes(keys, known.strings)
         places, start, keys = places[twice], start[twice], keys[twice]
+        end = start
+        if joined:
+            start, end, keys = _joined_strings(places, start, sums, known.lone)
+            places = start
         at, hashes, contexts = np.r_[at[~own], places], np.r_[hashes[~own], keys], np.r_[contexts[~own], keys]
-        first, last = np.r_[first[~own], start], np.r_[last[~own], start]
+        first, last = np.r_[first[~own], start], np.r_[last[~own], end]
     return data, offsets, at, hashes, first, last, contexts
 
 
 def _places(batches: Iterator[pa.RecordBatch], known: Known) -> Iterator[pa.RecordBatch]:
     for batch in hashing.text_slices(batches):
-        _, offsets, _, _, first, last, contexts = _candidates(batch, known)
+        _, offsets, _, _, first, last, contexts = _candidates(batch, known, joined=True)
         row = np.searchsorted(offsets, first, side="right") - 1
         rows = pa.array(row)
         yield pa.RecordBatch.from_arrays(
