@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -434,6 +435,16 @@ def test_lexical_search(spark, docs, empty):
     assert search(written(lexical_index(empty), "lexical_index"), table).count() == 0
 
 
+def test_a_written_index_has_few_blocks_in_a_row_group(spark, monkeypatch):
+    monkeypatch.setattr(lexical_search.hashing, "SLICE_BYTES", 1000)
+    monkeypatch.setattr(lexical_search.hashing.text_slices, "__defaults__", ("text", 1000))
+    docs = spark.createDataFrame([(i, prose(i, 200)) for i in range(30)], "doc_id long, text string").coalesce(1)
+    index = lexical_search.write_index(docs)
+    files = [pq.ParquetFile(path.removeprefix("file:")).metadata for path in index.inputFiles()]
+    groups = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
+    assert sum(groups) == index.count() and max(groups) <= lexical_search.GROUP_BLOCKS
+
+
 def test_many_items_take_several_passes(spark, docs, monkeypatch):
     items = docs.select(F.col("doc_id").cast("string").alias("item_id"), "text").where("doc_id < 50")
     index = written(lexical_index(docs), "lexical_index")

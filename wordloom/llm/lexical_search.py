@@ -35,13 +35,15 @@ BOUND_STEP = 4096
 OPENED = 16
 #: Terms of items that one pass over the index looks for.
 PASS_TERMS = 1_000_000
+#: Blocks in a row group of the written index; each takes a few MB.
+GROUP_BLOCKS = 4
 
 INDEX = "documents binary, terms binary, held binary, rows binary, quarters binary, bounds binary, weights binary, side int, total long"
 QUARTERS = np.array([bin(b).count("1") for b in range(16)])
 
 
 def lexical_index(docs: DataFrame) -> DataFrame:
-    """Index ``docs (doc_id, text)``: a row per block of documents. Write it to search it.
+    """Index ``docs (doc_id, text)``: a row per block of documents. ``write_index`` also writes it, to search it.
 
     Rows without an id or a term take no part; each row of a repeated id is a document of its own. A text
     is indexed in one piece, for which its task needs some 70 times the text's size. The texts are read
@@ -79,6 +81,11 @@ def lexical_index(docs: DataFrame) -> DataFrame:
 INDEX_COLUMNS = [column.split(" ")[0] for column in INDEX.split(", ")]
 
 
+def write_index(docs: DataFrame) -> DataFrame:
+    """Index ``docs``, write the index and read it back, with few of its large rows in memory at a time."""
+    return written(lexical_index(docs), "lexical_index", GROUP_BLOCKS)
+
+
 def search(index: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     """``(item_id, rank, doc_id, score)``: the ``k`` best documents of a written index for each item.
 
@@ -135,6 +142,11 @@ def _quadtree(row: np.ndarray, column: np.ndarray, weights: np.ndarray) -> tuple
     return side, np.concatenate(quarters[::-1]), np.concatenate(bounds[::-1]), weights
 
 
+def _blocks(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of ``batch``, of which only one is copied at a time."""
+    return (batch.slice(row, 1).to_pylist()[0] for row in range(batch.num_rows))
+
+
 def _search_pass(index: DataFrame, terms: DataFrame, k: int) -> DataFrame:
     """The ``k`` best documents that each task finds for each item of ``terms (item_id, term)``."""
     context = index.sparkSession.sparkContext
@@ -147,7 +159,7 @@ def _search_pass(index: DataFrame, terms: DataFrame, k: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.to_pylist():
+            for block in _blocks(batch):
                 known, held = np.frombuffer(block["terms"], np.uint64), np.frombuffer(block["held"], np.int32)
                 there = np.isin(known, wanted.value, assume_unique=True)
                 yield pa.RecordBatch.from_arrays(
@@ -165,7 +177,7 @@ def _search_pass(index: DataFrame, terms: DataFrame, k: int) -> DataFrame:
         *asked, names = shared.value
         best = BestDocuments(len(names), k)
         for batch in batches:
-            for block in batch.to_pylist():
+            for block in _blocks(batch):
                 search_block(block, *asked, best)
         yield pa.RecordBatch.from_arrays([names.take(pa.array(best.items)), pa.array(best.documents), pa.array(best.scores)], names=["item_id", "doc_id", "score"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordloom.llm.collocations import collocations
 from wordloom.llm.language import identify_language, language_filter
-from wordloom.llm.lexical_search import lexical_index, search
+from wordloom.llm.lexical_search import search, write_index
 from wordloom.llm.mixing import source_mix
 from wordloom.llm.near_duplicates import near_duplicate_groups
 from wordloom.llm.nearest import nearest_vectors
@@ -113,7 +113,7 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 documents that match each benchmark item best, for instance to find leaked test questions."""
-    return search(written(lexical_index(documents(spark, tables_dir)), "lexical_index"), read_table(spark, tables_dir, "benchmark"))
+    return search(write_index(documents(spark, tables_dir)), read_table(spark, tables_dir, "benchmark"))
 
 
 def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:

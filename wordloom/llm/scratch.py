@@ -11,11 +11,16 @@ from wordloom.session import fresh_folder
 BROADCAST_ROWS = 1_000_000
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back."""
+def written(df: DataFrame, name: str, group_rows: int | None = None) -> DataFrame:
+    """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
+
+    Tasks hold a whole row group when they write and when they read, so a table with rows of several MB needs few
+    ``group_rows`` in each.
+    """
     spark = df.sparkSession
     path = fresh_folder(spark, name)
-    df.write.parquet(path)
+    writer = df.write if group_rows is None else df.write.option("parquet.block.row.count.limit", group_rows)
+    writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
