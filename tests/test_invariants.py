@@ -265,3 +265,22 @@ def test_keyed_numbers_are_exact(spark):
     assert aggregate_by_key(rows, ["total"]).first().total == 9223372036854775712
     one = spark.createDataFrame([("a", 9007199254740993)], "key string, value long")
     assert approx_quantiles_by_key(one).first().p50 == 9007199254740993
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Shuffles keep all their partitions, however small."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, old)
+
+
+def test_lines_of_a_small_file_stay_together(spark, many_partitions):
+    when = F.lit("2026-03-02 00:00:00").cast("timestamp_ntz").alias("loaded_at")
+    path = F.concat(F.lit("/notes/"), (F.col("id") % 20).cast("string")).alias("path")
+    rows = spark.range(2000).select(path, (F.col("id") * 10).alias("line_offset"), F.lit("a b").alias("line"), when)
+    found = current_lines(rows.union(rows))
+    assert found.count() == 2000
+    assert found.select("path", F.spark_partition_id()).distinct().count() == 20
