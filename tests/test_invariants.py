@@ -11,6 +11,7 @@ from conftest import duck_over, tables_dir
 from wordloom.jobs import corpus, keyed, logs
 from wordloom.operators import frequency, ranking, stats
 from wordloom.sources.current import current_lines
+from wordloom.tables.search_index import find_phrases, write_search_index
 
 SCALE = "sf0.01"
 
@@ -284,3 +285,11 @@ def test_lines_of_a_small_file_stay_together(spark, many_partitions):
     found = current_lines(rows.union(rows))
     assert found.count() == 2000
     assert found.select("path", F.spark_partition_id()).distinct().count() == 20
+
+
+def test_a_phrase_is_counted_where_its_line_is(spark, many_partitions, tmp_path):
+    rows = spark.range(50).select(F.lit("/notes/a").alias("path"), F.col("id").alias("line_offset"), F.lit("out of the one of the").alias("line"))
+    write_search_index(rows, f"{tmp_path}/index")
+    found = find_phrases(spark, f"{tmp_path}/index", ["of the", "out of"])
+    assert found.count() == 150
+    assert found.select("line_offset", F.spark_partition_id()).distinct().count() == 50

@@ -43,6 +43,8 @@ def find_phrases(spark: SparkSession, folder: str, phrases: Sequence[str]) -> Da
     asked, words = _asked(spark, phrases)
     postings = spark.read.parquet(f"{folder}/postings").where(F.col("word").isin(words))
     begins = postings.join(F.broadcast(asked), "word").withColumn("position", F.col("position") - F.col("i"))
+    # Counts of parts would be as many as the occurrences, so each line's words come together first.
+    begins = begins.select("query", "size", "path", "line_offset", "position").repartition("path", "line_offset")
     agree = begins.groupBy("query", "size", "path", "line_offset", "position").agg(F.count(F.lit(1)).alias("n"))
     return agree.where("n = size").select(F.col("query").alias("phrase"), "path", "line_offset", "position")
 
