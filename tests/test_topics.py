@@ -5,8 +5,12 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from conftest import tables_dir
 from wordloom.jobs import corpus
+from wordloom.operators import topic_inference
 from wordloom.operators.topics import corpus_topics
 
 # Made up for the test: three themes of words and files that are about one of them, mostly.
@@ -44,3 +48,21 @@ def test_topics_of_a_corpus(spark):
 def test_no_topics_without_shared_words(spark):
     lines = spark.createDataFrame([("/a", 0, "one word"), ("/b", 0, "another")], "path string, line_offset long, line string")
     assert corpus_topics(lines, lambda df, name: df).count() == 0
+
+
+def test_files_settle_soon_under_topics_that_are_alike(monkeypatch):
+    draw = np.random.default_rng(2)
+    model, prior, files = draw.gamma(100, 0.01, (2000, 10)), np.full(10, 0.1), 20
+    chances = np.exp(topic_inference.expected_logs(model, axis=0))
+    ids = [draw.choice(2000, 300, replace=False).tolist() for _ in range(files)]
+    step, rounds = topic_inference._step, []
+    monkeypatch.setattr(topic_inference, "_step", lambda *args: rounds.append(1) or step(*args))
+    found = topic_inference.file_topics(pa.array(ids), pa.array([[1.0] * 300] * files), chances, prior)
+    b, n = chances[np.array(ids)], np.ones((files, 300))
+    plain, needed = np.full((files, 10), 30.1), 0
+    while needed == 0 or np.abs(following - plain).mean(axis=1).max() >= topic_inference.SETTLED:
+        plain, needed = following if needed else plain, needed + 1
+        following = step(plain, n, b, prior)
+    assert len(rounds) < needed
+    assert np.abs(step(found, n, b, prior) - found).mean(axis=1).max() < topic_inference.SETTLED
+    assert np.allclose(found.sum(axis=1), 301)
