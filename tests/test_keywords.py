@@ -47,3 +47,18 @@ def test_search_index(spark, scratch_dir):
     hits = rank_files(spark, folder, ["out cat", "nothing", "", "of"], k=1).collect()
     assert sorted((r.query, r.position, r.path) for r in hits) == [("of", 1, "/b"), ("out cat", 1, "/a")]
     assert find_phrases(spark, folder, []).count() == 0
+
+
+def test_links_of_a_word_lie_together(spark):
+    from wordloom.operators.keywords import keyword_rank, word_links
+
+    tables = {}
+
+    def keep(df, name):
+        tables[name] = corpus._written(df, name)
+        return tables[name]
+
+    lines = spark.createDataFrame([(f"w{'abcdefghij'[i % 10]} x{'abcdefghij'[i // 10]} common",) for i in range(100)], "line string").repartition(5)
+    assert keyword_rank(word_links(lines), keep).count() == 21
+    ids = [row.id for row in tables["weights"].collect()]
+    assert 1 + sum(a != b for a, b in zip(ids, ids[1:])) == len(set(ids)) == 21

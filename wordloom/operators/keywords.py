@@ -39,7 +39,9 @@ def keyword_rank(links: DataFrame, write: Callable[[DataFrame, str], DataFrame],
     size, total = words.agg(F.count("*"), F.sum("all")).first()
     if not size:
         return words.select("word", F.lit(0.0).alias("rank"))
-    weights = write(both.join(words.select("id", "all"), "id").select("id", "other", (DAMPING * F.col("n") / F.col("all")).alias("weight")), "weights")
+    weights = both.join(words.select("id", "all"), "id").select("id", "other", (DAMPING * F.col("n") / F.col("all")).alias("weight"))
+    # Every round adds up the links of each word, which is quick if they lie together.
+    weights = write(weights.repartition("id").sortWithinPartitions("id"), "weights")
     given = (1 - DAMPING) / size / F.col("all")
     state = words.select("id", "all", F.lit(1.0 / total).alias("value"), F.lit(1.0 / total).alias("before"))
     step = 1.0
