@@ -76,6 +76,26 @@ def test_text_files_of_odd_lines(spark, scratch_dir):
         write_text_files(spark.createDataFrame(rows, "path string, line_offset long, line string"), folder)
 
 
+def test_many_text_files_share_folders(spark, scratch_dir):
+    """Thousands of files need a few folders, not one each; the paths are made up for the test."""
+    lines = spark.range(4000).selectExpr("concat('/many/', id div 2, '.gz') as path", "id as line_offset", "cast(id as string) as line")
+    folder = os.path.join(scratch_dir, "text")
+    write_text_files(lines, folder)
+    found = [(len(folders), len(files)) for _, folders, files in os.walk(folder)]
+    assert sum(files for _, files in found) == 2000 + len(["_SUCCESS"])
+    assert found[0][0] <= 20 and max(files for _, files in found) <= 1000
+    expected = [(f"/many/{i // 2}.gz", i % 2 * (len(str(i - 1)) + 1), str(i)) for i in range(4000)]
+    assert sorted(map(tuple, export.read_text_files(spark, folder).collect())) == sorted(expected)
+
+
+def test_a_failed_export_leaves_no_files(spark, scratch_dir):
+    lines = spark.range(100).selectExpr("cast(id as string) as path", "id as line_offset", "if(id = 99, raise_error('made up'), 'x') as line")
+    folder = os.path.join(scratch_dir, "text")
+    with pytest.raises(Exception, match="made up"):
+        write_text_files(lines, folder)
+    assert os.listdir(folder) == []
+
+
 def test_offsets_of_files_with_bare_cr(spark, scratch_dir):
     with open(os.path.join(scratch_dir, "old.txt"), "wb") as file:
         file.write(b"one\rtwo\r\n\rthree\r")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import gzip
 import os
 
 import pytest
@@ -11,7 +12,7 @@ from conftest import tables_dir
 from wordloom.sinks.text import write_key_value_text, write_labeled_value, write_lines
 from wordloom.sources.current import current_lines
 from wordloom.sources.tables import read_table
-from wordloom.sources.text_files import lines_from_text, read_lines, read_lines_with_file, read_lines_with_offset
+from wordloom.sources.text_files import WHOLE_FILE_BYTES, lines_from_text, read_lines, read_lines_with_file, read_lines_with_offset
 
 
 def _write_files(folder, files):
@@ -59,6 +60,25 @@ def test_offsets_survive_many_splits(spark, scratch_dir):
     assert got == [(o, line) for _, o, line in _expected_offsets({"big.txt": data})]
 
 
+def test_small_large_and_compressed_files_read_alike(spark, scratch_dir):
+    """Every kind of line end and a byte-order mark, made up for the test, in files that are read in different ways."""
+    data = b"\xef\xbb\xbfone\r\r\n\n\rtwo \xc3\xa9\r\nthree\n" + b"x" * 100 + b"\n"
+    large = data * (WHOLE_FILE_BYTES // len(data) + 1)
+    _write_files(scratch_dir, {"small.txt": data, "large.txt": large, "packed.txt.gz": gzip.compress(data[3:]), "empty.txt": b"", "mark.txt": data[:3]})
+    for mark in (False, True):
+        rows = read_lines_with_offset(spark, scratch_dir, keep_mark=mark)
+        found = {}
+        for path, offset, line in rows.where(f"line_offset < {len(data)}").collect():
+            found.setdefault(os.path.basename(path), []).append((offset, line))
+        first = "\ufeffone" if mark else "one"
+        expected = [(0, first), (7, ""), (9, ""), (10, ""), (11, "two é"), (19, "three"), (25, "x" * 100)]
+        assert sorted(found["small.txt"]) == sorted(found["large.txt"]) == expected
+        assert sorted(found["packed.txt.gz"]) == [(0, "one"), *((offset - 3, line) for offset, line in expected[1:])]
+        assert found["mark.txt"] == [(0, first[:-3])]
+        assert "empty.txt" not in found
+        assert rows.where("path like '%large.txt'").count() == 7 * (len(large) // len(data))
+
+
 def test_lines_from_a_text_column(spark):
     df = spark.createDataFrame([(1, "ab\ncd\n"), (2, "é\n\nx")], "id long, text string")
     got = sorted(map(tuple, lines_from_text(df, "id", "text").collect()))
